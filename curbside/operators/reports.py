@@ -83,7 +83,7 @@ def located_share_by(gold: DataFrame, key: str) -> DataFrame:
 
 def issue_day(issue_date: Column) -> Column:
     """The first ten characters of an issue date read as yyyy-MM-dd; NULL if unreadable."""
-    return F.try_to_date(F.substring(issue_date, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(issue_date, 1, 10), "yyyy-MM-dd")
 
 
 def daily_located(gold: DataFrame) -> DataFrame:
