@@ -17,10 +17,14 @@ _ELIGIBLE = """SELECT * FROM addr
     WHERE st_name <> '' AND h_num_addr <> '' AND boro_name IS NOT NULL
       AND longitude IS NOT NULL AND latitude IS NOT NULL"""
 
-MATCH_CASCADE_SQL = f"""
-WITH addr AS ({silver_addresses_cte()}),
+
+def cascade_sql(source: str = "parking_tickets", prelude: str = "") -> str:
+    """The gold rows of the tickets in relation ``source``; ``prelude`` may define it as a CTE."""
+    return f"""
+WITH {prelude}
+addr AS ({silver_addresses_cte()}),
 elig AS ({_ELIGIBLE}),
-t AS (SELECT row_number() OVER () AS rid, s.* FROM ({silver_tickets_cte()}) s),
+t AS (SELECT row_number() OVER () AS rid, s.* FROM ({silver_tickets_cte(source)}) s),
 exact AS (
     SELECT t.rid, e.longitude, e.latitude, e.h_num_addr, 0::BIGINT AS house_dist
     FROM t JOIN elig e
@@ -46,6 +50,9 @@ SELECT t.* EXCLUDE (rid), r.longitude, r.latitude, r.h_num_addr,
 FROM t LEFT JOIN ranked r ON r.rid = t.rid AND r.rn = 1
 """
 
+
+MATCH_CASCADE_SQL = cascade_sql()
+
 _GOLD = f"WITH gold AS ({MATCH_CASCADE_SQL})"
 
 MAP_READY_TICKETS_SQL = f"""{_GOLD}

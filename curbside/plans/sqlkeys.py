@@ -205,10 +205,10 @@ def silver_addresses_cte() -> str:
         FROM address_points"""
 
 
-def silver_tickets_cte() -> str:
-    """Every parking_tickets row with its v7 keys and issuer type."""
+def silver_tickets_cte(source: str = "parking_tickets") -> str:
+    """Every ticket row of ``source`` with its v7 keys and issuer type."""
     return f"""SELECT *, {street_v7('street_name')} AS st_name_norm,
                {house_digits('house_number')} AS h_num_norm,
                {county_v7('violation_county')} AS boro_norm,
                {issuer('violation_code')} AS issuer_type
-        FROM parking_tickets"""
+        FROM {source}"""
