@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbside.functions.borough import borough_of_code, county_to_borough
 from curbside.functions.geocode import lookup_wanted
@@ -89,7 +90,7 @@ def resolve_with_function(triples: DataFrame, resolve: Callable[[str, str, str |
     not called for a triple without house or street. An exception counts as
     an error for that triple and leaves ``coords`` NULL.
     """
-    schema = triples.schema.add("coords", CACHE_SCHEMA["coords"].dataType)
+    schema = StructType([*triples.schema.fields, CACHE_SCHEMA["coords"]])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
