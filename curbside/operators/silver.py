@@ -9,6 +9,7 @@ from curbside.functions.borough import borough_of_code, county_to_borough, issue
 from curbside.functions.geometry import point
 from curbside.functions.house import house_key
 from curbside.functions.street import street_key
+from curbside.operators.joins import BROADCAST_MAX_ROWS
 
 
 def prepare_addresses(
@@ -57,6 +58,34 @@ def ticket_keys(profile: str = "v7", county_profile: str = "v7") -> dict:
     }
 
 
+def with_street_key(
+    df: DataFrame, source: str, out: str, profile: str = "v7", max_names: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """``df`` with the street key of column ``source`` added as ``out``.
+
+    Street names repeat heavily, so the rewrite chain runs once per distinct
+    name and the keys are attached with a broadcast join, as long as the
+    distinct names are proven to number at most ``max_names``. With more
+    names the chain runs on every row instead; both ways give the same key.
+    """
+    names = (
+        df.select(F.col(source).alias("_name"))
+        .where(F.col("_name").isNotNull())
+        .groupBy("_name")
+        .agg(F.min("_name").alias("_text"))
+    )
+    if names.limit(max_names + 1).count() > max_names:
+        return df.withColumn(out, street_key(F.col(source), profile))
+    # The key reads the aggregate's output, not the grouping column, so
+    # filters the optimizer infers on the key stay above the aggregation and
+    # the rewrite chain runs once per distinct name, never per row.
+    keyed = F.broadcast(names.select("_name", street_key(F.col("_text"), profile).alias(out)))
+    joined = df.join(keyed, df[source] == keyed["_name"], "left")
+    return joined.select(*[df[c] for c in df.columns], keyed[out])
+
+
 def prepare_tickets(tickets: DataFrame, profile: str = "v7", county_profile: str = "v7") -> DataFrame:
     """Every ticket row with st_name_norm, h_num_norm, boro_norm and issuer_type added."""
-    return tickets.withColumns(ticket_keys(profile, county_profile))
+    keys = ticket_keys(profile, county_profile)
+    keyed = with_street_key(tickets, "street_name", "st_name_norm", profile)
+    return keyed.withColumns({c: keys[c] for c in ["h_num_norm", "boro_norm", "issuer_type"]})

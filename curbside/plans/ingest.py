@@ -20,11 +20,11 @@ from curbside.plans.linkage import addresses_table, tickets_table, write_and_rea
 from curbside.schemas import SHORT_FIELDS, TICKET_FIELDS
 from curbside.session import new_output
 from curbside.sources.messages import decode_json, decoded_ok, quarantined
-from curbside.sources.tables import read_named, write_table
+from curbside.sources.tables import read_named, spread, write_table
 
 
 def messages_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_named(spark, root, "summons_messages")
+    return spread(read_named(spark, root, "summons_messages"))
 
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:

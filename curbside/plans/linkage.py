@@ -14,7 +14,7 @@ from curbside.operators.joins import broadcast_if_small
 from curbside.operators.silver import eligible_addresses, prepare_addresses, prepare_tickets
 from curbside.schemas import TICKET_FIELDS
 from curbside.session import new_output
-from curbside.sources.tables import read_named, write_table
+from curbside.sources.tables import read_named, spread, write_table
 
 
 def tickets_table(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +22,7 @@ def tickets_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def addresses_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_named(spark, root, "address_points")
+    return spread(read_named(spark, root, "address_points"))
 
 
 def silver_tickets_frame(spark: SparkSession, root: str) -> DataFrame:

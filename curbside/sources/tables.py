@@ -20,6 +20,19 @@ def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: every core).
+
+    A scan yields one task per file split, so a table stored as a few large
+    row groups would run its per-row work (regex keys, JSON decoding) on a
+    few cores. Such a scan is rebalanced round-robin; a scan that already
+    has enough partitions, as any large table does, passes through with no
+    extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """CSV with a header row; the given schema, else inferred types."""
     reader = spark.read.option("header", True)
