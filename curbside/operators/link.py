@@ -60,7 +60,14 @@ def match_cascade(silver_tickets: DataFrame, silver_addresses: DataFrame, max_ga
     EXACT has house_dist 0, FUZZY the gap to the chosen address, NONE NULLs.
     Empty or NULL keys never match and UNKNOWN equals no address borough.
     """
-    lookup = broadcast_if_small(served_houses(silver_addresses, max_gap))
+    return join_served(silver_tickets, broadcast_if_small(served_houses(silver_addresses, max_gap)))
+
+
+def join_served(silver_tickets: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Attach the served-house lookup to ticket rows: the single join of the cascade.
+
+    Every input column is kept, then the five match columns follow.
+    """
     cols = silver_tickets.columns
     joined = silver_tickets.join(
         lookup,

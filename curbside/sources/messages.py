@@ -27,11 +27,24 @@ def read_messages(spark: SparkSession, source: str | dict, stream: bool = False,
         df = reader.format("kafka").options(**{"startingOffsets": "earliest", **source}).load()
         return df.withColumnsRenamed(KAFKA_METADATA)
     if stream:
-        schema = spark.read.parquet(source).schema
-        return reader.schema(schema).options(**options).parquet(source)
+        schema = spark.read.options(**options).parquet(source).schema
+        folder, file_filter = stream_location(spark, source)
+        if file_filter:
+            options = {"pathGlobFilter": file_filter, **options}
+        return reader.schema(schema).options(**options).parquet(folder)
     return reader.parquet(source)
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: a single file is watched through its folder and name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None
+
+
 def payload_text(value: Column) -> Column:
     return value.cast("string")
 

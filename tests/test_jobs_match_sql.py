@@ -15,6 +15,8 @@ from curbside.plans import (
     profiling_sql,
     recipes,
     recipes_sql,
+    streams,
+    streams_sql,
 )
 from helpers import assert_same, data_dir, duckdb_rows
 
@@ -71,6 +73,10 @@ PAIRS = {
     "refresh_geocode_cache": (geocoding.refresh_geocode_cache, geocoding_sql.REFRESH_GEOCODE_CACHE_SQL),
     "publish_map_documents": (geocoding.publish_map_documents, geocoding_sql.PUBLISH_MAP_DOCUMENTS_SQL),
     "publish_map_uncached": (geocoding.publish_map_uncached, geocoding_sql.PUBLISH_MAP_UNCACHED_SQL),
+    "archive_ticket_stream": (streams.archive_ticket_stream, streams_sql.ARCHIVE_TICKET_STREAM_SQL),
+    "stream_ingest_dedup": (streams.stream_ingest_dedup, streams_sql.STREAM_INGEST_DEDUP_SQL),
+    "stream_match_cascade": (streams.stream_match_cascade, streams_sql.STREAM_MATCH_CASCADE_SQL),
+    "stream_tier_counts": (streams.stream_tier_counts, streams_sql.STREAM_TIER_COUNTS_SQL),
 }
 
 
