@@ -28,6 +28,7 @@ from curbside.functions.house import house_key
 from curbside.functions.street import street_key
 from curbside.operators.joins import broadcast_if_small
 from curbside.schemas import ADDRESS_TRIPLE, CACHE_SCHEMA
+from curbside.session import ship_library
 from curbside.sources.tables import read_or_empty
 
 KEYS = ["_st", "_h", "_b"]
@@ -112,6 +113,7 @@ def resolve_with_function(triples: DataFrame, resolve: Callable[[str, str, str |
 def resolve(triples: DataFrame, resolver: DataFrame | Callable) -> DataFrame:
     if isinstance(resolver, DataFrame):
         return resolve_with_table(triples, resolver)
+    ship_library(triples.sparkSession)
     return resolve_with_function(triples, resolver)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,30 @@ def work_dir(spark: SparkSession) -> str:
 def new_output(spark: SparkSession, name: str) -> str:
     """A fresh folder for one output table of one run, inside the work folder."""
     return f"{work_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Executor-side Python (``mapInPandas`` / ``applyInPandas`` decoders and
+    resolvers) refers to functions of this package. A zip of the package is
+    built once per session on the driver and added with ``addPyFile``, which
+    serves it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_curbside_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark)
+    local_base = base.removeprefix("file:") if "://" not in base.removeprefix("file:") else tempfile.mkdtemp()
+    folder = os.path.join(local_base, f"lib-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder, exist_ok=True)
+    bundle_path = os.path.join(folder, "curbside.zip")
+    with zipfile.ZipFile(bundle_path, "w") as bundle:
+        for parent, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(parent, name)
+                    bundle.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(bundle_path)
+    sc._curbside_shipped = True
