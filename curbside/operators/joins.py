@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
 
-    The count stops at ``max_rows + 1``. A larger side is left to a shuffle
-    join, where adaptive execution splits skewed partitions.
+    ``bound`` is an upper limit on the rows of ``df`` the caller already
+    knows (for example a multiple of a source table's row count); when it is
+    small enough no count is run. Otherwise the count stops at
+    ``max_rows + 1``. A larger side is left to a shuffle join, where adaptive
+    execution splits skewed partitions.
     """
+    if bound is not None and bound <= max_rows:
+        return F.broadcast(df)
     seen = df.limit(max_rows + 1).count()
     return F.broadcast(df) if seen <= max_rows else df

@@ -54,13 +54,18 @@ def served_houses(silver_addresses: DataFrame, max_gap: int = 4) -> DataFrame:
     return served.groupBy("st_name", "boro_name", "served").agg(F.min("best").alias("best"))
 
 
-def match_cascade(silver_tickets: DataFrame, silver_addresses: DataFrame, max_gap: int = 4) -> DataFrame:
+def match_cascade(
+    silver_tickets: DataFrame, silver_addresses: DataFrame, max_gap: int = 4, address_rows: int | None = None
+) -> DataFrame:
     """Gold rows: every ticket row with longitude, latitude, h_num_addr, house_dist, match_type.
 
     EXACT has house_dist 0, FUZZY the gap to the chosen address, NONE NULLs.
     Empty or NULL keys never match and UNKNOWN equals no address borough.
+    ``address_rows``, the row count of the address table the silver rows come
+    from, bounds the lookup at one row per address and offset.
     """
-    return join_served(silver_tickets, broadcast_if_small(served_houses(silver_addresses, max_gap)))
+    bound = None if address_rows is None else address_rows * len(_even_offsets(max_gap))
+    return join_served(silver_tickets, broadcast_if_small(served_houses(silver_addresses, max_gap), bound=bound))
 
 
 def join_served(silver_tickets: DataFrame, lookup: DataFrame) -> DataFrame:

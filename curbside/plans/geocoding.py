@@ -70,10 +70,17 @@ def geocode_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geocode_message_addresses(spark: SparkSession, root: str) -> DataFrame:
-    """Address fields of every decodable message, resolved once per distinct triple."""
+    """Address fields of every decodable message, resolved once per distinct triple.
+
+    The distinct triples are resolved into a staged table first, so a retried
+    or recomputed task never asks the resolver again; the table is then
+    joined back to every message.
+    """
     messages = read_named(spark, root, "summons_messages")
     decoded = decoded_ok(decode_json(messages, ADDRESS_TRIPLE, [], id_field=None, keep=[])).select(*ADDRESS_TRIPLE)
-    resolved = geo.resolve(geo.distinct_triples(decoded), resolver(spark, root))
+    staged = new_output(spark, "resolved")
+    write_table(geo.resolve(geo.distinct_triples(decoded), resolver(spark, root)), staged)
+    resolved = geo.broadcast_if_small(spark.read.parquet(staged))
     resolved = resolved.select(*[F.col(c).alias(f"_r_{c}") for c in ADDRESS_TRIPLE], "coords")
     cond = None
     for c in ADDRESS_TRIPLE:

@@ -35,7 +35,10 @@ def silver_addresses_frame(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_frame(spark: SparkSession, root: str, max_gap: int = 4) -> DataFrame:
     """The gold table, lazily: the cascade over every ticket row."""
-    return link.match_cascade(silver_tickets_frame(spark, root), silver_addresses_frame(spark, root), max_gap)
+    address_rows = read_named(spark, root, "address_points").count()
+    return link.match_cascade(
+        silver_tickets_frame(spark, root), silver_addresses_frame(spark, root), max_gap, address_rows
+    )
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, name: str, files: int | None = None) -> DataFrame:
