@@ -92,7 +92,9 @@ def join_served(silver_tickets: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def nearby_candidates(silver_tickets: DataFrame, silver_addresses: DataFrame, max_gap: int = 4) -> DataFrame:
+def nearby_candidates(
+    silver_tickets: DataFrame, silver_addresses: DataFrame, max_gap: int = 4, carry: tuple[str, ...] = ("summons_number",)
+) -> DataFrame:
     """Every eligible address on the ticket's street and borough within ``max_gap``, same parity.
 
     A general band join: house numbers are cut into buckets of width
@@ -100,6 +102,7 @@ def nearby_candidates(silver_tickets: DataFrame, silver_addresses: DataFrame, ma
     touches and each ticket its own bucket, so the equi-join on (street,
     borough, bucket) compares only near neighbours. Keys that are not 64-bit
     whole numbers take no part. Repeated ticket rows repeat their candidates.
+    ``carry`` names the ticket columns that lead each output row.
     """
     width = max_gap + 1
     addr = eligible_addresses(silver_addresses).withColumn(
@@ -109,7 +112,7 @@ def nearby_candidates(silver_tickets: DataFrame, silver_addresses: DataFrame, ma
     high = F.floor(F.try_add(F.col("addr_number"), F.lit(max_gap)) / width)
     addr = addr.withColumn("bucket", F.explode(F.sequence(low, F.coalesce(high, low))))
     tickets = silver_tickets.select(
-        "summons_number", "st_name_norm", "boro_norm", "h_num_norm",
+        *carry, "st_name_norm", "boro_norm", "h_num_norm",
         F.col("h_num_norm").try_cast("bigint").alias("ticket_number"),
     ).where(
         (F.col("st_name_norm") != "")
@@ -128,7 +131,7 @@ def nearby_candidates(silver_tickets: DataFrame, silver_addresses: DataFrame, ma
     return pairs.where(
         (gap <= max_gap) & (F.pmod(F.col("ticket_number"), F.lit(2)) == F.pmod(F.col("addr_number"), F.lit(2)))
     ).select(
-        "summons_number", "st_name_norm", "boro_norm", "h_num_norm", "h_num_addr",
+        *carry, "st_name_norm", "boro_norm", "h_num_norm", "h_num_addr",
         "longitude", "latitude", gap.cast("int").alias("house_dist"),
     )
 

@@ -142,3 +142,25 @@ def infer_unknown_borough(spark: SparkSession, root: str) -> DataFrame:
     streets = broadcast_if_small(streets)
     joined = tickets.join(streets, tickets["st_name_norm"] == streets["st_name"], "left")
     return joined.select("summons_number", "violation_county", "st_name_norm", "inferred_borough")
+
+
+def wider_gap_profile(spark: SparkSession, root: str, max_gap: int = 20) -> DataFrame:
+    """How many unplaced tickets a wider house-number gap would place.
+
+    For NONE tickets with a street, a whole-number house and a known borough,
+    the gap to the nearest eligible same-side address on the same street, up
+    to ``max_gap``; ``nearest_gap`` is NULL when none lies that close. Tickets
+    are counted per distinct key first, so the band join sees each key once.
+    """
+    gold = gold_frame(spark, root)
+    unplaced = gold.where(
+        (F.col("match_type") == "NONE")
+        & (F.col("st_name_norm") != "")
+        & (F.col("boro_norm") != "UNKNOWN")
+        & F.col("h_num_norm").try_cast("bigint").isNotNull()
+    )
+    keys = unplaced.groupBy("st_name_norm", "boro_norm", "h_num_norm").agg(F.count(F.lit(1)).alias("tickets"))
+    near = link.nearby_candidates(keys, silver_addresses_frame(spark, root), max_gap, carry=("tickets",))
+    nearest = near.groupBy("st_name_norm", "boro_norm", "h_num_norm").agg(F.min("house_dist").alias("nearest_gap"))
+    per_key = keys.join(nearest, ["st_name_norm", "boro_norm", "h_num_norm"], "left")
+    return per_key.groupBy("nearest_gap").agg(F.sum("tickets").cast("bigint").alias("tickets"))

@@ -140,3 +140,19 @@ one AS (SELECT st_name, min(boro_name) AS boro FROM elig GROUP BY st_name HAVING
 SELECT t.summons_number, t.violation_county, t.st_name_norm, one.boro AS inferred_borough
 FROM t LEFT JOIN one ON t.st_name_norm = one.st_name
 WHERE t.boro_norm = 'UNKNOWN' AND t.st_name_norm <> ''"""
+
+WIDER_GAP_PROFILE_SQL = f"""{_GOLD},
+addr AS ({silver_addresses_cte()}), elig AS ({_ELIGIBLE}),
+unplaced AS (
+    SELECT row_number() OVER () AS rid, * FROM gold
+    WHERE match_type = 'NONE' AND st_name_norm <> '' AND boro_norm <> 'UNKNOWN'
+      AND TRY_CAST(h_num_norm AS BIGINT) IS NOT NULL),
+nearest AS (
+    SELECT u.rid, min(abs(TRY_CAST(u.h_num_norm AS BIGINT) - TRY_CAST(e.h_num_addr AS BIGINT))) AS gap
+    FROM unplaced u JOIN elig e ON u.st_name_norm = e.st_name AND u.boro_norm = e.boro_name
+    WHERE TRY_CAST(e.h_num_addr AS BIGINT) IS NOT NULL
+      AND TRY_CAST(u.h_num_norm AS BIGINT) % 2 = TRY_CAST(e.h_num_addr AS BIGINT) % 2
+      AND abs(TRY_CAST(u.h_num_norm AS BIGINT) - TRY_CAST(e.h_num_addr AS BIGINT)) <= 20
+    GROUP BY u.rid)
+SELECT CAST(n.gap AS INTEGER) AS nearest_gap, count(*) AS tickets
+FROM unplaced u LEFT JOIN nearest n ON n.rid = u.rid GROUP BY 1"""

@@ -38,6 +38,7 @@ PAIRS = {
     "sample_matched_rows": (linkage.sample_matched_rows, linkage_sql.SAMPLE_MATCHED_ROWS_SQL),
     "ambiguous_address_keys": (linkage.ambiguous_address_keys, linkage_sql.AMBIGUOUS_ADDRESS_KEYS_SQL),
     "infer_unknown_borough": (linkage.infer_unknown_borough, linkage_sql.INFER_UNKNOWN_BOROUGH_SQL),
+    "wider_gap_profile": (linkage.wider_gap_profile, linkage_sql.WIDER_GAP_PROFILE_SQL),
     "normalize_street_names": (profiling.normalize_street_names, profiling_sql.NORMALIZE_STREET_NAMES_SQL),
     "normalize_house_numbers": (profiling.normalize_house_numbers, profiling_sql.NORMALIZE_HOUSE_NUMBERS_SQL),
     "county_profile_table": (profiling.county_profile_table, profiling_sql.COUNTY_PROFILE_TABLE_SQL),
