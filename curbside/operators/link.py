@@ -93,7 +93,11 @@ def join_served(silver_tickets: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def nearby_candidates(
-    silver_tickets: DataFrame, silver_addresses: DataFrame, max_gap: int = 4, carry: tuple[str, ...] = ("summons_number",)
+    silver_tickets: DataFrame,
+    silver_addresses: DataFrame,
+    max_gap: int = 4,
+    carry: tuple[str, ...] = ("summons_number",),
+    address_rows: int | None = None,
 ) -> DataFrame:
     """Every eligible address on the ticket's street and borough within ``max_gap``, same parity.
 
@@ -102,7 +106,9 @@ def nearby_candidates(
     touches and each ticket its own bucket, so the equi-join on (street,
     borough, bucket) compares only near neighbours. Keys that are not 64-bit
     whole numbers take no part. Repeated ticket rows repeat their candidates.
-    ``carry`` names the ticket columns that lead each output row.
+    ``carry`` names the ticket columns that lead each output row;
+    ``address_rows`` (the address table's row count) bounds the bucketed
+    address side at three rows per address.
     """
     width = max_gap + 1
     addr = eligible_addresses(silver_addresses).withColumn(
@@ -120,8 +126,9 @@ def nearby_candidates(
         & (F.col("boro_norm") != "UNKNOWN")
         & F.col("ticket_number").isNotNull()
     ).withColumn("bucket", F.floor(F.col("ticket_number") / width))
+    bound = None if address_rows is None else 3 * address_rows
     pairs = tickets.join(
-        broadcast_if_small(addr),
+        broadcast_if_small(addr, bound=bound),
         (tickets["st_name_norm"] == addr["st_name"])
         & (tickets["boro_norm"] == addr["boro_name"])
         & (tickets["bucket"] == addr["bucket"]),
@@ -136,13 +143,13 @@ def nearby_candidates(
     )
 
 
-def exact_fanout(silver_tickets: DataFrame, silver_addresses: DataFrame) -> DataFrame:
+def exact_fanout(silver_tickets: DataFrame, silver_addresses: DataFrame, address_rows: int | None = None) -> DataFrame:
     """Plain left equi-join on the three keys, one row per matching address point.
 
     Empty keys equal each other and NULL equals nothing, as plain equality
     does; match_type is EXACT when the address has a longitude.
     """
-    addr = broadcast_if_small(silver_addresses)
+    addr = broadcast_if_small(silver_addresses, bound=address_rows)
     joined = silver_tickets.join(
         addr,
         (silver_tickets["st_name_norm"] == addr["st_name"])

@@ -18,7 +18,7 @@ from curbside.sources.tables import read_named, spread, write_table
 
 
 def tickets_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_named(spark, root, "parking_tickets").select(*TICKET_FIELDS)
+    return spread(read_named(spark, root, "parking_tickets").select(*TICKET_FIELDS))
 
 
 def addresses_table(spark: SparkSession, root: str) -> DataFrame:
@@ -33,11 +33,15 @@ def silver_addresses_frame(spark: SparkSession, root: str) -> DataFrame:
     return prepare_addresses(addresses_table(spark, root))
 
 
+def address_rows(spark: SparkSession, root: str) -> int:
+    """Row count of the address table: an upper bound for every table derived from it."""
+    return read_named(spark, root, "address_points").count()
+
+
 def gold_frame(spark: SparkSession, root: str, max_gap: int = 4) -> DataFrame:
     """The gold table, lazily: the cascade over every ticket row."""
-    address_rows = read_named(spark, root, "address_points").count()
     return link.match_cascade(
-        silver_tickets_frame(spark, root), silver_addresses_frame(spark, root), max_gap, address_rows
+        silver_tickets_frame(spark, root), silver_addresses_frame(spark, root), max_gap, address_rows(spark, root)
     )
 
 
@@ -70,12 +74,17 @@ def map_ready_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_match_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Plain exact left join, one row per matching address point."""
-    return link.exact_fanout(silver_tickets_frame(spark, root), silver_addresses_frame(spark, root))
+    return link.exact_fanout(
+        silver_tickets_frame(spark, root), silver_addresses_frame(spark, root), address_rows(spark, root)
+    )
 
 
 def nearby_candidates(spark: SparkSession, root: str, max_gap: int = 4) -> DataFrame:
     """Every same-street, same-side address within ``max_gap`` of each ticket."""
-    return link.nearby_candidates(silver_tickets_frame(spark, root), silver_addresses_frame(spark, root), max_gap)
+    return link.nearby_candidates(
+        silver_tickets_frame(spark, root), silver_addresses_frame(spark, root), max_gap,
+        address_rows=address_rows(spark, root),
+    )
 
 
 def tier_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -160,7 +169,9 @@ def wider_gap_profile(spark: SparkSession, root: str, max_gap: int = 20) -> Data
         & F.col("h_num_norm").try_cast("bigint").isNotNull()
     )
     keys = unplaced.groupBy("st_name_norm", "boro_norm", "h_num_norm").agg(F.count(F.lit(1)).alias("tickets"))
-    near = link.nearby_candidates(keys, silver_addresses_frame(spark, root), max_gap, carry=("tickets",))
+    near = link.nearby_candidates(
+        keys, silver_addresses_frame(spark, root), max_gap, carry=("tickets",), address_rows=address_rows(spark, root)
+    )
     nearest = near.groupBy("st_name_norm", "boro_norm", "h_num_norm").agg(F.min("house_dist").alias("nearest_gap"))
     per_key = keys.join(nearest, ["st_name_norm", "boro_norm", "h_num_norm"], "left")
     return per_key.groupBy("nearest_gap").agg(F.sum("tickets").cast("bigint").alias("tickets"))
