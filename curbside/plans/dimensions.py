@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.geometry import point
 from curbside.operators.joins import broadcast_if_small
+from curbside.operators.layouts import address_dimension
 from curbside.plans.linkage import addresses_table, tickets_table, write_and_read
 from curbside.sources.tables import read_named
 
@@ -14,19 +14,6 @@ from curbside.sources.tables import read_named
 DIMENSION_FILES = 50
 
 
-def address_dimension(addresses: DataFrame) -> DataFrame:
-    """address_id, house_number, street_name, borough_code and tolerant WKT coordinates."""
-    lon, lat = point(F.col("the_geom"), strict=False)
-    return addresses.select(
-        "address_id",
-        "house_number",
-        F.col("full_street_name").alias("street_name"),
-        F.col("boroughcode").try_cast("int").alias("borough_code"),
-        lon.alias("longitude"),
-        lat.alias("latitude"),
-    )
-
-
 def load_address_dimension(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(spark, address_dimension(addresses_table(spark, root)), "dim_address")
 

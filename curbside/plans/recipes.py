@@ -20,7 +20,7 @@ from curbside.functions.house import house_key
 from curbside.functions.street import street_key
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.reports import match_rate, pct
-from curbside.plans.dimensions import address_dimension
+from curbside.operators.layouts import address_dimension
 from curbside.plans.linkage import addresses_table, tickets_table
 from curbside.sources.tables import read_named
 
