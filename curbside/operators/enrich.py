@@ -199,3 +199,34 @@ def refresh_cache(
     if staged.limit(1).count() > 0:
         staged.write.mode("append").parquet(cache_path)
     return read_or_empty(spark, cache_path, CACHE_SCHEMA)
+
+
+def geocode(df: DataFrame, resolver: DataFrame | Callable, staging: str | None = None) -> DataFrame:
+    """Every row of ``df`` with ``coords``, resolving each distinct address triple once.
+
+    The distinct triples are resolved, optionally written to ``staging`` (so
+    recomputation or a retried task never calls a remote resolver again),
+    and joined back null-safely to every row.
+    """
+    resolved = resolve(distinct_triples(df), resolver)
+    if staging is not None:
+        resolved.write.mode("overwrite").parquet(staging)
+        resolved = df.sparkSession.read.parquet(staging)
+    resolved = broadcast_if_small(resolved).select(*[F.col(c).alias(f"_r_{c}") for c in ADDRESS_TRIPLE], "coords")
+    cond = None
+    for c in ADDRESS_TRIPLE:
+        part = df[c].eqNullSafe(resolved[f"_r_{c}"])
+        cond = part if cond is None else cond & part
+    return df.join(resolved, cond, "left").select(*df.columns, "coords")
+
+
+def publish_map(df: DataFrame, cache: DataFrame, target: str | dict) -> DataFrame:
+    """Attach cached coordinates, keep located rows with a ``location`` and publish them.
+
+    Returns the published documents.
+    """
+    from curbside.sources.tables import publish_documents
+
+    documents = with_location(enrich(df, cache))
+    publish_documents(documents, target)
+    return documents

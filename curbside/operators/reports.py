@@ -151,3 +151,13 @@ def match_rate(tickets: DataFrame, matched_flag: str = "matched") -> DataFrame:
         (F.col("tickets") - F.col("matched")).alias("failed"),
         pct(F.col("matched"), F.col("tickets")).alias("match_pct"),
     )
+
+
+def sample_rows(df: DataFrame, columns: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows of ``columns`` in ascending order of those columns: a stable sample."""
+    return df.select(*columns).orderBy(*[F.asc_nulls_first(c) for c in columns]).limit(n)
+
+
+def distinct_sample(df: DataFrame, columns: list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` distinct combinations of ``columns`` in ascending order."""
+    return sample_rows(df.select(*columns).distinct(), columns, n)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.layouts import address_dimension
 from curbside.plans.linkage import addresses_table, tickets_table, write_and_read
-from curbside.sources.tables import read_named
+from curbside.sources.point_files import first_per_file, read_point_files
+from curbside.sources.tables import read_csv, read_named, write_table
+from curbside.sources.workbooks import read_workbooks
 
 # Files the address dimension is rebalanced into when written.
 DIMENSION_FILES = 50
@@ -83,3 +85,27 @@ def unknown_violation_codes(spark: SparkSession, root: str) -> DataFrame:
     totals = per_code_totals(tickets_table(spark, root))
     codes = broadcast_if_small(read_named(spark, root, "violation_codes").select(F.col("violation_code").alias("number")))
     return totals.join(codes, totals["code_number"] == codes["number"], "left_anti").select("violation_code", "tickets")
+
+
+def ingest_addresses(spark: SparkSession, source: str, path: str, layout: str = "portal") -> DataFrame:
+    """Land address points as the address dimension at ``path``; returns the landed table.
+
+    ``layout`` picks the reader: ``export`` and ``flat`` read a CSV with a
+    header, ``points`` decodes a folder of point files (first row per id in
+    each file, audit times as UTC text, rebalanced into 50 files), anything
+    else reads a Parquet table.
+    """
+    if layout == "points":
+        records, _ = read_point_files(spark, source)
+        write_table(point_file_dimension(first_per_file(records)), path, files=DIMENSION_FILES)
+        return spark.read.parquet(path)
+    raw = read_csv(spark, source) if layout in ("export", "flat") else spark.read.parquet(source)
+    write_table(address_dimension(raw, layout), path)
+    return spark.read.parquet(path)
+
+
+def ingest_codes(spark: SparkSession, source: str, path: str, schema) -> DataFrame:
+    """Land violation-code workbooks (first sheet, header row) as a table; returns it."""
+    rows, _ = read_workbooks(spark, source, schema)
+    write_table(rows, path)
+    return spark.read.parquet(path)

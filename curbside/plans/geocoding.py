@@ -78,16 +78,8 @@ def geocode_message_addresses(spark: SparkSession, root: str) -> DataFrame:
     """
     messages = read_named(spark, root, "summons_messages")
     decoded = decoded_ok(decode_json(messages, ADDRESS_TRIPLE, [], id_field=None, keep=[])).select(*ADDRESS_TRIPLE)
-    staged = new_output(spark, "resolved")
-    write_table(geo.resolve(geo.distinct_triples(decoded), resolver(spark, root)), staged)
-    resolved = geo.broadcast_if_small(spark.read.parquet(staged))
-    resolved = resolved.select(*[F.col(c).alias(f"_r_{c}") for c in ADDRESS_TRIPLE], "coords")
-    cond = None
-    for c in ADDRESS_TRIPLE:
-        part = decoded[c].eqNullSafe(resolved[f"_r_{c}"])
-        cond = part if cond is None else cond & part
-    joined = decoded.join(resolved, cond, "left")
-    return joined.select(*ADDRESS_TRIPLE, F.col("coords.lat").alias("lat"), F.col("coords.lon").alias("lon"))
+    located = geo.geocode(decoded, resolver(spark, root), staging=new_output(spark, "resolved"))
+    return located.select(*ADDRESS_TRIPLE, F.col("coords.lat").alias("lat"), F.col("coords.lon").alias("lon"))
 
 
 def working_cache(spark: SparkSession, root: str) -> str:
@@ -111,17 +103,13 @@ def publish_map_documents(spark: SparkSession, root: str, target: str | dict | N
     cache = geo.refresh_cache(
         spark, tickets, working_cache(spark, root), resolver(spark, root), new_output(spark, "geocoded")
     )
-    documents = geo.with_location(geo.enrich(tickets, cache))
-    publish_documents(documents, target or new_output(spark, "map_documents"))
-    return documents
+    return geo.publish_map(tickets, cache, target or new_output(spark, "map_documents"))
 
 
 def publish_map_uncached(spark: SparkSession, root: str, target: str | dict | None = None) -> DataFrame:
     """Resolve each distinct triple once at run time, attach locations and publish."""
     tickets = tickets_table(spark, root)
-    resolved = geo.resolve(geo.distinct_triples(tickets), resolver(spark, root))
-    staged = new_output(spark, "resolved")
-    write_table(resolved, staged)
-    documents = geo.with_location(geo.enrich(tickets, spark.read.parquet(staged))).select(*TICKET_FIELDS, "location")
+    located = geo.geocode(tickets, resolver(spark, root), staging=new_output(spark, "resolved"))
+    documents = geo.with_location(located).select(*TICKET_FIELDS, "location")
     publish_documents(documents, target or new_output(spark, "map_documents"))
     return documents

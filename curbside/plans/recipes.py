@@ -19,7 +19,7 @@ from curbside.functions.geometry import point
 from curbside.functions.house import house_key
 from curbside.functions.street import street_key
 from curbside.operators.joins import broadcast_if_small
-from curbside.operators.reports import match_rate, pct
+from curbside.operators.reports import distinct_sample, match_rate, pct
 from curbside.operators.layouts import address_dimension
 from curbside.plans.linkage import addresses_table, tickets_table
 from curbside.sources.tables import read_named
@@ -113,12 +113,7 @@ def match_rate_v6(spark: SparkSession, root: str) -> DataFrame:
 def v6_failed_keys(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The first ``n`` distinct unmatched v6 keys in known boroughs."""
     failed = v6_flagged(spark, root).where(~F.col("matched") & (F.col("boro_name") != "UNKNOWN"))
-    return (
-        failed.select("st_name", "h_num", "boro_name")
-        .distinct()
-        .orderBy(F.asc_nulls_first("st_name"), F.asc_nulls_first("h_num"), F.asc_nulls_first("boro_name"))
-        .limit(n)
-    )
+    return distinct_sample(failed, ["st_name", "h_num", "boro_name"], n)
 
 
 def stopword_failures_frame(spark: SparkSession, root: str) -> DataFrame:

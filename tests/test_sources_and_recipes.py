@@ -84,3 +84,13 @@ def test_match_exact_fans_out_per_point(spark, recipe, expected):
     joined = match_exact(tickets, address_dimension(addresses), recipe)
     counts = {r.summons_number: r["count"] for r in joined.groupBy("summons_number").count().collect()}
     assert counts == expected
+
+
+def test_ingest_addresses_from_csv(spark, scratch):
+    from curbside.plans.dimensions import ingest_addresses
+
+    path = f"{scratch}/flat.csv"
+    with open(path, "w") as fh:
+        fh.write("HOUSE_NUMBER,STREET_NAME,BOROUGH,LATITUDE,LONGITUDE\n1,ELM ST,Bronx,40.8,-73.9\n")
+    landed = ingest_addresses(spark, path, f"{scratch}/dim", layout="flat")
+    assert [tuple(r) for r in landed.collect()] == [("1", "ELM ST", 2, -73.9, 40.8)]
