@@ -1,13 +1,18 @@
 """Streaming ticket pipeline: decode, quarantine, deduplicate, link, count.
 
 One stateful query keeps, per summons number, the earliest message seen so
-far (by message time, partition, offset) in the state store, so the choice
-survives restarts and matches the batch ingest exactly. Each micro-batch
-hands the survivors it touched to :func:`TicketStream.process_batch`, which
-appends them to the bronze log, links them to the static address lookup
-into the gold log and records per-tier count changes. Every output of a
-batch goes to a folder named for its batch id and is overwritten on replay,
-so a batch re-run after a failure leaves the same files.
+far (by message time, partition, offset) in the state store, as a streaming
+``min`` aggregation, so the choice survives restarts and matches the batch
+ingest exactly. It also keeps the micro-batch time at which each summons
+number was first and last seen. Each micro-batch hands the survivors it touched to
+:meth:`TicketStream.process_batch`, which appends them to the bronze log,
+links them to the static address lookup into the gold log and records
+per-tier count changes. Only summons numbers first seen in an earlier batch
+can retract an earlier survivor; their previous rows are read from the gold
+log, which is partitioned by batch and by a hash bucket of the summons
+number so that this lookup reads only the buckets it needs. Every output of
+a batch goes to a folder named for its batch id and is overwritten on
+replay, so a batch re-run after a failure leaves the same files.
 
 The logs keep a row each time a summons number's survivor is emitted;
 :func:`current_rows` reduces a log to one row per summons number, which is
@@ -29,6 +34,13 @@ from curbside.operators.silver import ticket_keys
 from curbside.schemas import TICKET_FIELDS, gold_columns
 from curbside.sources.messages import decode_json, decoded_ok, quarantined
 
+# Hash buckets of the summons number in the gold log.
+GOLD_BUCKETS = 64
+
+
+def bucket_of(summons: str = "summons_number"):
+    return F.pmod(F.xxhash64(F.col(summons)), F.lit(GOLD_BUCKETS)).cast("int")
+
 
 def current_rows(log: DataFrame, columns: list[str]) -> DataFrame:
     """One row per summons number from a log: the earliest message's row."""
@@ -59,16 +71,23 @@ class TicketStream:
         """The running earliest message per summons number, as a streaming aggregation."""
         ok = decoded_ok(decode_json(messages))
         payload = [F.col(c).alias(f"_o{i}") for i, c in enumerate(MESSAGE_ORDER)] + [F.col(c) for c in TICKET_FIELDS]
-        best = ok.groupBy("summons_number").agg(F.min(F.struct(*payload)).alias("_best"))
+        # Within a micro-batch the current timestamp is that batch's time.
+        best = ok.withColumn("_seen", F.current_timestamp()).groupBy("summons_number").agg(
+            F.min(F.struct(*payload)).alias("_best"),
+            F.min("_seen").alias("_first_seen"),
+            F.max("_seen").alias("_last_seen"),
+        )
         return best.select(
             *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(MESSAGE_ORDER)],
             *[F.col(f"_best.{c}").alias(c) for c in TICKET_FIELDS],
+            "_first_seen",
+            "_last_seen",
         )
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(f"{self.bronze_log}/epoch={epoch}")
+            batch.drop("_first_seen", "_last_seen").write.mode("overwrite").parquet(f"{self.bronze_log}/epoch={epoch}")
             if self.lookup is not None:
                 self._link_batch(batch, epoch)
         finally:
@@ -76,18 +95,18 @@ class TicketStream:
 
     def _link_batch(self, batch: DataFrame, epoch: int) -> None:
         lookup = broadcast_if_small(self.spark.read.parquet(self.lookup))
-        gold = link.join_served(batch.withColumns(ticket_keys()), lookup)
-        gold.write.mode("overwrite").parquet(f"{self.gold_log}/epoch={epoch}")
+        gold = link.join_served(batch.withColumns(ticket_keys()), lookup).withColumn("bucket", bucket_of())
+        gold.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.gold_log}/epoch={epoch}")
         written = self.spark.read.parquet(f"{self.gold_log}/epoch={epoch}")
-        keys = written.select("summons_number").distinct()
+        changes = self._counts(written, 1)
+        # Every id in the batch was last seen in this batch; one first seen earlier may retract.
+        seen_before = written.where(F.col("_first_seen") < F.col("_last_seen")).select("summons_number", "bucket")
         earlier = self._log_before(self.gold_log, epoch)
-        previous = None
-        if earlier is not None:
-            touched = earlier.join(broadcast_if_small(keys), "summons_number", "left_semi")
-            previous = current_rows(touched, gold_columns())
-        changes = self._counts(current_rows(written, gold_columns()), 1)
-        if previous is not None:
-            changes = changes.unionByName(self._counts(previous, -1))
+        if earlier is not None and seen_before.limit(1).count() > 0:
+            buckets = [r.bucket for r in seen_before.select("bucket").distinct().collect()]
+            candidates = earlier.where(F.col("bucket").isin(buckets))
+            touched = candidates.join(broadcast_if_small(seen_before.select("summons_number")), "summons_number", "left_semi")
+            changes = changes.unionByName(self._counts(current_rows(touched, gold_columns()), -1))
         changes.groupBy("match_type").agg(
             F.sum("tickets").alias("tickets"),
             F.sum("officer_tickets").alias("officer_tickets"),
@@ -137,7 +156,7 @@ class TicketStream:
         return current_rows(self.spark.read.parquet(self.bronze_log).drop("epoch"), TICKET_FIELDS)
 
     def gold(self) -> DataFrame:
-        return current_rows(self.spark.read.parquet(self.gold_log).drop("epoch"), gold_columns())
+        return current_rows(self.spark.read.parquet(self.gold_log).drop("epoch", "bucket"), gold_columns())
 
     def tier_counts(self) -> DataFrame:
         return tier_counts_from_changes(self.spark.read.parquet(self.tier_changes).drop("epoch"))
