@@ -4,7 +4,8 @@ DuckDB's regex engine has no look-arounds, so whole-word rewrites are
 restated over word tokens: the text is split into alternating runs of word
 and non-word characters, single words are mapped, and the runs are joined
 again. Two-word aliases use explicit neighbour groups and run twice so that
-back-to-back occurrences are all rewritten.
+back-to-back occurrences are all rewritten, with a placeholder standing in
+for the rewritten text until both passes are done.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ def _word_map(expr: str, mapping: list[tuple[list[str], str]]) -> str:
 
 
 def _alias(expr: str, phrases: list[str], target: str) -> str:
-    pattern = rf"(^|[^{WORD}])({'|'.join(phrases)})([^{WORD}]|$)"
-    once = _replace(expr, pattern, rf"\1{target}\3")
-    return _replace(once, pattern, rf"\1{target}\3")
+    """Rewrite whole-word phrases; a placeholder keeps rewritten text from matching again."""
+    pattern = _q(rf"(^|[^{WORD}])({'|'.join(phrases)})([^{WORD}]|$)")
+    marked = r"'\1' || chr(1) || '\3'"
+    once = f"regexp_replace({expr}, {pattern}, {marked}, 'g')"
+    twice = f"regexp_replace({once}, {pattern}, {marked}, 'g')"
+    return f"replace({twice}, chr(1), {_q(target)})"
 
 
 def _finish(expr: str) -> str:
