@@ -35,7 +35,7 @@ from curbside.schemas import TICKET_FIELDS, gold_columns
 from curbside.sources.messages import decode_json, decoded_ok, quarantined
 
 # Hash buckets of the summons number in the gold log.
-GOLD_BUCKETS = 64
+GOLD_BUCKETS = 16
 
 
 def bucket_of(summons: str = "summons_number"):
@@ -96,7 +96,9 @@ class TicketStream:
     def _link_batch(self, batch: DataFrame, epoch: int) -> None:
         lookup = broadcast_if_small(self.spark.read.parquet(self.lookup))
         gold = link.join_served(batch.withColumns(ticket_keys()), lookup).withColumn("bucket", bucket_of())
-        gold.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.gold_log}/epoch={epoch}")
+        gold.repartition(GOLD_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.gold_log}/epoch={epoch}"
+        )
         written = self.spark.read.parquet(f"{self.gold_log}/epoch={epoch}")
         changes = self._counts(written, 1)
         # Every id in the batch was last seen in this batch; one first seen earlier may retract.
