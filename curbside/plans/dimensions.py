@@ -17,6 +17,10 @@ DIMENSION_FILES = 50
 
 
 def load_address_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The address dimension of every address point, written as a table.
+
+    House, street, borough code and tolerant WKT coordinates.
+    """
     return write_and_read(spark, address_dimension(addresses_table(spark, root)), "dim_address")
 
 
@@ -47,11 +51,16 @@ def point_file_dimension(records: DataFrame) -> DataFrame:
 
 
 def load_address_point_files(spark: SparkSession, root: str) -> DataFrame:
+    """The address dimension from decoded point-file records, written as 50 files.
+
+    One row per id within each file; audit times as UTC text.
+    """
     records = read_named(spark, root, "address_shapes")
     return write_and_read(spark, point_file_dimension(records), "dim_address_points", files=DIMENSION_FILES)
 
 
 def load_violation_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The violation-code table landed unchanged as Parquet."""
     return write_and_read(spark, read_named(spark, root, "violation_codes"), "violation_codes")
 
 

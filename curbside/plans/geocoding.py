@@ -21,22 +21,27 @@ from curbside.sources.tables import publish_documents, read_named, write_table
 
 
 def cache_table(spark: SparkSession, root: str) -> DataFrame:
+    """The persistent geocode cache of the warehouse."""
     return read_named(spark, root, "geo_cache")
 
 
 def resolver(spark: SparkSession, root: str) -> DataFrame:
+    """The table resolver built from the warehouse's address points."""
     return geo.table_resolver(addresses_table(spark, root))
 
 
 def geocode_cache_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct raw ticket addresses the cache does not hold yet: the geocoder's work list."""
     return geo.cache_misses(tickets_table(spark, root), cache_table(spark, root))
 
 
 def enrich_with_cache(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticket row with the cached coordinates of its raw address (NULL when the cache has none)."""
     return geo.enrich(tickets_table(spark, root), cache_table(spark, root))
 
 
 def geocode_cache_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket rows whose address the cache locates, knows as a miss, or lacks."""
     return geo.coverage(tickets_table(spark, root), cache_table(spark, root))
 
 
@@ -57,6 +62,7 @@ def approx_geocode_workload(spark: SparkSession, root: str, rsd: float = 0.01) -
 
 
 def geocode_query_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Geocoder query text of every distinct raw address in the console, cached and raw styles."""
     triples = geo.distinct_triples(tickets_table(spark, root))
     return triples.select(
         *ADDRESS_TRIPLE,

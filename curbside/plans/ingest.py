@@ -24,10 +24,12 @@ from curbside.sources.tables import read_named, spread, write_table
 
 
 def messages_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ticket message log, spread over all cores for decoding."""
     return spread(read_named(spark, root, "summons_messages"))
 
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message with its 37 decoded fields and decode status."""
     return decode_json(messages_table(spark, root))
 
 
@@ -80,14 +82,17 @@ def ingest_tickets_short(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the ingest sets aside: undecodable payloads and decoded messages without an id."""
     return quarantined(decoded_messages(spark, root))
 
 
 def duplicate_summons_report(spark: SparkSession, root: str) -> DataFrame:
+    """Summons numbers carried by two or more decoded messages, counted before deduplication."""
     return duplicate_keys(decoded_ok(decoded_messages(spark, root)), "summons_number", "messages")
 
 
 def ingest_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """Sanity summary of the bronze tickets: smallest and largest issue date as text, and the row count."""
     return ingest_summary(bronze_rows(decoded_messages(spark, root)))
 
 

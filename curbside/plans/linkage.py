@@ -18,18 +18,22 @@ from curbside.sources.tables import read_named, spread, write_table
 
 
 def tickets_table(spark: SparkSession, root: str) -> DataFrame:
+    """The 37 ticket columns of the landed tickets, spread over all cores."""
     return spread(read_named(spark, root, "parking_tickets").select(*TICKET_FIELDS))
 
 
 def addresses_table(spark: SparkSession, root: str) -> DataFrame:
+    """The address points, spread over all cores."""
     return spread(read_named(spark, root, "address_points"))
 
 
 def silver_tickets_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticket row with its v7 keys and issuer type, lazily."""
     return prepare_tickets(tickets_table(spark, root))
 
 
 def silver_addresses_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct normalized address keys with strict WKT coordinates, lazily."""
     return prepare_addresses(addresses_table(spark, root))
 
 
@@ -88,10 +92,12 @@ def nearby_candidates(spark: SparkSession, root: str, max_gap: int = 4) -> DataF
 
 
 def tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, officer rows and map-ready rows per match tier of the gold table."""
     return reports.tier_counts(gold_frame(spark, root))
 
 
 def officer_tier_share(spark: SparkSession, root: str) -> DataFrame:
+    """Count and percentage of officer tickets per match tier."""
     return reports.tier_share(gold_frame(spark, root))
 
 
@@ -103,26 +109,32 @@ def officer_failed_streets(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 
 def match_rate_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Tier counts and located share per normalized borough."""
     return reports.rate_by(gold_frame(spark, root), "boro_norm")
 
 
 def match_rate_by_precinct(spark: SparkSession, root: str) -> DataFrame:
+    """Located share of officer tickets per violation precinct, to find where addresses are worst."""
     return reports.located_share_by(gold_frame(spark, root), "violation_precinct")
 
 
 def daily_located_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets, located and officer-located tickets per issue day and borough."""
     return reports.daily_located(gold_frame(spark, root))
 
 
 def ticket_hotspots(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The placed addresses with the most map-ready tickets."""
     return reports.hotspots(gold_frame(spark, root), k)
 
 
 def map_density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Map-ready tickets per 0.01-degree grid cell, for a density layer."""
     return reports.density_grid(gold_frame(spark, root))
 
 
 def sample_matched_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """A small, stable sample of placed tickets for inspection."""
     return reports.sample_located(gold_frame(spark, root), n)
 
 

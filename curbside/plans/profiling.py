@@ -63,6 +63,7 @@ def value_domain_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticket_dedupe_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Raw ticket rows against distinct summons numbers, distinct whole rows and rows without an id."""
     return dedupe_summary(tickets_table(spark, root), "summons_number")
 
 

@@ -37,6 +37,7 @@ def flag_matches(tickets: DataFrame, address_keys: DataFrame, keys: list[str]) -
 
 
 def match_rate_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Match rate of trimmed house, punctuation-free street and borough keys."""
     tickets = tickets_table(spark, root).select(
         house_key("house_number", "basic").alias("h"),
         street_key("street_name", "basic").alias("s"),
@@ -51,6 +52,7 @@ def match_rate_basic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_rate_compact(spark: SparkSession, root: str) -> DataFrame:
+    """Match rate of letters-and-digits house and street keys against point-file addresses."""
     def keys(df: DataFrame, house: str, street: str) -> DataFrame:
         filled = df.fillna({house: "", street: ""})
         return filled.select(house_key(house, "compact").alias("h"), street_key(street, "compact").alias("s"))
@@ -95,6 +97,7 @@ def v6_flagged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_rate_v6(spark: SparkSession, root: str) -> DataFrame:
+    """Exact-match rate of the v6 keys, overall and without unknown boroughs."""
     flagged = v6_flagged(spark, root)
     known = F.col("boro_name") != "UNKNOWN"
     agg = flagged.agg(
@@ -117,6 +120,7 @@ def v6_failed_keys(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def stopword_failures_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct failing ticket rows of the stop-word recipe with raw and cleaned keys."""
     tickets = tickets_table(spark, root).where(F.col("summons_number").isNotNull()).select(
         "summons_number",
         F.col("house_number").alias("original_house"),
@@ -143,6 +147,7 @@ def stopword_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stopword_failed_streets(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The raw street names that fail the stop-word recipe most often."""
     failures = stopword_failures_frame(spark, root)
     counts = failures.groupBy("original_street").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.desc("count"), F.asc_nulls_first("original_street")).limit(k)

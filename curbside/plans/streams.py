@@ -21,6 +21,7 @@ from curbside.streaming.tickets import TicketStream
 
 
 def message_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The ticket message log read as a stream from its earliest message."""
     return read_messages(spark, table_path(root, "summons_messages"), stream=True)
 
 
@@ -51,12 +52,15 @@ def run_ticket_stream(spark: SparkSession, root: str, link_addresses: bool = Tru
 
 
 def stream_ingest_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze tickets the streaming ingest holds once the log is drained."""
     return run_ticket_stream(spark, root, link_addresses=False).bronze()
 
 
 def stream_match_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """The gold rows the streaming cascade holds once the log is drained."""
     return run_ticket_stream(spark, root).gold()
 
 
 def stream_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The running per-tier counts once the log is drained."""
     return run_ticket_stream(spark, root).tier_counts()
