@@ -20,11 +20,13 @@ def prepare_addresses(
     borough_code: str = "boroughcode",
     geometry: str = "the_geom",
     distinct: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """(st_name, h_num_addr, boro_name, longitude, latitude) of every address point.
 
     Street key under ``profile``, digits house key, borough name from the code,
-    coordinates from the strict WKT form. Distinct rows by default.
+    coordinates from the strict WKT form, then the ``carry`` columns as they
+    are. Distinct rows by default.
     """
     lon, lat = point(F.col(geometry), strict=True)
     out = addresses.select(
@@ -33,6 +35,7 @@ def prepare_addresses(
         borough_of_code(F.col(borough_code)).alias("boro_name"),
         lon.alias("longitude"),
         lat.alias("latitude"),
+        *carry,
     )
     return out.distinct() if distinct else out
 

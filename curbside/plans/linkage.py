@@ -187,3 +187,33 @@ def wider_gap_profile(spark: SparkSession, root: str, max_gap: int = 20) -> Data
     nearest = near.groupBy("st_name_norm", "boro_norm", "h_num_norm").agg(F.min("house_dist").alias("nearest_gap"))
     per_key = keys.join(nearest, ["st_name_norm", "boro_norm", "h_num_norm"], "left")
     return per_key.groupBy("nearest_gap").agg(F.sum("tickets").cast("bigint").alias("tickets"))
+
+
+def street_code_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per match tier, whether placed tickets landed on the street their own street code names.
+
+    A placed ticket agrees when some eligible address with its street key and
+    borough carries the ticket's ``street_code1``; it differs when it has a
+    code that none of them carries, and is unknown without a code. Many
+    ``differs`` rows point at normalization that merges different streets.
+    """
+    placed = gold_frame(spark, root).where(F.col("match_type").isin("EXACT", "FUZZY"))
+    addresses = eligible_addresses(prepare_addresses(addresses_table(spark, root), carry=("street_code",)))
+    codes = addresses.select(
+        F.col("st_name").alias("_st"), F.col("boro_name").alias("_b"), F.col("street_code").alias("_code")
+    ).distinct()
+    codes = broadcast_if_small(codes.withColumn("_hit", F.lit(True)), bound=address_rows(spark, root))
+    joined = placed.join(
+        codes,
+        (placed["st_name_norm"] == codes["_st"])
+        & (placed["boro_norm"] == codes["_b"])
+        & (placed["street_code1"] == codes["_code"]),
+        "left",
+    )
+    verdict = F.when(F.col("street_code1").isNull(), "unknown").when(F.col("_hit"), "agrees").otherwise("differs")
+    return joined.groupBy("match_type").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(verdict == "agrees").cast("bigint").alias("agrees"),
+        F.count_if(verdict == "differs").cast("bigint").alias("differs"),
+        F.count_if(verdict == "unknown").cast("bigint").alias("unknown"),
+    )

@@ -7,7 +7,14 @@ ticket row.
 
 from __future__ import annotations
 
-from curbside.plans.sqlkeys import silver_addresses_cte, silver_tickets_cte
+from curbside.plans.sqlkeys import (
+    borough_of_code,
+    house_digits,
+    silver_addresses_cte,
+    silver_tickets_cte,
+    street_v7,
+    strict_coordinate,
+)
 
 SILVER_ADDRESSES_SQL = silver_addresses_cte()
 
@@ -156,3 +163,23 @@ nearest AS (
     GROUP BY u.rid)
 SELECT CAST(n.gap AS INTEGER) AS nearest_gap, count(*) AS tickets
 FROM unplaced u LEFT JOIN nearest n ON n.rid = u.rid GROUP BY 1"""
+
+STREET_CODE_AGREEMENT_SQL = f"""{_GOLD},
+codes AS (
+    SELECT DISTINCT {street_v7('full_street_name')} AS st, {borough_of_code('boroughcode')} AS b, street_code
+    FROM address_points
+    WHERE {street_v7('full_street_name')} <> '' AND {house_digits('house_number')} <> ''
+      AND {borough_of_code('boroughcode')} IS NOT NULL
+      AND {strict_coordinate('the_geom', 1)} IS NOT NULL AND {strict_coordinate('the_geom', 2)} IS NOT NULL),
+v AS (
+    SELECT g.match_type, CASE
+        WHEN g.street_code1 IS NULL THEN 'unknown'
+        WHEN EXISTS (SELECT 1 FROM codes c WHERE c.st = g.st_name_norm AND c.b = g.boro_norm
+                     AND c.street_code = g.street_code1) THEN 'agrees'
+        ELSE 'differs' END AS verdict
+    FROM gold g WHERE g.match_type IN ('EXACT', 'FUZZY'))
+SELECT match_type, count(*) AS tickets,
+       count(*) FILTER (WHERE verdict = 'agrees') AS agrees,
+       count(*) FILTER (WHERE verdict = 'differs') AS differs,
+       count(*) FILTER (WHERE verdict = 'unknown') AS unknown
+FROM v GROUP BY match_type"""

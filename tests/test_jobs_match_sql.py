@@ -39,6 +39,7 @@ PAIRS = {
     "ambiguous_address_keys": (linkage.ambiguous_address_keys, linkage_sql.AMBIGUOUS_ADDRESS_KEYS_SQL),
     "infer_unknown_borough": (linkage.infer_unknown_borough, linkage_sql.INFER_UNKNOWN_BOROUGH_SQL),
     "wider_gap_profile": (linkage.wider_gap_profile, linkage_sql.WIDER_GAP_PROFILE_SQL),
+    "street_code_agreement": (linkage.street_code_agreement, linkage_sql.STREET_CODE_AGREEMENT_SQL),
     "normalize_street_names": (profiling.normalize_street_names, profiling_sql.NORMALIZE_STREET_NAMES_SQL),
     "normalize_house_numbers": (profiling.normalize_house_numbers, profiling_sql.NORMALIZE_HOUSE_NUMBERS_SQL),
     "county_profile_table": (profiling.county_profile_table, profiling_sql.COUNTY_PROFILE_TABLE_SQL),
