@@ -187,14 +187,14 @@ def refresh_cache(
     """Resolve the triples of ``df`` missing from the cache at ``cache_path`` and append them.
 
     A missing cache is an empty one; an unreadable one is an error. New
-    triples are resolved once into ``staging`` and then appended, so the job
+    triples are resolved once into ``staging`` (a new folder) and then appended, so the job
     never overwrites the table it reads; nothing is written when nothing is
     new. Misses are stored too, so a rerun adds nothing. Returns the updated
     cache.
     """
     cache = read_or_empty(spark, cache_path, CACHE_SCHEMA)
     new_rows = resolve(cache_misses(df, cache), resolver).select(*ADDRESS_TRIPLE, "coords")
-    new_rows.write.mode("overwrite").parquet(staging)
+    new_rows.write.parquet(staging)
     staged = spark.read.parquet(staging)
     if staged.limit(1).count() > 0:
         staged.write.mode("append").parquet(cache_path)
@@ -210,7 +210,7 @@ def geocode(df: DataFrame, resolver: DataFrame | Callable, staging: str | None =
     """
     resolved = resolve(distinct_triples(df), resolver)
     if staging is not None:
-        resolved.write.mode("overwrite").parquet(staging)
+        resolved.write.parquet(staging)
         resolved = df.sparkSession.read.parquet(staging)
     resolved = broadcast_if_small(resolved).select(*[F.col(c).alias(f"_r_{c}") for c in ADDRESS_TRIPLE], "coords")
     cond = None

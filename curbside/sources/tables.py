@@ -60,29 +60,40 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise RuntimeError(f"table at {path} is unreadable") from err
 
 
-def write_table(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet; ``files`` rebalances it into that many files first."""
+def write_table(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a new Parquet table; ``files`` rebalances it into that many files first.
+
+    By default an existing table at ``path`` is an error, never replaced:
+    jobs write each version of a table to a fresh folder.
+    """
     if files is not None:
         df = df.repartition(files)
     df.write.mode(mode).parquet(path)
 
 
-def publish_documents(df: DataFrame, target: str | dict, id_column: str = "summons_number") -> None:
+def publish_documents(df: DataFrame, target: str | dict, id_column: str = "summons_number") -> str | None:
     """Publish map documents keyed by ``id_column`` so a republish replaces them.
 
     A dict target holds search-index connector options (``es.resource`` and
-    node settings) and needs that connector on the class path. A string
-    target is a folder that receives the same documents as JSON lines, with
-    the key in ``_id``; a republish replaces the folder.
+    node settings) and needs that connector on the class path; documents are
+    upserted by id. A string target is a folder: each publish writes the
+    same documents as JSON lines, with the key in ``_id``, to a new
+    ``published-<time>-<id>`` folder inside it, and the newest folder is the
+    current set. Nothing already there is removed. Returns that folder.
     """
+    import time
+    import uuid
+
     from pyspark.sql import functions as F
 
     if isinstance(target, dict):
         (
             df.write.format("es")
-            .options(**{"es.mapping.id": id_column, **target})
+            .options(**{"es.mapping.id": id_column, "es.write.operation": "upsert", **target})
             .mode("append")
             .save()
         )
-        return
-    df.withColumn("_id", F.col(id_column)).write.mode("overwrite").json(target)
+        return None
+    folder = f"{target.rstrip('/')}/published-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    df.withColumn("_id", F.col(id_column)).write.json(folder)
+    return folder

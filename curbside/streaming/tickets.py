@@ -12,7 +12,8 @@ can retract an earlier survivor; their previous rows are read from the gold
 log, which is partitioned by batch and by a hash bucket of the summons
 number so that this lookup reads only the buckets it needs. Every output of
 a batch goes to a folder named for its batch id and is overwritten on
-replay, so a batch re-run after a failure leaves the same files.
+replay, so a batch re-run after a failure leaves the same files; a batch
+whose outputs were all committed is skipped.
 
 The logs keep a row each time a summons number's survivor is emitted;
 :func:`current_rows` reduces a log to one row per summons number, which is
@@ -85,6 +86,12 @@ class TicketStream:
         )
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
+        from curbside.sources.tables import path_exists
+
+        # A batch whose outputs were all committed before a restart is not written again.
+        last = self.tier_changes if self.lookup is not None else self.bronze_log
+        if path_exists(self.spark, f"{last}/epoch={epoch}/_SUCCESS"):
+            return
         batch.persist()
         try:
             batch.drop("_first_seen", "_last_seen").write.mode("overwrite").parquet(f"{self.bronze_log}/epoch={epoch}")

@@ -47,13 +47,16 @@ def test_read_or_empty_only_for_missing_paths(spark, scratch):
     assert read_or_empty(spark, f"{scratch}/t", schema).count() == 2
 
 
-def test_publish_documents_keyed_and_replaced(spark, scratch):
+def test_publish_documents_keyed_and_versioned(spark, scratch):
     docs = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "summons_number string, lat double")
     target = f"{scratch}/docs"
-    publish_documents(docs, target)
-    publish_documents(docs, target)
-    lines = [json.loads(x) for f in os.listdir(target) if f.endswith(".json") for x in open(f"{target}/{f}")]
-    assert sorted(d["_id"] for d in lines) == ["A", "B"]
+    first = publish_documents(docs, target)
+    second = publish_documents(docs.where("summons_number = 'A'"), target)
+    assert first != second and sorted(os.listdir(target)) == sorted(p.rsplit("/", 1)[-1] for p in (first, second))
+    lines = [json.loads(x) for f in os.listdir(second) if f.endswith(".json") for x in open(f"{second}/{f}")]
+    assert [d["_id"] for d in lines] == ["A"]
+    with pytest.raises(Exception):
+        write_table(docs, first)  # an existing table is never replaced
 
 
 def test_spread_only_rebalances_narrow_scans(spark):
