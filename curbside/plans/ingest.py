@@ -75,10 +75,25 @@ def ingest_tickets_bronze(spark: SparkSession, root: str) -> DataFrame:
     return result.bronze
 
 
+def land_short_tickets(spark: SparkSession, messages: DataFrame, path: str, quarantine: str) -> DataFrame:
+    """Land every decodable message in the 8-field short layout, without deduplication.
+
+    The decoded log is staged once; undecodable messages go to ``quarantine``
+    and the rest to a new raw ticket table at ``path``, which is returned.
+    """
+    staged = f"{quarantine}-decoded"
+    write_table(decode_json(messages, SHORT_FIELDS, [], id_field=None), staged)
+    decoded = spark.read.parquet(staged)
+    write_table(quarantined(decoded), quarantine)
+    write_table(decoded_ok(decoded).select(*SHORT_FIELDS), path)
+    return spark.read.parquet(path)
+
+
 def ingest_tickets_short(spark: SparkSession, root: str) -> DataFrame:
     """Every decodable message in the 8-field short layout, without deduplication."""
-    decoded = decode_json(messages_table(spark, root), SHORT_FIELDS, [], id_field=None)
-    return write_and_read(spark, decoded_ok(decoded).select(*SHORT_FIELDS), "raw_tickets")
+    return land_short_tickets(
+        spark, messages_table(spark, root), new_output(spark, "raw_tickets"), new_output(spark, "quarantine")
+    )
 
 
 def quarantined_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -85,3 +85,14 @@ def test_dedupe_summary_counts(spark):
     df = spark.createDataFrame([("A", "1"), ("A", "1"), ("A", "2"), (None, "3"), (None, "3")], "summons_number string, x string")
     row = dedupe_summary(df, "summons_number").first()
     assert tuple(row) == (5, 1, 3, 2)
+
+
+def test_short_landing_keeps_repeats_and_sets_bad_messages_aside(spark, scratch):
+    from curbside.plans.ingest import land_short_tickets
+
+    landed = land_short_tickets(spark, edge_messages(spark), f"{scratch}/raw", f"{scratch}/quarantine")
+    assert landed.count() == 5  # A1 three times, the numeric id and the id-less message
+    assert landed.columns == ["summons_number", "issue_date", "violation_code", "violation_description",
+                              "house_number", "street_name", "violation_county", "plate_id"]
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    assert reasons == ["malformed"] * 4
