@@ -62,14 +62,21 @@ def ticket_keys(profile: str = "v7", county_profile: str = "v7") -> dict:
 
 
 def with_street_key(
-    df: DataFrame, source: str, out: str, profile: str = "v7", max_names: int = BROADCAST_MAX_ROWS
+    df: DataFrame,
+    source: str,
+    out: str,
+    profile: str = "v7",
+    max_names: int = BROADCAST_MAX_ROWS,
+    rows: int | None = None,
 ) -> DataFrame:
     """``df`` with the street key of column ``source`` added as ``out``.
 
     Street names repeat heavily, so the rewrite chain runs once per distinct
     name and the keys are attached with a broadcast join, as long as the
-    distinct names are proven to number at most ``max_names``. With more
-    names the chain runs on every row instead; both ways give the same key.
+    distinct names are proven to number at most ``max_names`` (``rows``, the
+    row count of ``df`` when the caller knows it, is such a proof when small
+    enough; otherwise the distinct names are counted). With more names the
+    chain runs on every row instead; both ways give the same key.
     """
     names = (
         df.select(F.col(source).alias("_name"))
@@ -77,7 +84,8 @@ def with_street_key(
         .groupBy("_name")
         .agg(F.min("_name").alias("_text"))
     )
-    if names.limit(max_names + 1).count() > max_names:
+    proven = rows is not None and rows <= max_names
+    if not proven and names.limit(max_names + 1).count() > max_names:
         return df.withColumn(out, street_key(F.col(source), profile))
     # The key reads the aggregate's output, not the grouping column, so
     # filters the optimizer infers on the key stay above the aggregation and
@@ -87,8 +95,14 @@ def with_street_key(
     return joined.select(*[df[c] for c in df.columns], keyed[out])
 
 
-def prepare_tickets(tickets: DataFrame, profile: str = "v7", county_profile: str = "v7") -> DataFrame:
-    """Every ticket row with st_name_norm, h_num_norm, boro_norm and issuer_type added."""
+def prepare_tickets(
+    tickets: DataFrame, profile: str = "v7", county_profile: str = "v7", rows: int | None = None
+) -> DataFrame:
+    """Every ticket row with st_name_norm, h_num_norm, boro_norm and issuer_type added.
+
+    ``rows``, the ticket row count when known, can spare the count of
+    distinct street names (see :func:`with_street_key`).
+    """
     keys = ticket_keys(profile, county_profile)
-    keyed = with_street_key(tickets, "street_name", "st_name_norm", profile)
+    keyed = with_street_key(tickets, "street_name", "st_name_norm", profile, rows=rows)
     return keyed.withColumns({c: keys[c] for c in ["h_num_norm", "boro_norm", "issuer_type"]})

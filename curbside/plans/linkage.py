@@ -29,7 +29,8 @@ def addresses_table(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_tickets_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every ticket row with its v7 keys and issuer type, lazily."""
-    return prepare_tickets(tickets_table(spark, root))
+    rows = read_named(spark, root, "parking_tickets").count()
+    return prepare_tickets(tickets_table(spark, root), rows=rows)
 
 
 def silver_addresses_frame(spark: SparkSession, root: str) -> DataFrame:
