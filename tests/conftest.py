@@ -10,7 +10,7 @@ def spark():
     session = build_session(
         "curbside-tests",
         master="local[8]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="curbside-test-")},
+        conf={"spark.sql.shuffle.partitions": "8"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
