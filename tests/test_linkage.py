@@ -131,3 +131,54 @@ def test_cascade_plan_has_no_python_or_cartesian_step(spark):
     plan = link.match_cascade(prepare_tickets(tickets), prepare_addresses(addresses))._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def brute_force_cascade(tickets, addresses, max_gap=4):
+    """The cascade stated row by row: exact key, else nearest same-side house, ties by house, lon, lat."""
+    eligible = [a for a in addresses if a[0] and a[1] and a[2] and a[3] is not None and a[4] is not None]
+    out = {}
+    for summons, street, house, boro in tickets:
+        if not street or not house or boro == "UNKNOWN":
+            out[summons] = ("NONE", None, None, None)
+            continue
+        exact = [a for a in eligible if (a[0], a[1], a[2]) == (street, house, boro)]
+        if exact:
+            best = min(exact, key=lambda a: (a[3], a[4]))
+            out[summons] = ("EXACT", best[1], 0, best[3])
+            continue
+        near = []
+        for a in eligible:
+            if (a[0], a[2]) != (street, boro) or not house.isdigit() or not a[1].isdigit():
+                continue
+            gap = abs(int(house) - int(a[1]))
+            if gap <= max_gap and int(house) % 2 == int(a[1]) % 2:
+                near.append((gap, int(a[1]), a[3], a[4], a[1]))
+        if near:
+            gap, _, lon, _, h = min(near)
+            out[summons] = ("FUZZY", h, gap, lon)
+        else:
+            out[summons] = ("NONE", None, None, None)
+    return out
+
+
+def test_cascade_equals_row_by_row_statement(spark):
+    rng = random.Random(23)
+    streets = ["MAIN ST", "ELM ST"]
+    address_rows = [
+        (i, str(rng.choice([10, 12, 14, 16, 20, 21, 23, 30])), rng.choice(streets), str(rng.randint(1, 2)),
+         rng.choice([f"POINT (-73.{rng.randint(1, 3)} 40.{rng.randint(1, 3)})", "POINT EMPTY"]))
+        for i in range(1, 60)
+    ]
+    ticket_rows = [
+        (f"s{i}", rng.choice(["8", "10", "11", "13", "15", "17", "18", "22", "25", "0012", "N", None]),
+         rng.choice(streets), rng.choice(["NY", "BX", "Q"]), "21")
+        for i in range(300)
+    ]
+    silver_t = prepare_tickets(ticket_frame(spark, ticket_rows))
+    silver_a = prepare_addresses(address_frame(spark, address_rows))
+    got = {r.summons_number: (r.match_type, r.h_num_addr, r.house_dist, r.longitude)
+           for r in link.match_cascade(silver_t, silver_a).collect()}
+    t_local = [(r.summons_number, r.st_name_norm, r.h_num_norm, r.boro_norm) for r in silver_t.collect()]
+    a_local = [(r.st_name, r.h_num_addr, r.boro_name, r.longitude, r.latitude) for r in silver_a.collect()]
+    assert got == brute_force_cascade(t_local, a_local)
+    assert {v[0] for v in got.values()} == {"EXACT", "FUZZY", "NONE"}
