@@ -114,3 +114,16 @@ def test_workload_estimate_within_five_percent(spark):
     assert set(approx) == {b for b, _ in exact}
     for boro, n in exact:
         assert abs(approx[boro] - n) <= 0.05 * n, (boro, approx[boro], n)
+
+
+def test_reports_read_only_the_columns_they_need(spark):
+    root = data_dir("odd")
+    df = linkage.tier_counts(spark, root)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = [line.split("ReadSchema: struct<", 1)[1] for line in plan.splitlines()
+               if "parking_tickets" in line and "ReadSchema" in line]
+    assert schemas, plan
+    widest = max(s.count(":") for s in schemas)
+    assert widest <= 4, schemas  # the key columns only, never all 37
+    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan
