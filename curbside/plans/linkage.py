@@ -161,7 +161,7 @@ def infer_unknown_borough(spark: SparkSession, root: str) -> DataFrame:
     tickets = silver_tickets_frame(spark, root).where(
         (F.col("boro_norm") == "UNKNOWN") & (F.col("st_name_norm") != "")
     )
-    streets = broadcast_if_small(streets)
+    streets = broadcast_if_small(streets, bound=address_rows(spark, root))
     joined = tickets.join(streets, tickets["st_name_norm"] == streets["st_name"], "left")
     return joined.select("summons_number", "violation_county", "st_name_norm", "inferred_borough")
 

@@ -21,13 +21,19 @@ from curbside.functions.street import street_key
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.reports import distinct_sample, match_rate, pct
 from curbside.operators.layouts import address_dimension
-from curbside.plans.linkage import addresses_table, tickets_table
+from curbside.plans.linkage import address_rows, addresses_table, tickets_table
 from curbside.sources.tables import read_named
 
 
-def flag_matches(tickets: DataFrame, address_keys: DataFrame, keys: list[str]) -> DataFrame:
-    """``tickets`` with a boolean ``matched``: some address has equal ``keys`` (NULL equals nothing)."""
-    marks = broadcast_if_small(address_keys.select(*[F.col(k).alias(f"_a_{k}") for k in keys]).distinct())
+def flag_matches(tickets: DataFrame, address_keys: DataFrame, keys: list[str], bound: int | None = None) -> DataFrame:
+    """``tickets`` with a boolean ``matched``: some address has equal ``keys`` (NULL equals nothing).
+
+    ``bound``, the row count of the address table the keys come from, proves
+    the distinct keys small enough to broadcast without counting them.
+    """
+    marks = broadcast_if_small(
+        address_keys.select(*[F.col(k).alias(f"_a_{k}") for k in keys]).distinct(), bound=bound
+    )
     cond = None
     for k in keys:
         c = tickets[k] == marks[f"_a_{k}"]
@@ -48,7 +54,7 @@ def match_rate_basic(spark: SparkSession, root: str) -> DataFrame:
         street_key("full_street_name", "basic").alias("s"),
         borough_of_code("boroughcode").alias("b"),
     )
-    return match_rate(flag_matches(tickets, addresses, ["h", "s", "b"]))
+    return match_rate(flag_matches(tickets, addresses, ["h", "s", "b"], bound=address_rows(spark, root)))
 
 
 def match_rate_compact(spark: SparkSession, root: str) -> DataFrame:
@@ -58,8 +64,9 @@ def match_rate_compact(spark: SparkSession, root: str) -> DataFrame:
         return filled.select(house_key(house, "compact").alias("h"), street_key(street, "compact").alias("s"))
 
     tickets = keys(tickets_table(spark, root), "house_number", "street_name")
-    addresses = keys(read_named(spark, root, "address_shapes"), "h_no", "st_name")
-    return match_rate(flag_matches(tickets, addresses, ["h", "s"]))
+    shapes = read_named(spark, root, "address_shapes")
+    addresses = keys(shapes, "h_no", "st_name")
+    return match_rate(flag_matches(tickets, addresses, ["h", "s"], bound=shapes.count()))
 
 
 def match_rate_stopword(spark: SparkSession, root: str) -> DataFrame:
@@ -73,9 +80,8 @@ def match_rate_stopword(spark: SparkSession, root: str) -> DataFrame:
         house_key("house_number", "first").alias("h"),
         street_key("street_name", "stopword").alias("s"),
     )
-    per_summons = flag_matches(tickets, addresses, ["h", "s"]).groupBy("summons_number").agg(
-        F.max("matched").alias("matched")
-    )
+    flagged = flag_matches(tickets, addresses, ["h", "s"], bound=address_rows(spark, root))
+    per_summons = flagged.groupBy("summons_number").agg(F.max("matched").alias("matched"))
     return match_rate(per_summons)
 
 
@@ -93,7 +99,7 @@ def v6_flagged(spark: SparkSession, root: str) -> DataFrame:
         borough_of_code("boroughcode").alias("boro_name"),
         lon.alias("longitude"),
     ).where(F.col("longitude").isNotNull())
-    return flag_matches(tickets, addresses, ["st_name", "h_num", "boro_name"])
+    return flag_matches(tickets, addresses, ["st_name", "h_num", "boro_name"], bound=address_rows(spark, root))
 
 
 def match_rate_v6(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +138,7 @@ def stopword_failures_frame(spark: SparkSession, root: str) -> DataFrame:
         house_key("house_number", "first").alias("h_k"),
         street_key("full_street_name", "stopword_report").alias("s_k"),
     ).where(F.col("h_k").isNotNull() & F.col("s_k").isNotNull()).distinct()
-    addresses = broadcast_if_small(addresses)
+    addresses = broadcast_if_small(addresses, bound=address_rows(spark, root))
     failed = tickets.join(
         addresses,
         (tickets["h_k"] == addresses["h_k"]) & (tickets["s_k"] == addresses["s_k"]),
