@@ -75,10 +75,14 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str] = ADDRESS_TR
     return cond
 
 
-def resolve_with_table(triples: DataFrame, resolver: DataFrame) -> DataFrame:
-    """Each triple with ``coords`` from a table resolver; NULL on a miss or without house or street."""
+def resolve_with_table(triples: DataFrame, resolver: DataFrame, bound: int | None = None) -> DataFrame:
+    """Each triple with ``coords`` from a table resolver; NULL on a miss or without house or street.
+
+    ``bound`` is a known upper limit on the resolver's rows (for example the
+    address table's row count), which spares counting it before broadcasting.
+    """
     keyed = triples.select("*", *triple_keys())
-    lookup = broadcast_if_small(resolver)
+    lookup = broadcast_if_small(resolver, bound=bound)
     joined = keyed.join(lookup, KEYS, "left")
     wanted = lookup_wanted(F.col("house_number"), F.col("street_name"))
     return joined.select(*triples.columns, F.when(wanted, F.col("coords")).alias("coords"))
@@ -110,17 +114,17 @@ def resolve_with_function(triples: DataFrame, resolve: Callable[[str, str, str |
     return triples.mapInPandas(run, schema)
 
 
-def resolve(triples: DataFrame, resolver: DataFrame | Callable) -> DataFrame:
+def resolve(triples: DataFrame, resolver: DataFrame | Callable, bound: int | None = None) -> DataFrame:
     if isinstance(resolver, DataFrame):
-        return resolve_with_table(triples, resolver)
+        return resolve_with_table(triples, resolver, bound)
     ship_library(triples.sparkSession)
     return resolve_with_function(triples, resolver)
 
 
-def cache_misses(df: DataFrame, cache: DataFrame) -> DataFrame:
+def cache_misses(df: DataFrame, cache: DataFrame, cache_rows: int | None = None) -> DataFrame:
     """Distinct raw triples of ``df`` that no cache row carries, whatever its coords."""
     triples = distinct_triples(df)
-    known = broadcast_if_small(distinct_triples(cache))
+    known = broadcast_if_small(distinct_triples(cache), bound=cache_rows)
     return triples.join(known, null_safe_on(triples, known), "left_anti")
 
 
@@ -134,9 +138,12 @@ def best_cache_rows(cache: DataFrame) -> DataFrame:
     return cache.groupBy(*ADDRESS_TRIPLE).agg(F.min(located).alias("coords")).withColumn("cached", F.lit(True))
 
 
-def enrich(df: DataFrame, cache: DataFrame) -> DataFrame:
-    """Every row of ``df`` with ``coords`` from the cache; NULL when the cache has none."""
-    best = broadcast_if_small(best_cache_rows(cache).drop("cached"))
+def enrich(df: DataFrame, cache: DataFrame, cache_rows: int | None = None) -> DataFrame:
+    """Every row of ``df`` with ``coords`` from the cache; NULL when the cache has none.
+
+    ``cache_rows``, the cache's row count when known, bounds the broadcast side.
+    """
+    best = broadcast_if_small(best_cache_rows(cache).drop("cached"), bound=cache_rows)
     best = best.select(*[F.col(c).alias(f"_c_{c}") for c in ADDRESS_TRIPLE], "coords")
     cond = None
     for c in ADDRESS_TRIPLE:
@@ -145,14 +152,14 @@ def enrich(df: DataFrame, cache: DataFrame) -> DataFrame:
     return df.join(best, cond, "left").select(*df.columns, "coords")
 
 
-def coverage(df: DataFrame, cache: DataFrame) -> DataFrame:
+def coverage(df: DataFrame, cache: DataFrame, cache_rows: int | None = None) -> DataFrame:
     """tickets, hit, known_miss and uncached row counts of ``df`` against the cache.
 
     Rows are counted per triple before the join, so the join sees each
     address once however many tickets carry it.
     """
     per_triple = df.groupBy(*ADDRESS_TRIPLE).agg(F.count(F.lit(1)).alias("_n"))
-    best = broadcast_if_small(best_cache_rows(cache))
+    best = broadcast_if_small(best_cache_rows(cache), bound=cache_rows)
     best = best.select(*[F.col(c).alias(f"_c_{c}") for c in ADDRESS_TRIPLE], "coords", "cached")
     cond = None
     for c in ADDRESS_TRIPLE:
@@ -182,7 +189,12 @@ def with_location(df: DataFrame, located_only: bool = True) -> DataFrame:
 
 
 def refresh_cache(
-    spark: SparkSession, df: DataFrame, cache_path: str, resolver: DataFrame | Callable, staging: str
+    spark: SparkSession,
+    df: DataFrame,
+    cache_path: str,
+    resolver: DataFrame | Callable,
+    staging: str,
+    resolver_rows: int | None = None,
 ) -> DataFrame:
     """Resolve the triples of ``df`` missing from the cache at ``cache_path`` and append them.
 
@@ -193,7 +205,8 @@ def refresh_cache(
     cache.
     """
     cache = read_or_empty(spark, cache_path, CACHE_SCHEMA)
-    new_rows = resolve(cache_misses(df, cache), resolver).select(*ADDRESS_TRIPLE, "coords")
+    misses = cache_misses(df, cache, cache.count())
+    new_rows = resolve(misses, resolver, resolver_rows).select(*ADDRESS_TRIPLE, "coords")
     new_rows.write.parquet(staging)
     staged = spark.read.parquet(staging)
     if staged.limit(1).count() > 0:
@@ -201,14 +214,16 @@ def refresh_cache(
     return read_or_empty(spark, cache_path, CACHE_SCHEMA)
 
 
-def geocode(df: DataFrame, resolver: DataFrame | Callable, staging: str | None = None) -> DataFrame:
+def geocode(
+    df: DataFrame, resolver: DataFrame | Callable, staging: str | None = None, resolver_rows: int | None = None
+) -> DataFrame:
     """Every row of ``df`` with ``coords``, resolving each distinct address triple once.
 
     The distinct triples are resolved, optionally written to ``staging`` (so
     recomputation or a retried task never calls a remote resolver again),
     and joined back null-safely to every row.
     """
-    resolved = resolve(distinct_triples(df), resolver)
+    resolved = resolve(distinct_triples(df), resolver, resolver_rows)
     if staging is not None:
         resolved.write.parquet(staging)
         resolved = df.sparkSession.read.parquet(staging)
@@ -220,13 +235,13 @@ def geocode(df: DataFrame, resolver: DataFrame | Callable, staging: str | None =
     return df.join(resolved, cond, "left").select(*df.columns, "coords")
 
 
-def publish_map(df: DataFrame, cache: DataFrame, target: str | dict) -> DataFrame:
+def publish_map(df: DataFrame, cache: DataFrame, target: str | dict, cache_rows: int | None = None) -> DataFrame:
     """Attach cached coordinates, keep located rows with a ``location`` and publish them.
 
     Returns the published documents.
     """
     from curbside.sources.tables import publish_documents
 
-    documents = with_location(enrich(df, cache))
+    documents = with_location(enrich(df, cache, cache_rows))
     publish_documents(documents, target)
     return documents

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbside.functions.borough import county_to_borough
 from curbside.functions.geocode import geocode_query
 from curbside.operators import enrich as geo
-from curbside.plans.linkage import addresses_table, tickets_table
+from curbside.plans.linkage import address_rows, addresses_table, tickets_table
 from curbside.schemas import ADDRESS_TRIPLE, TICKET_FIELDS
 from curbside.session import new_output
 from curbside.sources.messages import decode_json, decoded_ok
@@ -30,19 +30,24 @@ def resolver(spark: SparkSession, root: str) -> DataFrame:
     return geo.table_resolver(addresses_table(spark, root))
 
 
+def cache_rows(spark: SparkSession, root: str) -> int:
+    """Row count of the cache: an upper bound for every table derived from it."""
+    return cache_table(spark, root).count()
+
+
 def geocode_cache_misses(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw ticket addresses the cache does not hold yet: the geocoder's work list."""
-    return geo.cache_misses(tickets_table(spark, root), cache_table(spark, root))
+    return geo.cache_misses(tickets_table(spark, root), cache_table(spark, root), cache_rows(spark, root))
 
 
 def enrich_with_cache(spark: SparkSession, root: str) -> DataFrame:
     """Every ticket row with the cached coordinates of its raw address (NULL when the cache has none)."""
-    return geo.enrich(tickets_table(spark, root), cache_table(spark, root))
+    return geo.enrich(tickets_table(spark, root), cache_table(spark, root), cache_rows(spark, root))
 
 
 def geocode_cache_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Ticket rows whose address the cache locates, knows as a miss, or lacks."""
-    return geo.coverage(tickets_table(spark, root), cache_table(spark, root))
+    return geo.coverage(tickets_table(spark, root), cache_table(spark, root), cache_rows(spark, root))
 
 
 def approx_geocode_workload(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -53,7 +58,7 @@ def approx_geocode_workload(spark: SparkSession, root: str, rsd: float = 0.01) -
     shuffle of the triples themselves is needed.
     """
     tickets = tickets_table(spark, root)
-    known = geo.broadcast_if_small(geo.distinct_triples(cache_table(spark, root)))
+    known = geo.broadcast_if_small(geo.distinct_triples(cache_table(spark, root)), bound=cache_rows(spark, root))
     uncached = tickets.join(known, geo.null_safe_on(tickets, known), "left_anti")
     marker = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0000")) for c in ADDRESS_TRIPLE])
     return uncached.groupBy(county_to_borough("violation_county", "v7").alias("boro_norm")).agg(
@@ -72,7 +77,8 @@ def geocode_query_strings(spark: SparkSession, root: str) -> DataFrame:
 
 def geocode_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw ticket triple resolved once."""
-    return geo.resolve(geo.distinct_triples(tickets_table(spark, root)), resolver(spark, root))
+    triples = geo.distinct_triples(tickets_table(spark, root))
+    return geo.resolve(triples, resolver(spark, root), address_rows(spark, root))
 
 
 def geocode_message_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +90,9 @@ def geocode_message_addresses(spark: SparkSession, root: str) -> DataFrame:
     """
     messages = read_named(spark, root, "summons_messages")
     decoded = decoded_ok(decode_json(messages, ADDRESS_TRIPLE, [], id_field=None, keep=[])).select(*ADDRESS_TRIPLE)
-    located = geo.geocode(decoded, resolver(spark, root), staging=new_output(spark, "resolved"))
+    located = geo.geocode(
+        decoded, resolver(spark, root), staging=new_output(spark, "resolved"), resolver_rows=address_rows(spark, root)
+    )
     return located.select(*ADDRESS_TRIPLE, F.col("coords.lat").alias("lat"), F.col("coords.lon").alias("lon"))
 
 
@@ -99,7 +107,8 @@ def refresh_geocode_cache(spark: SparkSession, root: str) -> DataFrame:
     """The cache after resolving and appending every uncached ticket triple."""
     path = working_cache(spark, root)
     return geo.refresh_cache(
-        spark, tickets_table(spark, root), path, resolver(spark, root), new_output(spark, "geocoded")
+        spark, tickets_table(spark, root), path, resolver(spark, root), new_output(spark, "geocoded"),
+        resolver_rows=address_rows(spark, root),
     )
 
 
@@ -107,7 +116,8 @@ def publish_map_documents(spark: SparkSession, root: str, target: str | dict | N
     """Refresh the cache, attach coordinates, keep located rows and publish them."""
     tickets = tickets_table(spark, root)
     cache = geo.refresh_cache(
-        spark, tickets, working_cache(spark, root), resolver(spark, root), new_output(spark, "geocoded")
+        spark, tickets, working_cache(spark, root), resolver(spark, root), new_output(spark, "geocoded"),
+        resolver_rows=address_rows(spark, root),
     )
     return geo.publish_map(tickets, cache, target or new_output(spark, "map_documents"))
 
@@ -115,7 +125,9 @@ def publish_map_documents(spark: SparkSession, root: str, target: str | dict | N
 def publish_map_uncached(spark: SparkSession, root: str, target: str | dict | None = None) -> DataFrame:
     """Resolve each distinct triple once at run time, attach locations and publish."""
     tickets = tickets_table(spark, root)
-    located = geo.geocode(tickets, resolver(spark, root), staging=new_output(spark, "resolved"))
+    located = geo.geocode(
+        tickets, resolver(spark, root), staging=new_output(spark, "resolved"), resolver_rows=address_rows(spark, root)
+    )
     documents = geo.with_location(located).select(*TICKET_FIELDS, "location")
     publish_documents(documents, target or new_output(spark, "map_documents"))
     return documents
