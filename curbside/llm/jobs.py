@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import exact_dedup, line_dedup, neighbours, packing, sentencepieces, token_files, toxicity
+from curbside.llm import (
+    exact_dedup,
+    line_dedup,
+    neighbours,
+    packing,
+    sentencepieces,
+    substring_dedup,
+    suffix_dedup,
+    token_files,
+    toxicity,
+)
 from curbside.sources.tables import read_named
 
 
@@ -75,3 +85,26 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read_named(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def _removed(spans: str) -> F.Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove passages of twenty words and more that stand earlier, and tell what is left of every document."""
+    found = substring_dedup.drop_repeated_passages(read_named(spark, root, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    left = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.translate(text, " ", "")) + 1)
+    return found.select(
+        "doc_id", (left + _removed("removed")).alias("n_words"), _removed("removed").alias("n_removed"),
+        F.sha2(text, 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Remove strings of fifty bytes and more that stand in an earlier document, and tell what is left."""
+    found = suffix_dedup.drop_repeated_strings(read_named(spark, root, "documents").select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(b""))
+    return found.select(
+        "doc_id", (F.octet_length(text) + _removed("removed")).alias("n_bytes"), _removed("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2(text, 256).alias("kept_sha256"))

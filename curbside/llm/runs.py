@@ -70,9 +70,10 @@ def find_runs(symbols: np.ndarray, bounds: np.ndarray, width: int, anchor_power:
     found: list[tuple[np.ndarray, ...]] = []
     if total >= width:
         blocked = np.zeros(total + 1, dtype=bool)
-        ends = bounds[1:]
+        filled = bounds[1:] > bounds[:-1]
+        begins, ends = bounds[:-1][filled], bounds[1:][filled]
         for back in range(1, width):
-            blocked[np.maximum(ends - back, bounds[:-1])] = True
+            blocked[np.maximum(ends - back, begins)] = True
         for lo in range(0, total - width + 1, CHUNK):
             hi = min(lo + CHUNK, total - width + 1)
             anchors, names = _named(symbols[lo : hi + width - 1], width, anchor_power)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.tokens import SegmentEncoder, in_slices
+from curbside.llm.tokens import SegmentEncoder, flatten, in_slices
 from curbside.session import ship_library
 
 MARK = "▁"  # stands for a space inside pieces
@@ -153,14 +153,16 @@ class PieceCodec:
             return _CUT.split(marked)
         return (" " + text.replace(" ", "\0 ")).split("\0")
 
-    def _encode(self, segments: list[str]) -> Iterator[list[int]]:
+    def _encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found: list[list[int]] = []
         for lo in range(0, len(segments), 10_000):
             part = segments[lo : lo + 10_000]
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             # A segment starts with a space, so it is checked as what follows a one-piece word.
             own = self.check.encode(part if self.whole else ["a" + s for s in part], num_threads=1)
             self.differs.update(s for s, a, b in zip(part, ids, own) if a != b[not self.whole :])
-            yield from ids
+            found += ids
+        return flatten(found)
 
     def agrees(self, text: str) -> bool:
         return not self.differs or self.differs.isdisjoint(self._split(text))
