@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbside.llm import (
     exact_dedup,
     line_dedup,
+    near_dedup,
     neighbours,
     packing,
     sentencepieces,
@@ -46,7 +47,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_named(spark, root, "documents")
     labels = read_named(spark, root, "labels").select("doc_id", "toxic")
     model = toxicity.train_toxicity(docs.join(labels.where(~_held_out(F.col("doc_id"))), "doc_id"))
-    return toxicity.score_toxicity(docs, model).select(
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -93,7 +94,8 @@ def _removed(spans: str) -> F.Column:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Remove passages of twenty words and more that stand earlier, and tell what is left of every document."""
-    found = substring_dedup.drop_repeated_passages(read_named(spark, root, "documents").select("doc_id", "text"))
+    docs = read_named(spark, root, "documents").select("doc_id", "text")
+    found = substring_dedup.drop_repeated_passages(docs, single_spaces=True)
     text = F.coalesce("text", F.lit(""))
     left = F.when(text == "", 0).otherwise(F.length(text) - F.length(F.translate(text, " ", "")) + 1)
     return found.select(
@@ -108,3 +110,8 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", (F.octet_length(text) + _removed("removed")).alias("n_bytes"), _removed("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2(text, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Link documents that share four fifths of their word pairs, and tell which one of each group stays."""
+    return near_dedup.link_near_duplicates(read_named(spark, root, "documents"), words=2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
@@ -80,25 +82,35 @@ def _earlier_windows(width: int):
     return compare
 
 
-def _cut_words(texts: list[bytes], bounds: np.ndarray, gone: np.ndarray) -> list[str]:
-    hit = np.add.reduceat(np.append(gone, False), bounds[:-1]) > 0 if len(texts) else []
-    out = []
-    for i, text in enumerate(texts):
-        words = text.split()
-        if hit[i] and words:
-            words = [w for w, g in zip(words, gone[bounds[i] : bounds[i + 1]].tolist()) if not g]
-        out.append(b" ".join(words).decode())
-    return out
+_WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+
+
+def _cutter(single_spaces: bool):
+    def cut(texts: list[bytes], bounds: np.ndarray, gone: np.ndarray) -> list[str]:
+        out = []
+        before = np.concatenate([[0], np.cumsum(gone)])[bounds]
+        for i, text in enumerate(texts):
+            if before[i] != before[i + 1]:
+                words = text.split() if single_spaces else _WORD_AND_SPACE.findall(text)
+                words = [w for w, g in zip(words, gone[bounds[i] : bounds[i + 1]].tolist()) if not g]
+                text = (b" " if single_spaces else b"").join(words)
+            elif single_spaces:
+                text = b" ".join(text.split())
+            out.append(text.decode())
+        return out
+
+    return cut
 
 
-def drop_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, words: int = 20, single_spaces: bool = False) -> DataFrame:
     """``docs`` without words that lie in a repeated window, plus ``removed``.
 
     Words are stretches without ASCII white space. A window is ``words`` consecutive ones of
     one document; it is repeated if its words also start earlier: in a document with a smaller
-    id, or further up in the same one. Windows are judged on the input. What is left of
-    a text is joined by single spaces. ``removed`` lists the stretches that
-    went as ``start`` and ``end`` (exclusive), in words.
+    id, or further up in the same one. Windows are judged on the input. A word goes
+    with the white space after it; ``single_spaces`` joins the words left by single
+    spaces instead, in texts that lose nothing, too. ``removed`` lists the
+    stretches that went as ``start`` and ``end`` (exclusive), in words.
 
     Runs of windows that share an anchor form one reference shard. Its texts go through
     the shard's suffix automaton in corpus order, whose matching statistics show each
@@ -108,4 +120,4 @@ def drop_repeated_passages(docs: DataFrame, words: int = 20) -> DataFrame:
     earlier than another in a different block. All columns are kept; one named ``removed`` is replaced.
     """
     matcher = Matcher(words=True, width=words, anchor_power=3 if words >= 12 else 1 if words >= 2 else 0, within=True, compare=_earlier_windows(words))
-    return cut_passages(docs, matcher, StringType(), _cut_words)
+    return cut_passages(docs, matcher, StringType(), _cutter(single_spaces))

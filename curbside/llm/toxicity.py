@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -32,6 +30,8 @@ FEATURES = [
     "capital_rate", "exclamation_rate", "punctuation_rate", "log_words",
 ]
 
+_VECTOR, _CHANCE, _SPARE = "_toxicity_features", "_toxicity_chance", ("_toxicity_raw", "_toxicity_class", "_toxicity_both")
+
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _TO_SPACE = bytes(32 if c in _PUNCTUATION and c not in b"@$" else c for c in range(256)).lower()
 # Digits and signs written for the letters they look like.
@@ -64,19 +64,16 @@ def text_features(text: str, lexicon: frozenset[bytes], aimed: frozenset[bytes])
 
 
 def with_features(docs: DataFrame, lexicon: list[str] | None = None) -> DataFrame:
-    """(doc_id, features) of ``docs`` (doc_id, text); a null text counts as empty."""
+    """``docs`` with the values named in ``FEATURES`` as a vector; a null text counts as empty."""
     ship_library(docs.sparkSession)
     words = frozenset(w.encode() for w in (lexicon or INSULTS))
     aimed = frozenset(w.encode() for w in SECOND_PERSON)
-    schema = pa.schema([("doc_id", pa.int64()), ("features", pa.list_(pa.float64()))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [text_features(t.as_py(), words, aimed) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, schema.field(1).type)], schema=schema)
+    @F.pandas_udf("array<double>")
+    def features(texts):
+        return texts.map(lambda text: text_features(text, words, aimed))
 
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, features array<double>")
+    return docs.withColumn(_VECTOR, array_to_vector(features(F.coalesce("text", F.lit("")))))
 
 
 @dataclass
@@ -103,30 +100,32 @@ def train_toxicity(
     spark = labelled.sparkSession
     order = F.xxhash64("doc_id")
     chosen = labelled.where("toxic IS NOT NULL").orderBy(order, "doc_id").limit(max_rows)
-    chosen = chosen.select("doc_id", "text", F.col("toxic").cast("double").alias("label"))
-    labels = chosen.select(F.col("doc_id").alias("id"), "label")
     path = new_output(spark, "toxicity-features")
-    rows = with_features(chosen, lexicon)
-    rows.join(labels, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id").write.parquet(path)
-    stored = spark.read.parquet(path).withColumn("features", array_to_vector("features"))
+    chosen = chosen.select("doc_id", "text", F.col("toxic").cast("double").alias("label"))
+    with_features(chosen, lexicon).drop("text").write.parquet(path)
+    stored = spark.read.parquet(path)
     fold = F.pmod(order, F.lit(3)) == 0
     counts = {r["label"]: r["count"] for r in stored.where(~fold).groupBy("label").count().collect()}
     if len(counts) < 2 or not stored.where(fold).head(1):
         seen = sum(counts.values())
         return ToxicityModel(None, None, lexicon, sum(k * v for k, v in counts.items()) / seen if seen else 0.0)
-    fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7).fit(stored.where(~fold))
-    raw = fitted.transform(stored.where(fold)).select("label", vector_to_array("probability")[1].alias("features"))
-    return ToxicityModel(fitted, IsotonicRegression().fit(raw), lexicon)
+    raw, kind, both = _SPARE
+    learner = GBTClassifier(featuresCol=_VECTOR, predictionCol=kind, maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7)
+    fitted = learner.fit(stored.where(~fold)).setRawPredictionCol(raw).setProbabilityCol(both)
+    seen = fitted.transform(stored.where(fold)).select("label", vector_to_array(both)[1].alias(_CHANCE))
+    return ToxicityModel(fitted, IsotonicRegression(featuresCol=_CHANCE, predictionCol="score").fit(seen), lexicon)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) for every row of ``docs`` (doc_id, text): the chance that it is toxic.
+    """``docs`` with a column ``score``: the chance that ``text`` is toxic.
 
-    Null and empty texts are scored like any text without words. Other columns are left out.
+    Null and empty texts are scored like any text without words. All columns
+    are kept; one named ``score`` is replaced.
     """
+    docs = docs.drop("score")
     if model.trees is None:
-        return docs.select("doc_id", F.lit(float(model.constant)).alias("score"))
-    rows = with_features(docs, model.lexicon).withColumn("features", array_to_vector("features"))
-    raw = model.trees.transform(rows).select("doc_id", vector_to_array("probability")[1].alias("features"))
-    scored = model.curve.transform(raw)
-    return scored.select("doc_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("score"))
+        return docs.withColumn("score", F.lit(float(model.constant)))
+    raw = model.trees.transform(with_features(docs, model.lexicon))
+    scored = model.curve.transform(raw.withColumn(_CHANCE, vector_to_array(_SPARE[2])[1]))
+    score = F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))
+    return scored.drop(_VECTOR, _CHANCE, *_SPARE).withColumn("score", score)

@@ -55,7 +55,7 @@ def kept_symbols(texts, width, within):
 @pytest.mark.parametrize("width", [20, 5, 1])
 def test_repeated_word_passages(spark, width):
     texts = made_up_texts(width)
-    found = {r.doc_id: r for r in drop_repeated_passages(frame(spark, texts), width).collect()}
+    found = {r.doc_id: r for r in drop_repeated_passages(frame(spark, texts), width, single_spaces=True).collect()}
     split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     for i, (left, spans) in enumerate(kept_symbols(split, width, True)):
         assert found[i].text == (None if texts[i] is None else " ".join(left)), i
@@ -80,6 +80,13 @@ def test_no_documents_and_null_ids(spark):
     assert {r.doc_id: r.text for r in drop_repeated_passages(rows).collect()} == {None: text, 1: ""}
 
 
+def test_texts_keep_their_white_space(spark):
+    passage = " ".join(map(str, range(25)))
+    texts = [f"{passage}\n\nfirst  text\n", f"\ta\n{passage}\nb  c ", "  untouched\n\ntext "]
+    found = {r.doc_id: r.text for r in drop_repeated_passages(frame(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "a\nb  c ", 2: texts[2]}
+
+
 def test_matching_statistics():
     pick = random.Random(4)
     automaton, before = SuffixAutomaton(), []
