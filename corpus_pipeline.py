@@ -19,8 +19,7 @@ TOXIC_FROM = 0.3  # documents with this score or more are rejected
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Train on the labelled documents and keep those that score below ``TOXIC_FROM``."""
-    labels = read_named(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs, read_named(spark, root, "labels"))
     return toxicity.score_toxicity(docs, model).where(F.col("score") < TOXIC_FROM).select(*docs.columns)
 
 

@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document; a quarter of the ids, by checksum, is never learned from."""
     docs = read_named(spark, root, "documents")
     labels = read_named(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.join(labels.where(~_held_out(F.col("doc_id"))), "doc_id"))
+    model = toxicity.train_toxicity(docs, labels.where(~_held_out(F.col("doc_id"))))
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

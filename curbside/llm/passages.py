@@ -138,7 +138,8 @@ def _open_block(data: bytes, id_at: int, text_at: int, matcher: Matcher, buckets
     else:
         symbols = np.frombuffer(b"".join(texts), np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-    runs = find_runs(symbols if matcher.words else byte_symbols(symbols), bounds, matcher.width, matcher.anchor_power)
+    naming = {} if matcher.words else {"name": byte_symbols}
+    runs = find_runs(symbols, bounds, matcher.width, matcher.anchor_power, **naming)
     order = np.lexsort((runs.name, runs.anchor))  # stable: the first of a kind stays first
     a, g = runs.anchor[order], runs.name[order]
     new = np.ones(len(order), dtype=bool)

@@ -11,11 +11,13 @@ and every pair of equal windows shares its anchor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 CHUNK = 1 << 17  # symbols per pass, small enough for the working arrays to stay in cache
+PART = 1 << 20  # symbols whose runs are found at a time, in whole documents
 _M1 = np.uint64(0x9E3779B97F4A7C15)  # odd multipliers; any odd constants with mixed bits do
 _M2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _S = np.uint64(29)
@@ -61,11 +63,28 @@ def _named(symbols: np.ndarray, width: int, anchor_power: int) -> tuple[np.ndarr
     return anchors, names
 
 
-def find_runs(symbols: np.ndarray, bounds: np.ndarray, width: int, anchor_power: int) -> Runs:
-    """Runs of ``symbols`` (uint64), where document ``d`` spans ``bounds[d]:bounds[d + 1]``.
+def find_runs(
+    symbols: np.ndarray, bounds: np.ndarray, width: int, anchor_power: int, name: Callable = lambda part: part
+) -> Runs:
+    """Runs of ``symbols``, where document ``d`` spans ``bounds[d]:bounds[d + 1]``.
 
-    No window crosses a document's end; documents shorter than ``width`` have none.
+    ``name`` turns symbols into 64-bit names, a part at a time. No window crosses a
+    document's end; documents shorter than ``width`` have none.
     """
+    found, lo = [], 0
+    while lo < len(bounds) - 1:
+        hi = max(int(np.searchsorted(bounds, bounds[lo] + PART, side="right")) - 1, lo + 1)
+        runs = _runs_of_part(name(symbols[bounds[lo] : bounds[hi]]), bounds[lo : hi + 1] - bounds[lo], width, anchor_power)
+        runs.first += bounds[lo]
+        found.append(runs)
+        lo = hi
+    if not found:
+        none = np.zeros(0, dtype=np.int64)
+        return Runs(none.astype(np.uint64), none.astype(np.uint64), none, none)
+    return Runs(*(np.concatenate([getattr(r, f) for r in found]) for f in ("anchor", "name", "first", "count")))
+
+
+def _runs_of_part(symbols: np.ndarray, bounds: np.ndarray, width: int, anchor_power: int) -> Runs:
     total = len(symbols)
     found: list[tuple[np.ndarray, ...]] = []
     if total >= width:

@@ -14,7 +14,7 @@ from itertools import chain, islice
 
 import numpy as np
 
-CACHED_SEGMENTS = 1_500_000  # a fuller cache is emptied; ids do not depend on it
+CACHED_SEGMENTS = 500_000  # a fuller cache is emptied; ids do not depend on it
 SLICE_CHARS = 4_000_000  # text handled at a time
 
 

@@ -90,18 +90,19 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    labelled: DataFrame, max_rows: int = 60_000, lexicon: list[str] | None = None, trees: int = 12, depth: int = 3
+    docs: DataFrame, labels: DataFrame, max_rows: int = 60_000, lexicon: list[str] | None = None, trees: int = 12, depth: int = 3
 ) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic); rows without a label are skipped.
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks; null marks are skipped.
 
-    At most ``max_rows`` rows are used, chosen by a hash of their id. Every third
-    of them is kept from the trees and fits the calibration curve.
+    At most ``max_rows`` labels are used, chosen by a hash of their id, so they
+    can be sent to every executor and no text is shuffled. Every third
+    row is kept from the trees and fits the calibration curve.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     order = F.xxhash64("doc_id")
-    chosen = labelled.where("toxic IS NOT NULL").orderBy(order, "doc_id").limit(max_rows)
+    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("double").alias("label"))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy(order, "doc_id").limit(max_rows)), "doc_id")
     path = new_output(spark, "toxicity-features")
-    chosen = chosen.select("doc_id", "text", F.col("toxic").cast("double").alias("label"))
     with_features(chosen, lexicon).drop("text").write.parquet(path)
     stored = spark.read.parquet(path)
     fold = F.pmod(order, F.lit(3)) == 0

@@ -162,7 +162,7 @@ def test_toxicity_on_unseen_documents(spark):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    model = toxicity.train_toxicity(docs.join(labels.where("doc_id % 4 != 2"), "doc_id"))
+    model = toxicity.train_toxicity(docs, labels.where("doc_id % 4 != 2"))
     scored = toxicity.score_toxicity(docs, model).join(labels.where("doc_id % 4 = 2"), "doc_id").collect()
     assert all(0 <= r.score <= 1 for r in scored)
     right = sum((r.score >= 0.3) == (r.toxic == 1) for r in scored)
@@ -172,7 +172,7 @@ def test_toxicity_on_unseen_documents(spark):
 def test_toxicity_without_two_kinds_of_labels(spark, docs):
     from pyspark.sql import functions as F
 
-    model = toxicity.train_toxicity(docs.withColumn("toxic", F.lit(0)))
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.0}
 
 

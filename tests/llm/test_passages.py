@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from curbside.llm import passages, runs
+from curbside.llm import runs
 from curbside.llm.substring_dedup import SuffixAutomaton, drop_repeated_passages
 from curbside.llm.suffix_dedup import drop_repeated_strings
 
@@ -111,6 +111,6 @@ def test_runs_do_not_depend_on_chunks(monkeypatch):
     bounds = np.array([0, 100, 100, 130, len(data)])
     whole = runs.find_runs(runs.byte_symbols(data), bounds, 50, 4)
     monkeypatch.setattr(runs, "CHUNK", 64)
+    monkeypatch.setattr(runs, "PART", 90)
     parts = runs.find_runs(runs.byte_symbols(data), bounds, 50, 4)
     assert all((getattr(whole, f) == getattr(parts, f)).all() for f in ("anchor", "name", "first", "count"))
-    assert passages.BLOCK_BYTES > 0
