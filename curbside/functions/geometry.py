@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly 'POINT (x y)' with single spaces; x and y of digits, '-' and '.'.
-STRICT_POINT = r"POINT \(([-\d.]+) ([-\d.]+)\)"
+STRICT_POINT = r"^POINT \(([-\d.]+) ([-\d.]+)\)\z"
 # Any spaces around the parentheses and one or more between the numbers.
-TOLERANT_POINT = r"POINT\s*\(\s*([-\d.]+)\s+([-\d.]+)\s*\)"
+TOLERANT_POINT = r"^\s*POINT\s*\(\s*([-\d.]+)\s+([-\d.]+)\s*\)\s*\z"
 
 
 def _number(c: Column, pattern: str, group: int) -> Column:
@@ -36,7 +36,7 @@ def geometry_class(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     sx, sy = point(c, strict=True)
     tx, ty = point(c, strict=False)
-    strict_ok = c.rlike("^" + STRICT_POINT + "$") & sx.isNotNull() & sy.isNotNull()
+    strict_ok = c.rlike(STRICT_POINT) & sx.isNotNull() & sy.isNotNull()
     return (
         F.when(c.isNull(), "missing")
         .when(strict_ok, "strict")

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from curbside.functions.borough import borough_of_code, county_to_borough
 from curbside.functions.geocode import lookup_wanted
@@ -88,28 +88,29 @@ def resolve_with_table(triples: DataFrame, resolver: DataFrame, bound: int | Non
     return joined.select(*triples.columns, F.when(wanted, F.col("coords")).alias("coords"))
 
 
-def resolve_with_function(triples: DataFrame, resolve: Callable[[str, str, str | None], tuple | None]) -> DataFrame:
+def resolve_with_function(triples: DataFrame, resolve: Callable[..., tuple | None], given: list[str] = ADDRESS_TRIPLE) -> DataFrame:
     """Each triple with ``coords`` from a Python resolver, called batch-wise on executors.
 
-    ``resolve(house, street, county)`` returns ``(lat, lon)`` or None; it is
-    not called for a triple without house or street. An exception counts as
-    an error for that triple and leaves ``coords`` NULL.
+    ``resolve`` gets the columns ``given`` and returns ``(lat, lon)`` or None; it is
+    not called for a triple without house or street. An exception leaves
+    ``coords`` NULL and its text in ``error``, so that callers can try again later.
     """
-    schema = StructType([*triples.schema.fields, CACHE_SCHEMA["coords"]])
+    schema = StructType([*triples.schema.fields, CACHE_SCHEMA["coords"], StructField("error", StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for house, street, county in zip(pdf["house_number"], pdf["street_name"], pdf["violation_county"]):
-                hit = None
+            out, errors = [], []
+            for house, street, *values in zip(pdf["house_number"], pdf["street_name"], *(pdf[c] for c in given)):
+                hit = error = None
                 if house and street:
                     try:
-                        found = resolve(house, street, county)
+                        found = resolve(*values)
                         hit = {"lat": float(found[0]), "lon": float(found[1])} if found else None
-                    except Exception:
-                        hit = None
+                    except Exception as err:
+                        error = f"{type(err).__name__}: {err}"
                 out.append(hit)
-            yield pdf.assign(coords=out)
+                errors.append(error)
+            yield pdf.assign(coords=out, error=errors)
 
     return triples.mapInPandas(run, schema)
 
@@ -188,6 +189,21 @@ def with_location(df: DataFrame, located_only: bool = True) -> DataFrame:
     return out.where(F.col("location").isNotNull()) if located_only else out
 
 
+def resolve_missing(
+    df: DataFrame, cache: DataFrame, resolver: DataFrame | Callable, staging: str, resolver_rows: int | None = None
+) -> DataFrame:
+    """The cache rows that ``cache`` lacks for ``df``, resolved once and stored in ``staging``.
+
+    Addresses that were not found are rows with NULL coords; those whose
+    lookup failed with an error are no rows, so a later run asks again.
+    """
+    found = resolve(cache_misses(df, cache, cache.count()), resolver, resolver_rows)
+    if "error" in found.columns:
+        found = found.where(F.col("error").isNull())
+    found.select(*ADDRESS_TRIPLE, "coords").write.parquet(staging)
+    return df.sparkSession.read.schema(CACHE_SCHEMA).parquet(staging)
+
+
 def refresh_cache(
     spark: SparkSession,
     df: DataFrame,
@@ -198,6 +214,8 @@ def refresh_cache(
 ) -> DataFrame:
     """Resolve the triples of ``df`` missing from the cache at ``cache_path`` and append them.
 
+    Triples whose lookup failed with an error are left for the next run.
+
     A missing cache is an empty one; an unreadable one is an error. New
     triples are resolved once into ``staging`` (a new folder) and then appended, so the job
     never overwrites the table it reads; nothing is written when nothing is
@@ -205,10 +223,7 @@ def refresh_cache(
     cache.
     """
     cache = read_or_empty(spark, cache_path, CACHE_SCHEMA)
-    misses = cache_misses(df, cache, cache.count())
-    new_rows = resolve(misses, resolver, resolver_rows).select(*ADDRESS_TRIPLE, "coords")
-    new_rows.write.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = resolve_missing(df, cache, resolver, staging, resolver_rows)
     if staged.limit(1).count() > 0:
         staged.write.mode("append").parquet(cache_path)
     return read_or_empty(spark, cache_path, CACHE_SCHEMA)

@@ -7,22 +7,24 @@ street, digits house and borough keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.borough import county_to_borough
-from curbside.functions.geocode import geocode_query
+from curbside.functions.geocode import geocode_query, lookup_wanted
 from curbside.operators import enrich as geo
 from curbside.plans.linkage import address_rows, addresses_table, tickets_table
-from curbside.schemas import ADDRESS_TRIPLE, TICKET_FIELDS
-from curbside.session import new_output
+from curbside.schemas import ADDRESS_TRIPLE, CACHE_SCHEMA, TICKET_FIELDS
+from curbside.session import new_output, ship_library
 from curbside.sources.messages import decode_json, decoded_ok
-from curbside.sources.tables import publish_documents, read_named, write_table
+from curbside.sources.tables import publish_documents, read_named, read_or_empty, table_path
 
 
 def cache_table(spark: SparkSession, root: str) -> DataFrame:
-    """The persistent geocode cache of the warehouse."""
-    return read_named(spark, root, "geo_cache")
+    """The persistent geocode cache of the warehouse; empty before the first run."""
+    return read_or_empty(spark, table_path(root, "geo_cache"), CACHE_SCHEMA)
 
 
 def resolver(spark: SparkSession, root: str) -> DataFrame:
@@ -96,30 +98,59 @@ def geocode_message_addresses(spark: SparkSession, root: str) -> DataFrame:
     return located.select(*ADDRESS_TRIPLE, F.col("coords.lat").alias("lat"), F.col("coords.lon").alias("lon"))
 
 
-def working_cache(spark: SparkSession, root: str) -> str:
-    """A private copy of the given cache in the work folder, so refreshing never touches the source."""
-    path = new_output(spark, "geo_cache")
-    write_table(cache_table(spark, root), path)
-    return path
+def refresh_geocode_cache(spark: SparkSession, root: str) -> DataFrame:
+    """The cache with a row for every ticket address: the given rows and the newly resolved ones.
 
+    Only the new rows are written, to the work folder; the given table stays as it is.
+    """
+    cache = cache_table(spark, root)
+    new_rows = geo.resolve_missing(
+        tickets_table(spark, root), cache, resolver(spark, root), new_output(spark, "geocoded"), address_rows(spark, root)
+    )
+    return cache.unionByName(new_rows)
 
-def refresh_geocode_cache(spark: SparkSession, root: str) -> DataFrame:
-    """The cache after resolving and appending every uncached ticket triple."""
-    path = working_cache(spark, root)
-    return geo.refresh_cache(
-        spark, tickets_table(spark, root), path, resolver(spark, root), new_output(spark, "geocoded"),
-        resolver_rows=address_rows(spark, root),
+
+def geocode_by_service(spark: SparkSession, root: str, lookup: Callable[[str], tuple | None]) -> DataFrame:
+    """Ask a service for every ticket address that the cache lacks, and tell how each lookup ended.
+
+    ``lookup`` gets the query text and returns (lat, lon) or None, or raises. Every address is
+    asked once and the answers are stored before use. ``status`` is 'no_address' (not
+    asked), 'found', 'not_found' or 'error'. :func:`answered` gives the rows for the cache.
+    """
+    ship_library(spark)
+    query = geocode_query("house_number", "street_name", "violation_county", "cached")
+    asked = geo.resolve_with_function(geocode_cache_misses(spark, root).withColumn("query", query), lookup, ["query"])
+    path = new_output(spark, "service_answers")
+    asked.write.parquet(path)
+    status = (
+        F.when(~lookup_wanted(F.col("house_number"), F.col("street_name")), "no_address")
+        .when(F.col("error").isNotNull(), "error")
+        .when(F.col("coords").isNull(), "not_found")
+        .otherwise("found")
     )
+    return spark.read.parquet(path).select(*ADDRESS_TRIPLE, status.alias("status"), "coords")
+
+
+def answered(results: DataFrame) -> DataFrame:
+    """Cache rows of :func:`geocode_by_service`: all but the failed lookups, which the next run repeats."""
+    return results.where("status <> 'error'").select(*ADDRESS_TRIPLE, "coords")
 
 
 def publish_map_documents(spark: SparkSession, root: str, target: str | dict | None = None) -> DataFrame:
     """Refresh the cache, attach coordinates, keep located rows and publish them."""
-    tickets = tickets_table(spark, root)
-    cache = geo.refresh_cache(
-        spark, tickets, working_cache(spark, root), resolver(spark, root), new_output(spark, "geocoded"),
-        resolver_rows=address_rows(spark, root),
-    )
-    return geo.publish_map(tickets, cache, target or new_output(spark, "map_documents"))
+    cache = refresh_geocode_cache(spark, root)
+    documents = geo.with_location(geo.enrich(tickets_table(spark, root), cache, cache.count()))
+    return publish_stored(documents, target)
+
+
+def publish_stored(documents: DataFrame, target: str | dict | None) -> DataFrame:
+    """Store the documents once, publish them from there and return them."""
+    spark = documents.sparkSession
+    stored = new_output(spark, "located")
+    documents.write.parquet(stored)
+    documents = spark.read.schema(documents.schema).parquet(stored)
+    publish_documents(documents, target or new_output(spark, "map_documents"))
+    return documents
 
 
 def publish_map_uncached(spark: SparkSession, root: str, target: str | dict | None = None) -> DataFrame:
@@ -128,6 +159,4 @@ def publish_map_uncached(spark: SparkSession, root: str, target: str | dict | No
     located = geo.geocode(
         tickets, resolver(spark, root), staging=new_output(spark, "resolved"), resolver_rows=address_rows(spark, root)
     )
-    documents = geo.with_location(located).select(*TICKET_FIELDS, "location")
-    publish_documents(documents, target or new_output(spark, "map_documents"))
-    return documents
+    return publish_stored(geo.with_location(located).select(*TICKET_FIELDS, "location"), target)

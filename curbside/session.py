@@ -45,9 +45,7 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="curbside-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curbside-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 

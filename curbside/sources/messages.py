@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from curbside.schemas import INTEGER_FIELDS, TICKET_FIELDS
 
@@ -51,13 +51,28 @@ def payload_text(value: Column) -> Column:
 
 def decode_status(text: Column, parsed: Column, id_field: str | None) -> Column:
     """'malformed' unless the text is UTF-8 of one JSON object; 'no_id' without an id; else 'ok'."""
-    decodes = F.coalesce(F.is_valid_utf8(text) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    decodes = F.coalesce(F.is_valid_utf8(text) & parsed.isNotNull(), F.lit(False))
     status = F.when(~decodes, "malformed")
     if id_field is not None:
         status = status.when(parsed[id_field].isNull(), "no_id")
     return status.otherwise("ok")
 
 
+def one_object(text: Column, schema: StructType) -> Column:
+    """``text`` as ``schema`` if it is exactly one JSON object, else NULL.
+
+    The JSON reader stops after the first value and ignores what follows. So the
+    text is read as the only item of a list and as the only field of an
+    object: whatever follows the first value breaks at least one of the two.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), strict)
+    whole = StructType([StructField("item", StringType()), StructField(CORRUPT, StringType())])
+    field = F.from_json(F.concat(F.lit('{"item":'), text, F.lit("}")), whole, {**strict, "columnNameOfCorruptRecord": CORRUPT})
+    starts = text.rlike(r"^\s*\{")
+    return F.when(starts & (F.size(items) == 1) & field[CORRUPT].isNull(), F.get(items, F.lit(0)))
+
+
 def decode_json(
     messages: DataFrame,
     fields: list[str] = TICKET_FIELDS,
@@ -71,9 +86,8 @@ def decode_json(
     null become NULL and extra fields are ignored. Integer fields also accept
     quoted whole numbers, else NULL. Message columns in ``keep`` are kept.
     """
-    schema = StructType([StructField(f, StringType()) for f in fields] + [StructField(CORRUPT, StringType())])
     text = payload_text(F.col("value"))
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = one_object(text, StructType([StructField(f, StringType()) for f in fields]))
     kept = [c for c in keep if c in messages.columns]
     staged = messages.select(*kept, text.alias("_text"), parsed.alias("_msg"))
     values = [

@@ -12,8 +12,8 @@ can retract an earlier survivor; their previous rows are read from the gold
 log, which is partitioned by batch and by a hash bucket of the summons
 number so that this lookup reads only the buckets it needs. Every output of
 a batch goes to a folder named for its batch id and is overwritten on
-replay, so a batch re-run after a failure leaves the same files; a batch
-whose outputs were all committed is skipped.
+replay, so a batch re-run after a failure leaves the same files. Batch ids start
+anew with each checkpoint, so the outputs belong to the checkpoint that began them.
 
 The logs keep a row each time a summons number's survivor is emitted;
 :func:`current_rows` reduces a log to one row per summons number, which is
@@ -34,6 +34,7 @@ from curbside.operators.joins import broadcast_if_small
 from curbside.operators.silver import ticket_keys
 from curbside.schemas import TICKET_FIELDS, gold_columns
 from curbside.sources.messages import decode_json, decoded_ok, quarantined
+from curbside.sources.tables import path_exists
 
 # Hash buckets of the summons number in the gold log.
 GOLD_BUCKETS = 16
@@ -86,12 +87,6 @@ class TicketStream:
         )
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        from curbside.sources.tables import path_exists
-
-        # A batch whose outputs were all committed before a restart is not written again.
-        last = self.tier_changes if self.lookup is not None else self.bronze_log
-        if path_exists(self.spark, f"{last}/epoch={epoch}/_SUCCESS"):
-            return
         batch.persist()
         try:
             batch.drop("_first_seen", "_last_seen").write.mode("overwrite").parquet(f"{self.bronze_log}/epoch={epoch}")
@@ -103,7 +98,7 @@ class TicketStream:
     def _link_batch(self, batch: DataFrame, epoch: int) -> None:
         lookup = broadcast_if_small(self.spark.read.parquet(self.lookup))
         gold = link.join_served(batch.withColumns(ticket_keys()), lookup).withColumn("bucket", bucket_of())
-        gold.repartition(GOLD_BUCKETS, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        gold.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self.gold_log}/epoch={epoch}"
         )
         written = self.spark.read.parquet(f"{self.gold_log}/epoch={epoch}")
@@ -123,8 +118,6 @@ class TicketStream:
         ).write.mode("overwrite").parquet(f"{self.tier_changes}/epoch={epoch}")
 
     def _log_before(self, log: str, epoch: int) -> DataFrame | None:
-        from curbside.sources.tables import path_exists
-
         if not path_exists(self.spark, log):
             return None
         return self.spark.read.parquet(log).where(F.col("epoch") < epoch).drop("epoch")
@@ -140,7 +133,13 @@ class TicketStream:
         )
 
     def start(self, messages: DataFrame, checkpoint: str, quarantine: str, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start the survivor query and the quarantine query over the same message stream."""
+        """Start the survivor query and the quarantine query over the same message stream.
+
+        A new checkpoint over existing outputs is an error: it would number its
+        batches from zero and write over theirs.
+        """
+        if path_exists(self.spark, self.bronze_log) and not path_exists(self.spark, f"{checkpoint}/survivors/offsets"):
+            raise ValueError(f"{self.bronze_log} was written from another checkpoint than {checkpoint}; use new output folders")
         trigger = trigger or {"availableNow": True}
         main = (
             self.survivors(messages)

@@ -3,9 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.operators import enrich as geo
-from curbside.schemas import CACHE_SCHEMA
+from curbside.schemas import CACHE_SCHEMA, TICKET_FIELDS
 
 TRIPLE = "house_number string, street_name string, violation_county string"
 
@@ -54,16 +55,21 @@ def test_corrupt_cache_is_an_error(spark, scratch):
 
 
 def test_function_resolver_sees_each_distinct_triple_once(spark, scratch):
-    def resolver(house, street, county):
-        if street == "ELM ST":
-            raise RuntimeError("service error")  # an error leaves coords NULL
-        return (40.0, -73.0) if county == "NY" else None
+    def resolver(down):
+        def resolve(house, street, county):
+            if street == "ELM ST" and down:
+                raise RuntimeError("service error")
+            return (40.0, -73.0) if county != "XX" else None
 
-    cache = geo.refresh_cache(spark, tickets(spark), f"{scratch}/cache", resolver, f"{scratch}/s")
+        return resolve
+
+    cache = geo.refresh_cache(spark, tickets(spark), f"{scratch}/cache", resolver(True), f"{scratch}/s")
     got = {tuple(r[:3]): r.coords for r in cache.collect()}
-    assert len(got) == 5 and cache.count() == 5
+    assert len(got) == 4 and cache.count() == 4
     assert got[("10", "Main Street", "NY")].lat == 40.0
-    assert got[("12", "ELM ST", "BX")] is None
+    assert ("12", "ELM ST", "BX") not in got  # a failed lookup is no miss: the next run asks again
+    cache = geo.refresh_cache(spark, tickets(spark), f"{scratch}/cache", resolver(False), f"{scratch}/s2")
+    assert {tuple(r[:3]): r.coords for r in cache.collect()}[("12", "ELM ST", "BX")].lat == 40.0
 
 
 def test_enrich_prefers_located_smallest_coords_and_keeps_every_row(spark):
@@ -80,3 +86,18 @@ def test_enrich_prefers_located_smallest_coords_and_keeps_every_row(spark):
     assert got[("12", "ELM ST", "BX")] is None
     cover = geo.coverage(tickets(spark), cache).first()
     assert tuple(cover) == (6, 3, 1, 2)
+
+
+def test_service_results_and_a_warehouse_without_a_cache(spark, scratch):
+    from curbside.plans import geocoding
+
+    root = f"{scratch}/warehouse"
+    rows = tickets(spark)
+    rest = [F.lit(None).cast("string").alias(c) for c in TICKET_FIELDS if c not in rows.columns]
+    rows.select("*", *rest).write.parquet(f"{root}/parking_tickets.parquet")
+    asked = geocoding.geocode_by_service(spark, root, lambda text: {}["down"] if "ELM" in text else None)
+    got = {tuple(r[:3]): r.status for r in asked.collect()}
+    assert got == {
+        ("10", "Main Street", "NY"): "not_found", ("12", "ELM ST", "BX"): "error", (None, "MAIN ST", "NY"): "no_address",
+        ("10", "MAIN ST", None): "not_found", ("", "MAIN ST", "NY"): "no_address"}
+    assert geocoding.answered(asked).count() == 4

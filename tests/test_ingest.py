@@ -96,3 +96,22 @@ def test_short_landing_keeps_repeats_and_sets_bad_messages_aside(spark, scratch)
                               "house_number", "street_name", "violation_county", "plate_id"]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect())
     assert reasons == ["malformed"] * 4
+
+
+def test_only_one_whole_json_object_decodes(spark):
+    from curbside.sources.messages import decode_json
+
+    good = '{"summons_number": "1", "plate_id": {"a": [1]}}'
+    bad = [f"{good} x", f"{good}{good}", f"{good},{good}", f"{good}] x", f"{good}}} x", f"[{good}]", "null", "7", "",
+           "{'summons_number': '1'}", '{"summons_number": NaN}', '{"summons_number": "1"']  # malformed on purpose
+    rows = [(i, t.encode()) for i, t in enumerate([good, f" \n{good}\n ", *bad])]
+    found = decode_json(spark.createDataFrame(rows, "msg_offset long, value binary")).orderBy("msg_offset").collect()
+    assert [r.decode_status for r in found] == ["ok", "ok"] + ["malformed"] * len(bad)
+
+
+def test_points_inside_other_text_are_no_points(spark):
+    from curbside.functions.geometry import point
+
+    texts = ["POINT (1 2)", "MULTIPOINT (1 2)", "POINT (1 2) x", "POINT (1 2)\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "g string")
+    assert [r[0] for r in df.select(point("g")[0]).collect()] == [1.0, None, None, None]

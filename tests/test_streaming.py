@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators import link
@@ -96,3 +97,28 @@ def test_quarantine_stream_sets_bad_messages_aside(spark, scratch):
     run(spark, stream, src, scratch)
     assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["malformed"]
     assert stream.bronze().where(F.col("summons_number") == "A").count() == 1
+
+
+def test_batch_without_its_last_commit_is_repeated(spark, scratch):
+    lookup, src = f"{scratch}/lookup", f"{scratch}/src"
+    link.served_houses(prepare_addresses(addresses(spark))).write.parquet(lookup)
+    write_files(spark, src, [[message(0, 30, "A", "10")], [message(1, 40, "B", "N"), message(2, 5, "A", "99")]])
+    stream = pipeline(spark, scratch, lookup)
+    run(spark, stream, src, scratch)
+    commits = f"{scratch}/ck/survivors/commits"
+    last = max(n for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    os.remove(f"{commits}/.{last}.crc")
+    run(spark, stream, src, scratch)
+    assert {r.summons_number: r.match_type for r in stream.gold().collect()} == {"A": "NONE", "B": "NONE"}
+    assert {r.match_type: r.tickets for r in stream.tier_counts().collect()} == {"NONE": 2}
+
+
+def test_outputs_belong_to_one_checkpoint(spark, scratch):
+    src = f"{scratch}/src"
+    write_files(spark, src, [[message(0, 1, "A", "10")]])
+    stream = pipeline(spark, scratch, None)
+    run(spark, stream, src, scratch)
+    messages = read_messages(spark, src, stream=True, recursiveFileLookup=True)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        stream.start(messages, f"{scratch}/other", f"{scratch}/quarantine2")
