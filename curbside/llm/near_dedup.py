@@ -167,17 +167,33 @@ def _nearest(threshold: float):
 
 
 def _across(threshold: float):
-    """Per group: all pairs that may be similar enough and are not connected yet; one of them is an outsider."""
+    """Per group: links between documents that were not connected yet; one of them is an outsider.
+
+    Full sets are at hand, so survivors are confirmed here, and only links that join
+    two components leave the task.
+    """
+    percent = round(threshold * 100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int, int]] = []
         for group in _groups(batches):
-            ids, labels, outside = (group[c].to_numpy() for c in ("id", "label", "outside"))
+            ids, labels, outside = (np.array(group[c].to_pylist()) for c in ("id", "label", "outside"))
             marks = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+            sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+            sizes = np.array([len(s) for s in sets])
             for i in np.flatnonzero(outside):
                 others = np.flatnonzero(labels != labels[i])
-                alive, matches = surviving(marks[i], marks[others], threshold)
-                found += [(max(ids[i], j), min(ids[i], j), m) for j, m in zip(ids[others[alive]].tolist(), matches.tolist())]
+                alive, _ = surviving(marks[i], marks[others], threshold)
+                others = others[alive]
+                if not len(others):
+                    continue
+                flat = np.concatenate([sets[j] for j in others])
+                at = np.minimum(np.searchsorted(sets[i], flat), len(sets[i]) - 1)
+                both = np.add.reduceat(sets[i][at] == flat, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+                for j in others[100 * both >= percent * (sizes[others] + sizes[i] - both)]:
+                    if labels[j] != labels[i]:
+                        found.append((max(ids[i], ids[j]), min(ids[i], ids[j]), HASHES))
+                        labels[labels == labels[j]] = labels[i]
             if len(found) > 10_000:
                 yield _emit(found)
                 found = []
@@ -261,8 +277,8 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
        dropped once it is unlikely to be similar enough; the nearest survivor becomes a pair.
     3. Pairs are confirmed on full sets and connect documents.
     4. In buckets that still hold several components, every document outside the
-       largest-known one meets all others, and the survivors are confirmed likewise. So no link between
-       components is lost, while pairs inside a component are never listed.
+       most frequent one meets all others, and the survivors are confirmed on full sets at once. So no
+       components stay apart that a link joins, while pairs inside a component are never listed.
 
     Texts without words, null ones too, are linked with nothing. Rows without an id stay
     alone, with a null component. Rows that share an id count as one document if
@@ -315,9 +331,9 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     mixed = tables.store(mixed.where("low_label <> high_label").select("bucket", "main"), "mixed-buckets")
     left = labelled.join(mixed, "bucket").withColumn("outside", F.col("label") != F.col("main"))
     everywhere = F.when(F.col("outside"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))
-    dealt = left.join(kinds.select("id", "signature"), "id").select("bucket", F.explode(everywhere).alias("block"), "id", "label", "outside", "signature")
-    rest = sort(dealt).mapInArrow(_across(threshold), _PAIRS).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    more = tables.store(_similar(tables.store(rest, "pairs"), sets, threshold), "links")
+    dealt = left.join(kinds.select("id", "signature"), "id").join(sets, "id").select(
+        "bucket", F.explode(everywhere).alias("block"), "id", "label", "outside", "signature", "shingles")
+    more = tables.store(sort(dealt).mapInArrow(_across(threshold), _PAIRS).select("a", "b").distinct(), "links")
     labels = connect(tables, wanted, links.unionByName(more))
 
     component = kinds.join(labels, "id", "left").select("content", F.coalesce("label", "id").alias("component_id"))
