@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.layouts import address_dimension
 from curbside.plans.linkage import addresses_table, tickets_table, write_and_read
-from curbside.sources.point_files import first_per_file, read_point_files
+from curbside.sources import point_files, workbooks
 from curbside.sources.tables import read_csv, read_named, write_table
-from curbside.sources.workbooks import read_workbooks
 
 # Files the address dimension is rebalanced into when written.
 DIMENSION_FILES = 50
@@ -102,11 +101,14 @@ def ingest_addresses(spark: SparkSession, source: str, path: str, layout: str =
     ``layout`` picks the reader: ``export`` and ``flat`` read a CSV with a
     header, ``points`` decodes a folder of point files (first row per id in
     each file, audit times as UTC text, rebalanced into 50 files), anything
-    else reads a Parquet table.
+    else reads a Parquet table. Point files are decoded once, into
+    ``<path>-decoded``; those that cannot be read are listed in ``<path>-unreadable``.
     """
     if layout == "points":
-        records, _ = read_point_files(spark, source)
-        write_table(point_file_dimension(first_per_file(records)), path, files=DIMENSION_FILES)
+        write_table(point_files.decode_point_files(spark, source), f"{path}-decoded")
+        records, problems = point_files.split_problems(spark.read.parquet(f"{path}-decoded"))
+        write_table(problems, f"{path}-unreadable")
+        write_table(point_file_dimension(records), path, files=DIMENSION_FILES)
         return spark.read.parquet(path)
     raw = read_csv(spark, source) if layout in ("export", "flat") else spark.read.parquet(source)
     write_table(address_dimension(raw, layout), path)
@@ -114,7 +116,13 @@ def ingest_addresses(spark: SparkSession, source: str, path: str, layout: str =
 
 
 def ingest_codes(spark: SparkSession, source: str, path: str, schema) -> DataFrame:
-    """Land violation-code workbooks (first sheet, header row) as a table; returns it."""
-    rows, _ = read_workbooks(spark, source, schema)
+    """Land violation-code workbooks (first sheet, header row) as a table; returns it.
+
+    Workbooks are decoded once, into ``<path>-decoded``; those that cannot be read are
+    listed in ``<path>-unreadable``.
+    """
+    write_table(workbooks.decode_workbooks(spark, source, schema), f"{path}-decoded")
+    rows, problems = workbooks.split_problems(spark.read.parquet(f"{path}-decoded"))
+    write_table(problems, f"{path}-unreadable")
     write_table(rows, path)
     return spark.read.parquet(path)

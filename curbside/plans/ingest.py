@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import link
 from curbside.operators.dedupe import MESSAGE_ORDER, duplicate_keys, earliest_per_key, ingest_summary
+from curbside.operators.joins import broadcast_if_small
 from curbside.operators.reports import issue_day
 from curbside.operators.silver import prepare_addresses, prepare_tickets
 from curbside.plans.linkage import addresses_table, tickets_table, write_and_read
@@ -51,7 +52,8 @@ def ingest_tickets(spark: SparkSession, messages: DataFrame, bronze_path: str, w
 
     The decoded log is written to ``work`` first so that every later step
     reads it instead of decoding again. Duplicate ids are counted before
-    deduplication. The bronze table replaces whatever is at ``bronze_path``.
+    deduplication. ``bronze_path`` must be new; the date range and row count of
+    what landed there are recorded in ``work`` as ``summary``.
     """
     write_table(decode_json(messages), f"{work}/decoded")
     decoded = spark.read.parquet(f"{work}/decoded")
@@ -59,11 +61,12 @@ def ingest_tickets(spark: SparkSession, messages: DataFrame, bronze_path: str, w
     write_table(duplicate_keys(decoded_ok(decoded), "summons_number", "messages"), f"{work}/duplicates")
     write_table(bronze_rows(decoded), bronze_path)
     bronze = spark.read.parquet(bronze_path)
+    write_table(ingest_summary(bronze), f"{work}/summary")
     return IngestResult(
         bronze=bronze,
         quarantine=spark.read.parquet(f"{work}/quarantine"),
         duplicates=spark.read.parquet(f"{work}/duplicates"),
-        summary=ingest_summary(bronze),
+        summary=spark.read.parquet(f"{work}/summary"),
     )
 
 
@@ -108,7 +111,8 @@ def duplicate_summons_report(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_date_range(spark: SparkSession, root: str) -> DataFrame:
     """Sanity summary of the bronze tickets: smallest and largest issue date as text, and the row count."""
-    return ingest_summary(bronze_rows(decoded_messages(spark, root)))
+    ok = decoded_ok(decoded_messages(spark, root))
+    return ingest_summary(earliest_per_key(ok, "summons_number", MESSAGE_ORDER, ["issue_date"]))
 
 
 def late_arrivals(spark: SparkSession, root: str, min_lag_days: int = 30) -> DataFrame:
@@ -126,15 +130,19 @@ def late_arrivals(spark: SparkSession, root: str, min_lag_days: int = 30) -> Dat
 
 
 def merge_tickets(existing: DataFrame, new_rows: DataFrame, key: str = "summons_number") -> DataFrame:
-    """Upsert: existing rows whose key is NULL or absent from ``new_rows``, plus every new row."""
-    new_keys = new_rows.select(key).where(F.col(key).isNotNull())
+    """Upsert: existing rows whose key is NULL or absent from ``new_rows``, plus every new row.
+
+    ``new_rows`` is read more than once, so it should be a stored table.
+    """
+    new_keys = broadcast_if_small(new_rows.select(key).where(F.col(key).isNotNull()))
     kept = existing.join(new_keys, existing[key] == new_keys[key], "left_anti")
     return kept.unionByName(new_rows.select(*existing.columns))
 
 
 def merge_messages_into_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the deduplicated message batch into the landed tickets, written to a new table."""
-    merged = merge_tickets(tickets_table(spark, root), bronze_rows(decoded_messages(spark, root)))
+    new_rows = write_and_read(spark, bronze_rows(decoded_messages(spark, root)), "new_tickets")
+    merged = merge_tickets(tickets_table(spark, root), new_rows)
     return write_and_read(spark, merged, "tickets_merged")
 
 

@@ -58,6 +58,17 @@ def decode_status(text: Column, parsed: Column, id_field: str | None) -> Column:
     return status.otherwise("ok")
 
 
+def quote_numbers(text: Column) -> Column:
+    """JSON text with its numbers as strings, where a field holds a fraction or an exponent.
+
+    The JSON reader renders such numbers anew (1.50 as 1.5). Each match starts where the
+    last one ended and steps over whole strings, so digits inside strings stay as they are.
+    """
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?(?=\s*[,}\]])"
+    between = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    return F.when(text.rlike(r'"\s*:\s*-?\d+[.eE]'), F.regexp_replace(text, f"{between}({number})", '$1"$2"')).otherwise(text)
+
+
 def one_object(text: Column, schema: StructType) -> Column:
     """``text`` as ``schema`` if it is exactly one JSON object, else NULL.
 
@@ -87,7 +98,7 @@ def decode_json(
     quoted whole numbers, else NULL. Message columns in ``keep`` are kept.
     """
     text = payload_text(F.col("value"))
-    parsed = one_object(text, StructType([StructField(f, StringType()) for f in fields]))
+    parsed = one_object(quote_numbers(text), StructType([StructField(f, StringType()) for f in fields]))
     kept = [c for c in keep if c in messages.columns]
     staged = messages.select(*kept, text.alias("_text"), parsed.alias("_msg"))
     values = [

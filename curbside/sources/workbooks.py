@@ -121,9 +121,13 @@ def decode_workbooks(spark: SparkSession, path: str, schema: StructType) -> Data
     return files.mapInPandas(decode, out_schema)
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """(rows, problems): decoded rows in ``schema``, and the workbooks that could not be read."""
-    decoded = decode_workbooks(spark, path, schema)
-    rows = decoded.where(F.col("error").isNull()).select(*schema.fieldNames())
+def split_problems(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, problems): decoded rows, and the workbooks that could not be read."""
+    rows = decoded.where(F.col("error").isNull()).drop("source_file", "error")
     problems = decoded.where(F.col("error").isNotNull()).select("source_file", "error")
     return rows, problems
+
+
+def read_workbooks(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The rows and problems of the workbooks at ``path``; each is decoded anew when it is used."""
+    return split_problems(decode_workbooks(spark, path, schema))

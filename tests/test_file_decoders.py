@@ -20,14 +20,14 @@ def write_point_pair(folder, stem, records):
     header = struct.pack(">i20xi", 9994, (100 + len(body)) // 2) + struct.pack("<ii8d", 1000, 1, *([0.0] * 8))
     with open(f"{folder}/{stem}.shp", "wb") as fh:
         fh.write(header + body)
-    fields = [("ADDRESS_ID", "N", 10), ("H_NO", "C", 8), ("ST_NAME", "C", 16), ("CREATED", "C", 19)]
+    fields = [("ADDRESS_ID", "N", 10), ("H_NO", "C", 8), ("ST_NAME", "C", 16), ("CREATED", "C", 19), ("side", "C", 4)]
     record_len = 1 + sum(w for _, _, w in fields)
     dbf = struct.pack("<B3BIHH20x", 3, 125, 1, 1, len(records), 32 + 32 * len(fields) + 1, record_len)
     for name, kind, width in fields:
         dbf += name.encode().ljust(11, b"\x00") + kind.encode() + b"\x00" * 4 + struct.pack("<BB", width, 0) + b"\x00" * 14
     dbf += b"\x0d"
     for address_id, house, street, created, _, _ in records:
-        dbf += b" " + str(address_id).encode().rjust(10) + house.encode().ljust(8) + street.encode().ljust(16) + created.encode().ljust(19)
+        dbf += b" " + str(address_id).encode().rjust(10) + house.encode().ljust(8) + street.encode().ljust(16) + created.encode().ljust(19) + b"L   "
     with open(f"{folder}/{stem}.dbf", "wb") as fh:
         fh.write(dbf + b"\x1a")
 
@@ -42,10 +42,12 @@ def test_point_files_decode_and_list_bad_files(spark, scratch):
     assert rows == sorted([("a.shp", 1, "10", -73.5, 40.5), ("a.shp", 1, "10", -73.6, 40.6), ("b.shp", 1, "12", -73.7, 40.7)])
     created = {r.source_file: r.created for r in records.where("source_file = 'b.shp'").collect()}
     assert created["b.shp"] == dt.datetime(2023, 5, 6, 7, 8, 9)
+    assert {r.attributes["SIDE"] for r in records.collect()} == {"L"}
     assert [r.source_file for r in problems.collect()] == ["c.shp"]
     landed = ingest_addresses(spark, scratch, f"{scratch}/dim", layout="points")
     assert sorted((r.source_file, r.address_id) for r in landed.collect()) == [("a.shp", 1), ("b.shp", 1)]
     assert landed.where("source_file = 'b.shp'").first().created == "2023-05-06 07:08:09"
+    assert [r.source_file for r in spark.read.parquet(f"{scratch}/dim-unreadable").collect()] == ["c.shp"]
 
 
 def write_workbook(path, header, rows):
@@ -77,3 +79,4 @@ def test_workbooks_first_sheet_by_header(spark, scratch):
     assert sorted(map(tuple, rows.collect()), key=repr) == sorted([(1, "ONE", 65), (2, None, 115), (3, "THREE", 50)], key=repr)
     assert [r.source_file.rsplit("/", 1)[-1] for r in problems.collect()] == ["bad.xlsx"]
     assert ingest_codes(spark, scratch, f"{scratch}/codes", schema).count() == 3
+    assert spark.read.parquet(f"{scratch}/codes-unreadable").count() == 1

@@ -109,6 +109,21 @@ def test_only_one_whole_json_object_decodes(spark):
     assert [r.decode_status for r in found] == ["ok", "ok"] + ["malformed"] * len(bad)
 
 
+def test_numbers_keep_their_digits(spark):
+    # Payloads made up for the test: digits inside strings, escaped quotes and malformed numbers.
+    texts = [
+        '{"summons_number": 7, "fine_amount": 1.50, "street_name": "a \\": 2.50, b", "vehicle_year": 2004}',
+        '{"summons_number": "8", "fine_amount": 12345678901234567890.10 }',
+        '{"summons_number": "9", "fine_amount": 01.5}',
+        '{"summons_number": "10", "fine_amount": 1.5.2}',
+    ]
+    rows = [(i, t.encode()) for i, t in enumerate(texts)]
+    found = decode_json(spark.createDataFrame(rows, "msg_offset long, value binary")).orderBy("msg_offset").collect()
+    assert [r.decode_status for r in found] == ["ok", "ok", "malformed", "malformed"]
+    assert [r.fine_amount for r in found[:2]] == ["1.50", "12345678901234567890.10"]
+    assert (found[0].summons_number, found[0].street_name, found[0].vehicle_year) == ("7", 'a ": 2.50, b', 2004)
+
+
 def test_points_inside_other_text_are_no_points(spark):
     from curbside.functions.geometry import point
 
