@@ -8,7 +8,7 @@ shuffle as one row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MESSAGE_ORDER = ["msg_time", "topic_partition", "msg_offset"]
@@ -40,6 +40,21 @@ def duplicate_keys(df: DataFrame, key: str, out: str = "count") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out)).where(F.col(out) >= 2)
 
 
+def field_changes(df: DataFrame, key: str, order_by: list[str], fields: list[str]) -> DataFrame:
+    """What each row of a ``key`` changes against the row just before it: field, old_value, new_value.
+
+    ``order_by`` must order a key's rows fully; its columns tell which row made the change.
+    Values compare as text, and NULL differs from every value but NULL.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
+    before = F.lag("_new").over(Window.partitionBy(key).orderBy(*order_by))
+    rows = df.select(key, *order_by, values.alias("_new")).withColumn("_old", before).where("_old IS NOT NULL")
+    pairs = F.zip_with("_old", "_new", lambda old, new: F.struct(
+        new["field"].alias("field"), old["value"].alias("old_value"), new["value"].alias("new_value")))
+    changed = F.filter(pairs, lambda p: ~p["old_value"].eqNullSafe(p["new_value"]))
+    return rows.select(key, *order_by, F.inline(changed))
+
+
 def ingest_summary(df: DataFrame, column: str = "issue_date") -> DataFrame:
     """Smallest and largest non-NULL value compared as text, and the row count."""
     return df.agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from curbside.plans import sqlkeys as k
 from curbside.plans.ingest_sql import decoded_sql
+from curbside.plans.linkage_sql import MATCH_CASCADE_SQL
 from curbside.schemas import TICKET_FIELDS
 
 _SAME = """x.house_number IS NOT DISTINCT FROM y.house_number
@@ -112,3 +113,15 @@ FROM ({enriched_sql(_REFRESHED)}) WHERE coords IS NOT NULL"""
 PUBLISH_MAP_UNCACHED_SQL = f"""
 SELECT * EXCLUDE (coords), {{'lat': coords.lat, 'lon': coords.lon}} AS location
 FROM ({enriched_sql(resolved_sql(_TRIPLES))}) WHERE coords IS NOT NULL"""
+
+PLACEMENT_ACCURACY_SQL = f"""
+WITH gold AS ({MATCH_CASCADE_SQL}), known AS (
+    SELECT house_number, street_name, violation_county, min(coords) AS c FROM geo_cache
+    WHERE coords.lat IS NOT NULL AND coords.lon IS NOT NULL GROUP BY ALL),
+pairs AS (
+    SELECT match_type, boro_norm, 2 * 6371000 * asin(sqrt(least(1,
+        sin(radians(y.c.lat - latitude) / 2) ** 2
+        + cos(radians(latitude)) * cos(radians(y.c.lat)) * sin(radians(y.c.lon - longitude) / 2) ** 2))) AS m
+    FROM gold x JOIN known y ON {_SAME} WHERE match_type <> 'NONE')
+SELECT match_type, boro_norm, count(*) AS compared, avg(m) AS mean_m, median(m) AS median_m, max(m) AS max_m
+FROM pairs GROUP BY ALL"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.operators import link
-from curbside.operators.dedupe import MESSAGE_ORDER, duplicate_keys, earliest_per_key, ingest_summary
+from curbside.operators.dedupe import MESSAGE_ORDER, duplicate_keys, earliest_per_key, field_changes, ingest_summary
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.reports import issue_day
 from curbside.operators.silver import prepare_addresses, prepare_tickets
@@ -115,6 +115,14 @@ def ingest_date_range(spark: SparkSession, root: str) -> DataFrame:
     return ingest_summary(earliest_per_key(ok, "summons_number", MESSAGE_ORDER, ["issue_date"]))
 
 
+def ticket_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What later messages change on tickets already received, one row per message and field."""
+    fields = [f for f in TICKET_FIELDS if f != "summons_number"]
+    changes = field_changes(decoded_ok(decoded_messages(spark, root)), "summons_number", MESSAGE_ORDER, fields)
+    return changes.select(
+        "summons_number", "topic_partition", "msg_offset", "msg_time", "field", "old_value", "new_value")
+
+
 def late_arrivals(spark: SparkSession, root: str, min_lag_days: int = 30) -> DataFrame:
     """Decoded messages that arrive more than ``min_lag_days`` whole days after issue."""
     ok = decoded_ok(decoded_messages(spark, root))

@@ -32,7 +32,9 @@ def archive_ticket_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_ticket_stream(spark: SparkSession, root: str, link_addresses: bool = True) -> TicketStream:
+def run_ticket_stream(
+    spark: SparkSession, root: str, link_addresses: bool = True, quarantine: str | None = None
+) -> TicketStream:
     """Run the streaming ingest (and linkage) until the message log is drained."""
     lookup = None
     if link_addresses:
@@ -45,7 +47,8 @@ def run_ticket_stream(spark: SparkSession, root: str, link_addresses: bool = Tru
         tier_changes=new_output(spark, "tier_changes"),
         lookup=lookup,
     )
-    queries = stream.start(message_stream(spark, root), new_output(spark, "checkpoint"), new_output(spark, "quarantine"))
+    quarantine = quarantine or new_output(spark, "quarantine")
+    queries = stream.start(message_stream(spark, root), new_output(spark, "checkpoint"), quarantine)
     for query in queries:
         query.awaitTermination()
     return stream
@@ -56,6 +59,14 @@ def stream_ingest_dedup(spark: SparkSession, root: str) -> DataFrame:
     return run_ticket_stream(spark, root, link_addresses=False).bronze()
 
 
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The messages the streaming ingest has set aside, with the reason, once the log is drained."""
+    folder = new_output(spark, "quarantine")
+    run_ticket_stream(spark, root, link_addresses=False, quarantine=folder)
+    columns = "topic_partition int, msg_offset bigint, msg_time timestamp, value string, reason string"
+    return spark.read.schema(columns).parquet(folder)
+
+
 def stream_match_cascade(spark: SparkSession, root: str) -> DataFrame:
     """The gold rows the streaming cascade holds once the log is drained."""
     return run_ticket_stream(spark, root).gold()

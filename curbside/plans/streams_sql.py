@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from curbside.plans.ingest_sql import BRONZE_SQL, GOLD_FROM_MESSAGES_SQL
+from curbside.plans.ingest_sql import BRONZE_SQL, GOLD_FROM_MESSAGES_SQL, QUARANTINED_MESSAGES_SQL
 
 ARCHIVE_TICKET_STREAM_SQL = "SELECT TRY(decode(value)) AS value FROM summons_messages"
 
 STREAM_INGEST_DEDUP_SQL = BRONZE_SQL
 
+STREAM_QUARANTINE_SQL = QUARANTINED_MESSAGES_SQL
+
 STREAM_MATCH_CASCADE_SQL = GOLD_FROM_MESSAGES_SQL
 
 STREAM_TIER_COUNTS_SQL = f"""

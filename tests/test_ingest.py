@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from curbside.operators.dedupe import MESSAGE_ORDER, dedupe_summary, earliest_per_key
+from curbside.operators.dedupe import MESSAGE_ORDER, dedupe_summary, earliest_per_key, field_changes
 from curbside.plans.ingest import ingest_tickets, merge_tickets
 from curbside.schemas import TICKET_FIELDS
 from curbside.sources.messages import decode_json, decoded_ok, quarantined
@@ -81,6 +81,13 @@ def test_merge_is_an_idempotent_upsert(spark):
     assert sorted(map(tuple, merge_tickets(merged, new).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_field_changes_compare_neighbouring_rows(spark):
+    rows = [("A", 1, "x", None), ("A", 2, "x", 5), ("A", 3, "y", 5), ("A", 4, "y", 5), ("B", 1, "x", 1)]
+    df = spark.createDataFrame(rows, "id string, at int, text string, n int")
+    found = sorted(map(tuple, field_changes(df, "id", ["at"], ["text", "n"]).collect()))
+    assert found == [("A", 2, "n", None, "5"), ("A", 3, "text", "x", "y")]
+
+
 def test_dedupe_summary_counts(spark):
     df = spark.createDataFrame([("A", "1"), ("A", "1"), ("A", "2"), (None, "3"), (None, "3")], "summons_number string, x string")
     row = dedupe_summary(df, "summons_number").first()

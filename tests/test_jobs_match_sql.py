@@ -73,10 +73,12 @@ PAIRS = {
     "geocode_distinct_addresses": (geocoding.geocode_distinct_addresses, geocoding_sql.GEOCODE_DISTINCT_ADDRESSES_SQL),
     "geocode_message_addresses": (geocoding.geocode_message_addresses, geocoding_sql.GEOCODE_MESSAGE_ADDRESSES_SQL),
     "refresh_geocode_cache": (geocoding.refresh_geocode_cache, geocoding_sql.REFRESH_GEOCODE_CACHE_SQL),
+    "placement_accuracy": (geocoding.placement_accuracy, geocoding_sql.PLACEMENT_ACCURACY_SQL),
     "publish_map_documents": (geocoding.publish_map_documents, geocoding_sql.PUBLISH_MAP_DOCUMENTS_SQL),
     "publish_map_uncached": (geocoding.publish_map_uncached, geocoding_sql.PUBLISH_MAP_UNCACHED_SQL),
     "archive_ticket_stream": (streams.archive_ticket_stream, streams_sql.ARCHIVE_TICKET_STREAM_SQL),
     "stream_ingest_dedup": (streams.stream_ingest_dedup, streams_sql.STREAM_INGEST_DEDUP_SQL),
+    "stream_quarantine": (streams.stream_quarantine, streams_sql.STREAM_QUARANTINE_SQL),
     "stream_match_cascade": (streams.stream_match_cascade, streams_sql.STREAM_MATCH_CASCADE_SQL),
     "stream_tier_counts": (streams.stream_tier_counts, streams_sql.STREAM_TIER_COUNTS_SQL),
 }
