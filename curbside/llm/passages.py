@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from curbside.llm.runs import Runs, byte_symbols, find_runs, word_bounds, word_symbols
+from curbside.llm.runs import Runs, byte_symbols, find_runs, window_names, word_bounds, word_symbols
 from curbside.session import new_output, ship_library
 
 BLOCK_BYTES = 8 << 20
@@ -240,6 +240,16 @@ def _repeated_windows(block: Block, matcher: Matcher, codes: np.ndarray, parts:
     marked = np.zeros(len(block.symbols) + 1, dtype=bool)
     whole = code == GONE
     marked[_pieces(runs.first[whole], runs.count[whole])] = True
+    if matcher.within:
+        # Equal windows of runs that stay lie in one run: a short passage said over and over.
+        alone = code == KEEP
+        at = _pieces(runs.first[alone], runs.count[alone])
+        names = window_names(block.symbols if matcher.words else byte_symbols(block.symbols), matcher.width)[at]
+        ordered = np.sort(names)
+        if (ordered[1:] == ordered[:-1]).any():
+            again = np.ones(len(at), dtype=bool)
+            again[np.unique(names, return_index=True)[1]] = False
+            marked[at[again]] = True
     asked = np.flatnonzero(codes == OPEN)
     if len(asked):
         counts = runs.count[block.sent[asked]]

@@ -63,6 +63,16 @@ def _named(symbols: np.ndarray, width: int, anchor_power: int) -> tuple[np.ndarr
     return anchors, names
 
 
+def window_names(symbols: np.ndarray, width: int) -> np.ndarray:
+    """Name of every window that starts in ``symbols``."""
+    n = max(len(symbols) - width + 1, 0)
+    level, size = symbols, 1
+    while n and size * 2 <= width:
+        level = mix(level[: len(level) - size], level[size:])
+        size *= 2
+    return mix(level[:n], level[width - size : width - size + n])
+
+
 def find_runs(
     symbols: np.ndarray, bounds: np.ndarray, width: int, anchor_power: int, name: Callable = lambda part: part
 ) -> Runs:

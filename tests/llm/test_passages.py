@@ -80,6 +80,14 @@ def test_no_documents_and_null_ids(spark):
     assert {r.doc_id: r.text for r in drop_repeated_passages(rows).collect()} == {None: text, 1: ""}
 
 
+def test_passage_repeated_at_once_in_a_single_text(spark):
+    texts = ["one two three four five " * 5, " ".join(f"w{i % 21}" for i in range(90)), "some other text"]
+    found = {r.doc_id: r for r in drop_repeated_passages(frame(spark, texts), single_spaces=True).collect()}
+    for i, (left, spans) in enumerate(kept_symbols([t.split() for t in texts], 20, True)):
+        assert found[i].text == " ".join(left)
+        assert [(s.start, s.end) for s in found[i].removed] == spans
+
+
 def test_texts_keep_their_white_space(spark):
     passage = " ".join(map(str, range(25)))
     texts = [f"{passage}\n\nfirst  text\n", f"\ta\n{passage}\nb  c ", "  untouched\n\ntext "]
