@@ -167,6 +167,20 @@ def test_toxicity_on_unseen_documents(spark):
     assert all(0 <= r.score <= 1 for r in scored)
     right = sum((r.score >= 0.3) == (r.toxic == 1) for r in scored)
     assert right >= 0.95 * len(scored)
+    for lang in ("de", "en", "es", "fr"):
+        toxic = [r.score >= 0.3 for r in scored if r.lang == lang and r.toxic == 1]
+        assert toxic and sum(toxic) >= 0.8 * len(toxic), lang
+
+
+def test_toxic_words_are_learned_from_the_labels(spark):
+    # Made-up words: "grolm..." stands only in texts marked as toxic.
+    pick = random.Random(5)
+    texts = [" ".join(pick.choice(["sanu", "telo", "miravo", "dupen"]) for _ in range(30)) for _ in range(400)]
+    texts = [f"{t} grolm{pick.choice('aeiou')}{i} {t}" if i % 5 == 0 else t for i, t in enumerate(texts)]
+    rows = spark.createDataFrame([(i, t, int(i % 5 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(rows.drop("toxic"), rows.where("doc_id < 300").select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(rows.where("doc_id >= 300"), model).collect()
+    assert all((r.score >= 0.3) == (r.toxic == 1) for r in scored)
 
 
 def test_toxicity_without_two_kinds_of_labels(spark, docs):
