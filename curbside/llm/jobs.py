@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Remove repeated runs of three lines and more, and tell what is left of every document."""
+    """Remove repeated long lines and runs of lines, and tell what is left of every document."""
     docs = read_named(spark, root, "documents").select("doc_id", "text", F.size(F.split("text", "\n", -1)).alias("n_lines"))
     n_removed = F.aggregate("removed_lines", F.lit(0), lambda n, r: n + r["end"] - r["start"])
     return line_dedup.drop_repeated_lines(docs).select(

@@ -8,66 +8,79 @@ from pyspark.sql import functions as F
 from curbside.session import new_output
 
 
-def _pair_names(names: Column, shift: int) -> Column:
-    """A 128-bit name for each pair of names ``shift`` places apart."""
-    count = F.greatest(F.size(names) - shift, F.lit(0))
-    return F.zip_with(
-        F.slice(names, F.lit(1), count),
-        F.slice(names, F.lit(shift + 1), count),
-        lambda a, b: F.struct(
-            F.xxhash64(a["x"], b["x"]).alias("x"), F.xxhash64(F.lit("y"), a["y"], b["y"]).alias("y")
-        ),
-    )
+def _least_windows(lines: Column, min_lines: int, min_chars: int) -> Column:
+    """All shortest runs with ``min_lines`` lines or ``min_chars`` characters, each one as ``start * (min_lines + 1) + length``.
+
+    One begins and one ends at every line, where the text is long enough. Together they cover every longer run.
+    """
+
+    def length(i: Column, step: int) -> Column:
+        chars, found = F.lit(0), F.lit(min_lines)
+        sums = []
+        for n in range(min_lines - 1):
+            at = i + step * n
+            chars = chars + F.when(at >= 0, F.get(lines, at)["chars"])
+            sums.append(chars)
+        for n in range(min_lines - 1, 0, -1):
+            found = F.when(sums[n - 1] >= min_chars, F.lit(n)).otherwise(found)
+        return found
 
+    key = lambda start, n: start.cast("long") * (min_lines + 1) + n
+    begun = F.transform(lines, lambda _, i: key(i, length(i, 1)))
+    ended = F.transform(lines, lambda _, i: key(i + 1 - length(i, -1), length(i, -1)))
+    fits = lambda k: (k >= 0) & (F.floor(k / (min_lines + 1)) + k % (min_lines + 1) <= F.size(lines))
+    return F.filter(F.array_union(begun, ended), fits)
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 30) -> DataFrame:
     """``docs`` without the later copies of line runs, plus ``removed_lines``.
 
-    Lines end at line feeds. A line goes if it lies in ``min_lines`` consecutive lines
-    that also start earlier: in a document with a smaller id, or higher up in the
-    same one. Runs are judged on the input, not on what is left.
+    Lines end at line feeds. A line goes if it lies in a run of lines that also starts
+    earlier (in a document with a smaller id, or higher up in the same one) and that has
+    ``min_lines`` lines or, without line feeds, ``min_chars`` characters: a single long line is
+    enough, while a short one stays unless its surroundings are repeated too.
+    Runs are judged on the input, not on what is left.
     ``removed_lines`` lists the maximal runs that went, as ``start`` and ``end`` (exclusive).
 
-    Equal stretches of lines get equal names by prefix doubling: the name of 2n
-    lines comes from the names of its halves. Positions with one name are
-    an interval of the suffix array whose common prefix is at least ``min_lines`` long, so
-    grouping by name finds the intervals without storing the array's order.
+    Every run that counts is covered by the shortest ones that count, and these have
+    ``min_lines`` lines at most. So only these get a name, a hash of their lines, and are grouped by it.
 
     A null text stays null. Null ids come first; rows that share an id count as one
     document and lose the same line numbers. All columns are kept;
     a column named ``removed_lines`` is replaced.
     """
     spark = docs.sparkSession
-    names = F.transform(
-        F.split("text", "\n", -1), lambda line: F.struct(F.xxhash64(line).alias("x"), F.xxhash64(F.lit("y"), line).alias("y"))
+    lines = F.transform(
+        F.split("text", "\n", -1),
+        lambda line: F.struct(F.xxhash64(line).alias("x"), F.xxhash64(F.lit("y"), line).alias("y"), F.length(line).alias("chars")),
     )
-    rows = docs.select("doc_id", names.alias("names"))
-    size = 1
-    while size * 2 <= min_lines:
-        rows = rows.select("doc_id", _pair_names(F.col("names"), size).alias("names"))
-        size *= 2
-    if size < min_lines:
-        rows = rows.select("doc_id", _pair_names(F.col("names"), min_lines - size).alias("names"))
-    starts = rows.select("doc_id", F.posexplode("names").alias("line", "name"))
-
-    # The intervals are stored, so that the join below reads two plain inputs and can split a frequent name.
+
+    def window(key: Column) -> Column:
+        start, n = F.floor(key / (min_lines + 1)).cast("int"), (key % (min_lines + 1)).cast("int")
+        own = F.slice("lines", start + 1, n)
+        name = F.struct(F.xxhash64(own).alias("x"), F.xxhash64(F.lit("y"), own).alias("y"))
+        return F.struct(start.alias("line"), (start + n).alias("end"), name.alias("name"))
+
+    rows = docs.select("doc_id", lines.alias("lines"))
+    windows = F.transform(_least_windows(F.col("lines"), min_lines, min_chars), window)
+    starts = rows.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.*")
+
+    # The repeated windows are stored, so that the join below reads two plain inputs and can split a frequent name.
     path = new_output(spark, "line-runs")
     first = F.min(F.struct("doc_id", "line")).alias("first")
     starts.groupBy("name").agg(first, F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(path)
-    intervals = spark.read.parquet(path)
-    later = starts.join(intervals, "name").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
+    repeated = spark.read.parquet(path)
+    later = starts.join(repeated, "name").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
 
-    def extend(runs: Column, line: Column) -> Column:
-        last = F.element_at(runs, -1)
-        run = F.struct(line.alias("start"), (line + min_lines).alias("end"))
-        longer = F.struct(last["start"].alias("start"), (line + min_lines).alias("end"))
+    def extend(runs: Column, run: Column) -> Column:
+        last = F.get(runs, F.size(runs) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
         joined = F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), F.array(longer))
-        return F.when((F.size(runs) > 0) & (F.get(runs, F.size(runs) - 1)["end"] >= line), joined).otherwise(
-            F.concat(runs, F.array(run)))
+        return F.when((F.size(runs) > 0) & (last["end"] >= run["start"]), joined).otherwise(F.concat(runs, F.array(run)))
 
     none = F.expr("CAST(array() AS array<struct<start: int, end: int>>)")
-    found = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    found = found.select(F.col("doc_id").alias("_id"), F.aggregate("lines", none, extend).alias("_runs"))
+    found = later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.col("line").alias("start"), "end"))).alias("found"))
+    found = found.select(F.col("doc_id").alias("_id"), F.aggregate("found", none, extend).alias("_runs"))
 
     lines = F.split("text", "\n", -1)
     inside = lambda i: F.exists("_runs", lambda r: (r["start"] <= i) & (i < r["end"]))

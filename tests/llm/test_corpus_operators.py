@@ -134,6 +134,25 @@ def test_repeated_line_runs_go(spark, min_lines):
     assert [found[i] for i in range(40)] == removed_lines(texts, min_lines)
 
 
+@pytest.mark.parametrize("min_lines", [2, 3, 4])
+def test_long_repeated_lines_go_and_short_ones_stay(spark, min_lines):
+    pick = random.Random(min_lines)
+    texts = ["\n".join(pick.choice(["a", "", "bb", "cccc", "a long line"]) for _ in range(pick.randrange(12))) for _ in range(40)]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows, min_lines, min_chars=6).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if end - start >= min_lines or len("".join(run)) >= 6:
+                    if run in seen:
+                        gone.update(range(start, end))
+                    seen.add(run)
+        assert found[i] == "\n".join(x for k, x in enumerate(lines) if k not in gone)
+
+
 def test_neighbours_reach_most_true_ones_and_skip_odd_vectors(spark):
     make = np.random.default_rng(3)
     vectors = make.normal(size=(3000, 32)) + np.repeat(make.normal(size=(30, 32)), 100, axis=0)
