@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import (
+    centroids,
     exact_dedup,
     line_dedup,
     near_dedup,
     neighbours,
     packing,
+    periodic_runs,
+    personal_data,
     sentencepieces,
     substring_dedup,
     suffix_dedup,
@@ -115,3 +118,36 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Link documents that share four fifths of their word pairs, and tell which one of each group stays."""
     return near_dedup.link_near_duplicates(read_named(spark, root, "documents"), words=2)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster all embeddings around 40 centroids and tell how far each lies from its own."""
+    found = centroids.cluster_vectors(read_named(spark, root, "embeddings"))
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Collapse words that repeat with a fixed period, and tell each document's runs and its most periodic one."""
+    found = periodic_runs.collapse_runs(docs)
+    # Greatest exponent, then smallest start, then smallest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"), (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Count the personal data that rules find in every document, and list where all of it stands."""
+    found = personal_data.find_personal_data(read_named(spark, root, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    rules = F.filter("spans", lambda s: s["rule"])
+    count = lambda kind: F.size(F.filter(rules, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(k) for k in personal_data.KINDS], F.sha2(listed(rules), 256).alias("base_sha256"), listed("spans").alias("spans"))
