@@ -192,12 +192,15 @@ def with_location(df: DataFrame, located_only: bool = True) -> DataFrame:
 def resolve_missing(
     df: DataFrame, cache: DataFrame, resolver: DataFrame | Callable, staging: str, resolver_rows: int | None = None
 ) -> DataFrame:
-    """The cache rows that ``cache`` lacks for ``df``, resolved once and stored in ``staging``.
+    """The cache rows that ``cache`` lacks for ``df``, resolved once and stored in ``staging``; without any, nothing is stored.
 
     Addresses that were not found are rows with NULL coords; those whose
     lookup failed with an error are no rows, so a later run asks again.
     """
-    found = resolve(cache_misses(df, cache, cache.count()), resolver, resolver_rows)
+    misses = cache_misses(df, cache, cache.count())
+    if not misses.limit(1).count():
+        return df.sparkSession.createDataFrame([], CACHE_SCHEMA)
+    found = resolve(misses, resolver, resolver_rows)
     if "error" in found.columns:
         found = found.where(F.col("error").isNull())
     found.select(*ADDRESS_TRIPLE, "coords").write.parquet(staging)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.layouts import address_dimension
-from curbside.plans.linkage import addresses_table, tickets_table, write_and_read
+from curbside.plans.linkage import addresses_table, overwrite, tickets_table
 from curbside.sources import point_files, workbooks
 from curbside.sources.tables import read_csv, read_named, write_table
 
@@ -20,7 +20,7 @@ def load_address_dimension(spark: SparkSession, root: str) -> DataFrame:
 
     House, street, borough code and tolerant WKT coordinates.
     """
-    return write_and_read(spark, address_dimension(addresses_table(spark, root)), "dim_address")
+    return overwrite(spark, root, address_dimension(addresses_table(spark, root)), "dim_address")
 
 
 def utc_text(ts: Column) -> Column:
@@ -55,12 +55,12 @@ def load_address_point_files(spark: SparkSession, root: str) -> DataFrame:
     One row per id within each file; audit times as UTC text.
     """
     records = read_named(spark, root, "address_shapes")
-    return write_and_read(spark, point_file_dimension(records), "dim_address_points", files=DIMENSION_FILES)
+    return overwrite(spark, root, point_file_dimension(records), "dim_address_points", files=DIMENSION_FILES)
 
 
 def load_violation_codes(spark: SparkSession, root: str) -> DataFrame:
     """The violation-code table landed unchanged as Parquet."""
-    return write_and_read(spark, read_named(spark, root, "violation_codes"), "violation_codes")
+    return overwrite(spark, root, read_named(spark, root, "violation_codes"), "violation_codes")
 
 
 def code_number(code: Column) -> Column:

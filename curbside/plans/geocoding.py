@@ -19,6 +19,7 @@ from curbside.operators.joins import broadcast_if_small
 from curbside.plans.linkage import address_rows, addresses_table, gold_frame, tickets_table
 from curbside.schemas import ADDRESS_TRIPLE, CACHE_SCHEMA, TICKET_FIELDS
 from curbside.session import new_output, ship_library
+from curbside.sources.current import current_path
 from curbside.sources.messages import decode_json, decoded_ok
 from curbside.sources.tables import publish_documents, read_named, read_or_empty, table_path
 
@@ -161,16 +162,16 @@ def publish_map_documents(spark: SparkSession, root: str, target: str | dict | N
     """Refresh the cache, attach coordinates, keep located rows and publish them."""
     cache = refresh_geocode_cache(spark, root)
     documents = geo.with_location(geo.enrich(tickets_table(spark, root), cache, cache.count()))
-    return publish_stored(documents, target)
+    return publish_stored(documents, target or current_path(spark, root, "map_documents"))
 
 
-def publish_stored(documents: DataFrame, target: str | dict | None) -> DataFrame:
+def publish_stored(documents: DataFrame, target: str | dict) -> DataFrame:
     """Store the documents once, publish them from there and return them."""
     spark = documents.sparkSession
     stored = new_output(spark, "located")
     documents.write.parquet(stored)
     documents = spark.read.schema(documents.schema).parquet(stored)
-    publish_documents(documents, target or new_output(spark, "map_documents"))
+    publish_documents(documents, target)
     return documents
 
 
@@ -180,4 +181,5 @@ def publish_map_uncached(spark: SparkSession, root: str, target: str | dict | No
     located = geo.geocode(
         tickets, resolver(spark, root), staging=new_output(spark, "resolved"), resolver_rows=address_rows(spark, root)
     )
-    return publish_stored(geo.with_location(located).select(*TICKET_FIELDS, "location"), target)
+    documents = geo.with_location(located).select(*TICKET_FIELDS, "location")
+    return publish_stored(documents, target or current_path(spark, root, "map_documents_uncached"))

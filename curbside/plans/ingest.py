@@ -2,7 +2,7 @@
 
 Jobs take a session and the warehouse folder holding ``summons_messages``
 (and ``parking_tickets`` / ``address_points`` where they need them). Tables
-they write go to fresh folders in the session's shared work folder.
+they write overwrite the current version in the session's shared work folder.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from curbside.operators.dedupe import MESSAGE_ORDER, duplicate_keys, earliest_pe
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.reports import issue_day
 from curbside.operators.silver import prepare_addresses, prepare_tickets
-from curbside.plans.linkage import addresses_table, tickets_table, write_and_read
+from curbside.plans.linkage import addresses_table, overwrite, tickets_table
 from curbside.schemas import SHORT_FIELDS, TICKET_FIELDS
 from curbside.session import new_output
+from curbside.sources.current import CurrentTable, current_path
 from curbside.sources.messages import decode_json, decoded_ok, quarantined
 from curbside.sources.tables import read_named, spread, write_table
 
@@ -52,15 +53,14 @@ def ingest_tickets(spark: SparkSession, messages: DataFrame, bronze_path: str, w
 
     The decoded log is written to ``work`` first so that every later step
     reads it instead of decoding again. Duplicate ids are counted before
-    deduplication. ``bronze_path`` must be new; the date range and row count of
-    what landed there are recorded in ``work`` as ``summary``.
+    deduplication. The table at ``bronze_path`` is overwritten (see ``CurrentTable``); the date
+    range and row count of what landed there are recorded in ``work``, a new folder, as ``summary``.
     """
     write_table(decode_json(messages), f"{work}/decoded")
     decoded = spark.read.parquet(f"{work}/decoded")
     write_table(quarantined(decoded), f"{work}/quarantine")
     write_table(duplicate_keys(decoded_ok(decoded), "summons_number", "messages"), f"{work}/duplicates")
-    write_table(bronze_rows(decoded), bronze_path)
-    bronze = spark.read.parquet(bronze_path)
+    bronze = CurrentTable(spark, bronze_path).replace(bronze_rows(decoded))
     write_table(ingest_summary(bronze), f"{work}/summary")
     return IngestResult(
         bronze=bronze,
@@ -73,7 +73,7 @@ def ingest_tickets(spark: SparkSession, messages: DataFrame, bronze_path: str, w
 def ingest_tickets_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The bronze ticket table: one row per summons number from the message log."""
     result = ingest_tickets(
-        spark, messages_table(spark, root), new_output(spark, "bronze"), new_output(spark, "ingest")
+        spark, messages_table(spark, root), current_path(spark, root, "bronze_tickets"), new_output(spark, "ingest")
     )
     return result.bronze
 
@@ -82,20 +82,19 @@ def land_short_tickets(spark: SparkSession, messages: DataFrame, path: str, quar
     """Land every decodable message in the 8-field short layout, without deduplication.
 
     The decoded log is staged once; undecodable messages go to ``quarantine``
-    and the rest to a new raw ticket table at ``path``, which is returned.
+    and the rest overwrites the raw ticket table at ``path``, which is returned.
     """
     staged = f"{quarantine}-decoded"
     write_table(decode_json(messages, SHORT_FIELDS, [], id_field=None), staged)
     decoded = spark.read.parquet(staged)
     write_table(quarantined(decoded), quarantine)
-    write_table(decoded_ok(decoded).select(*SHORT_FIELDS), path)
-    return spark.read.parquet(path)
+    return CurrentTable(spark, path).replace(decoded_ok(decoded).select(*SHORT_FIELDS))
 
 
 def ingest_tickets_short(spark: SparkSession, root: str) -> DataFrame:
     """Every decodable message in the 8-field short layout, without deduplication."""
     return land_short_tickets(
-        spark, messages_table(spark, root), new_output(spark, "raw_tickets"), new_output(spark, "quarantine")
+        spark, messages_table(spark, root), current_path(spark, root, "raw_tickets"), new_output(spark, "quarantine")
     )
 
 
@@ -148,14 +147,14 @@ def merge_tickets(existing: DataFrame, new_rows: DataFrame, key: str = "summons_
 
 
 def merge_messages_into_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the deduplicated message batch into the landed tickets, written to a new table."""
-    new_rows = write_and_read(spark, bronze_rows(decoded_messages(spark, root)), "new_tickets")
+    """Upsert the deduplicated message batch into the landed tickets; the result overwrites the merged table."""
+    new_rows = overwrite(spark, root, bronze_rows(decoded_messages(spark, root)), "new_tickets")
     merged = merge_tickets(tickets_table(spark, root), new_rows)
-    return write_and_read(spark, merged, "tickets_merged")
+    return overwrite(spark, root, merged, "tickets_merged")
 
 
 def gold_from_messages(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the log, deduplicate, link every ticket to coordinates, write the gold table."""
     bronze = ingest_tickets_bronze(spark, root)
     gold = link.match_cascade(prepare_tickets(bronze), prepare_addresses(addresses_table(spark, root)))
-    return write_and_read(spark, gold, "gold_from_messages")
+    return overwrite(spark, root, gold, "gold_from_messages")

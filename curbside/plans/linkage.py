@@ -13,8 +13,8 @@ from curbside.operators import link, reports
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.silver import eligible_addresses, prepare_addresses, prepare_tickets
 from curbside.schemas import TICKET_FIELDS
-from curbside.session import new_output
-from curbside.sources.tables import read_named, spread, write_table
+from curbside.sources.current import CurrentTable, current_path
+from curbside.sources.tables import read_named, spread
 
 
 def tickets_table(spark: SparkSession, root: str) -> DataFrame:
@@ -50,11 +50,9 @@ def gold_frame(spark: SparkSession, root: str, max_gap: int = 4) -> DataFrame:
     )
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, name: str, files: int | None = None) -> DataFrame:
-    """Write ``df`` as a new table in the work folder and return it read back."""
-    path = new_output(spark, name)
-    write_table(df, path, files=files)
-    return spark.read.parquet(path)
+def overwrite(spark: SparkSession, root: str, df: DataFrame, name: str, files: int | None = None) -> DataFrame:
+    """Make ``df`` the current version of table ``name`` and return it read back."""
+    return CurrentTable(spark, current_path(spark, root, name)).replace(df, files)
 
 
 def silver_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +62,12 @@ def silver_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_tickets(spark: SparkSession, root: str) -> DataFrame:
     """Every ticket row with its normalized keys and issuer type; written as a table."""
-    return write_and_read(spark, silver_tickets_frame(spark, root), "silver_tickets")
+    return overwrite(spark, root, silver_tickets_frame(spark, root), "silver_tickets")
 
 
 def match_cascade(spark: SparkSession, root: str) -> DataFrame:
     """The gold table: EXACT, else FUZZY within 4, else NONE; written as a table."""
-    return write_and_read(spark, gold_frame(spark, root), "gold")
+    return overwrite(spark, root, gold_frame(spark, root), "gold")
 
 
 def map_ready_tickets(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ SILVER_ADDRESSES_SQL = silver_addresses_cte()
 
 SILVER_TICKETS_SQL = silver_tickets_cte()
 
-_ELIGIBLE = """SELECT * FROM addr
+ELIGIBLE = """SELECT * FROM addr
     WHERE st_name <> '' AND h_num_addr <> '' AND boro_name IS NOT NULL
       AND longitude IS NOT NULL AND latitude IS NOT NULL"""
 
@@ -30,7 +30,7 @@ def cascade_sql(source: str = "parking_tickets", prelude: str = "") -> str:
     return f"""
 WITH {prelude}
 addr AS ({silver_addresses_cte()}),
-elig AS ({_ELIGIBLE}),
+elig AS ({ELIGIBLE}),
 t AS (SELECT row_number() OVER () AS rid, s.* FROM ({silver_tickets_cte(source)}) s),
 exact AS (
     SELECT t.rid, e.longitude, e.latitude, e.h_num_addr, 0::BIGINT AS house_dist
@@ -127,7 +127,7 @@ FROM t LEFT JOIN addr a
   ON t.st_name_norm = a.st_name AND t.h_num_norm = a.h_num_addr AND t.boro_norm = a.boro_name"""
 
 NEARBY_CANDIDATES_SQL = f"""
-WITH addr AS ({silver_addresses_cte()}), elig AS ({_ELIGIBLE}), t AS ({silver_tickets_cte()})
+WITH addr AS ({silver_addresses_cte()}), elig AS ({ELIGIBLE}), t AS ({silver_tickets_cte()})
 SELECT t.summons_number, t.st_name_norm, t.boro_norm, t.h_num_norm, e.h_num_addr, e.longitude, e.latitude,
        CAST(abs(TRY_CAST(t.h_num_norm AS BIGINT) - TRY_CAST(e.h_num_addr AS BIGINT)) AS INTEGER) AS house_dist
 FROM t JOIN elig e ON t.st_name_norm = e.st_name AND t.boro_norm = e.boro_name
@@ -137,19 +137,19 @@ WHERE t.st_name_norm <> '' AND t.h_num_norm <> '' AND t.boro_norm <> 'UNKNOWN'
   AND TRY_CAST(t.h_num_norm AS BIGINT) % 2 = TRY_CAST(e.h_num_addr AS BIGINT) % 2"""
 
 AMBIGUOUS_ADDRESS_KEYS_SQL = f"""
-WITH addr AS ({silver_addresses_cte()}), elig AS ({_ELIGIBLE})
+WITH addr AS ({silver_addresses_cte()}), elig AS ({ELIGIBLE})
 SELECT st_name, h_num_addr, boro_name, count(DISTINCT (longitude, latitude)) AS points
 FROM elig GROUP BY ALL HAVING count(DISTINCT (longitude, latitude)) >= 2"""
 
 INFER_UNKNOWN_BOROUGH_SQL = f"""
-WITH addr AS ({silver_addresses_cte()}), elig AS ({_ELIGIBLE}), t AS ({silver_tickets_cte()}),
+WITH addr AS ({silver_addresses_cte()}), elig AS ({ELIGIBLE}), t AS ({silver_tickets_cte()}),
 one AS (SELECT st_name, min(boro_name) AS boro FROM elig GROUP BY st_name HAVING count(DISTINCT boro_name) = 1)
 SELECT t.summons_number, t.violation_county, t.st_name_norm, one.boro AS inferred_borough
 FROM t LEFT JOIN one ON t.st_name_norm = one.st_name
 WHERE t.boro_norm = 'UNKNOWN' AND t.st_name_norm <> ''"""
 
 WIDER_GAP_PROFILE_SQL = f"""{_GOLD},
-addr AS ({silver_addresses_cte()}), elig AS ({_ELIGIBLE}),
+addr AS ({silver_addresses_cte()}), elig AS ({ELIGIBLE}),
 unplaced AS (
     SELECT row_number() OVER () AS rid, * FROM gold
     WHERE match_type = 'NONE' AND st_name_norm <> '' AND boro_norm <> 'UNKNOWN'

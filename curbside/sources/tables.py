@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from curbside.sources.current import CurrentTable
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` inside a warehouse folder."""
@@ -71,29 +74,27 @@ def write_table(df: DataFrame, path: str, files: int | None = None, mode: str =
     df.write.mode(mode).parquet(path)
 
 
-def publish_documents(df: DataFrame, target: str | dict, id_column: str = "summons_number") -> str | None:
-    """Publish map documents keyed by ``id_column`` so a republish replaces them.
+def document_folder(spark: SparkSession, target: str) -> CurrentTable:
+    """The documents published to a folder, as JSON lines keyed by ``_id``."""
+    return CurrentTable(spark, target, key="_id", layout="json")
 
-    A dict target holds search-index connector options (``es.resource`` and
-    node settings) and needs that connector on the class path; documents are
-    upserted by id. A string target is a folder: each publish writes the
-    same documents as JSON lines, with the key in ``_id``, to a new
-    ``published-<time>-<id>`` folder inside it, and the newest folder is the
-    current set. Nothing already there is removed. Returns that folder.
-    """
-    import time
-    import uuid
 
-    from pyspark.sql import functions as F
+def publish_documents(
+    df: DataFrame, target: str | dict, id_column: str = "summons_number", removed: DataFrame | None = None
+) -> None:
+    """Publish map documents keyed by ``id_column``: each takes the place of the one with its key.
 
+    A dict target holds search-index connector options (``es.resource`` and
+    node settings) and needs that connector on the class path. A string target is a folder that
+    holds the documents as JSON lines; ``document_folder(spark, target).read()`` gives the current ones, one per key.
+    Documents whose key is in ``removed`` are taken out.
+    """
     if isinstance(target, dict):
-        (
-            df.write.format("es")
-            .options(**{"es.mapping.id": id_column, "es.write.operation": "upsert", **target})
-            .mode("append")
-            .save()
-        )
-        return None
-    folder = f"{target.rstrip('/')}/published-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    df.withColumn("_id", F.col(id_column)).write.json(folder)
-    return folder
+        index = lambda rows, how: rows.write.format("es").options(
+            **{"es.mapping.id": id_column, "es.write.operation": how, **target}).mode("append").save()
+        index(df, "upsert")
+        if removed is not None:
+            index(removed.select(id_column), "delete")
+        return
+    gone = None if removed is None else removed.select(F.col(id_column).alias("_id"))
+    document_folder(df.sparkSession, target).change(df.withColumn("_id", F.col(id_column)), gone)

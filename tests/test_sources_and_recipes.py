@@ -1,5 +1,6 @@
 """Table sources and sinks, address layouts and the recipe joins."""
 
+import glob
 import json
 import os
 
@@ -8,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from curbside.operators.layouts import address_dimension
 from curbside.operators.recipes import match_exact
-from curbside.sources.tables import publish_documents, read_csv, read_or_empty, spread, write_table
+from curbside.sources.tables import document_folder, publish_documents, read_csv, read_or_empty, spread, write_table
 
 TICKETS = "summons_number string, house_number string, street_name string, violation_county string"
 
@@ -47,16 +48,15 @@ def test_read_or_empty_only_for_missing_paths(spark, scratch):
     assert read_or_empty(spark, f"{scratch}/t", schema).count() == 2
 
 
-def test_publish_documents_keyed_and_versioned(spark, scratch):
-    docs = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "summons_number string, lat double")
+def test_republished_documents_replace_those_with_their_key(spark, scratch):
+    docs = lambda *rows: spark.createDataFrame(rows, "summons_number string, lat double")
     target = f"{scratch}/docs"
-    first = publish_documents(docs, target)
-    second = publish_documents(docs.where("summons_number = 'A'"), target)
-    assert first != second and sorted(os.listdir(target)) == sorted(p.rsplit("/", 1)[-1] for p in (first, second))
-    lines = [json.loads(x) for f in os.listdir(second) if f.endswith(".json") for x in open(f"{second}/{f}")]
-    assert [d["_id"] for d in lines] == ["A"]
-    with pytest.raises(Exception):
-        write_table(docs, first)  # an existing table is never replaced
+    publish_documents(docs(("A", 1.0), ("B", 2.0), ("C", 3.0)), target)
+    publish_documents(docs(("A", 4.0), ("A", 4.0)), target, removed=docs(("C", None)))
+    current = document_folder(spark, target).read()
+    assert sorted((r["_id"], r.lat) for r in current.collect()) == [("A", 4.0), ("B", 2.0)]
+    first = glob.glob(f"{target}/rows-*/*.json")[0]
+    assert "_id" in json.loads(open(first).readline())
 
 
 def test_spread_only_rebalances_narrow_scans(spark):
