@@ -1,10 +1,12 @@
-"""Coordinates from WKT point text."""
+"""Coordinates from WKT point text, and distances between them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARTH_RADIUS_M = 6_371_000
+
 # Exactly 'POINT (x y)' with single spaces; x and y of digits, '-' and '.'.
 STRICT_POINT = r"^POINT \(([-\d.]+) ([-\d.]+)\)\z"
 # Any spaces around the parentheses and one or more between the numbers.
@@ -31,6 +33,13 @@ def point(c: Column | str, strict: bool = True) -> tuple[Column, Column]:
     return F.when(both, x), F.when(both, y)
 
 
+def metres_between(lat: Column, lon: Column, to_lat: Column, to_lon: Column) -> Column:
+    """Great-circle distance in metres between two positions in degrees."""
+    lat, lon, to_lat, to_lon = (F.radians(c) for c in (lat, lon, to_lat, to_lon))
+    half = F.pow(F.sin((to_lat - lat) / 2), 2) + F.cos(lat) * F.cos(to_lat) * F.pow(F.sin((to_lon - lon) / 2), 2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
+
+
 def geometry_class(c: Column | str) -> Column:
     """'strict', 'tolerant', 'unparsed' or 'missing' for a WKT point text."""
     c = F.col(c) if isinstance(c, str) else c

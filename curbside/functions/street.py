@@ -79,8 +79,9 @@ V6_RULES: list[tuple[str, str]] = [
 # and is left out). Types: EXPRESSWAY, EXP -> EXPY; ROAD -> RD; PLACE -> PL;
 # STREET, STRE, STR, SAINT -> ST; AVENUE, AVEN -> AVE; PARKWAY, PKY, PK -> PKWY;
 # BOULEVARD, BOULEV, BLV -> BLVD.
+INTERSECTION = " (@|&|/| AT | CORNER OF | CONER OF )"
 V7_RULES: list[tuple[str, str]] = [
-    (" (@|&|/| AT | CORNER OF | CONER OF ).*$", ""),
+    (f"{INTERSECTION}.*$", ""),
     ("^(NB|SB|EB|WB|N/B|S/B|E/B|W/B|NORTHBOUND|SOUTHBOUND|EASTBOUND|WESTBOUND) ", ""),
     ("^(N/S OF|S/S OF|E/S OF|W/S OF|R/O|C/O|OPP|FRONT OF|REAR OF|F/O|B/O) ", ""),
     (whole_words("6 AVE", "SIXTH AVE"), "AVE OF THE AMERICAS"),

@@ -21,14 +21,15 @@ def prepare_addresses(
     geometry: str = "the_geom",
     distinct: bool = True,
     carry: tuple[str, ...] = (),
+    position: tuple[str, str] | None = None,
 ) -> DataFrame:
     """(st_name, h_num_addr, boro_name, longitude, latitude) of every address point.
 
     Street key under ``profile``, digits house key, borough name from the code,
-    coordinates from the strict WKT form, then the ``carry`` columns as they
-    are. Distinct rows by default.
+    coordinates from the strict WKT form, or from the (longitude, latitude) columns named in
+    ``position``, then the ``carry`` columns as they are. Distinct rows by default.
     """
-    lon, lat = point(F.col(geometry), strict=True)
+    lon, lat = map(F.col, position) if position else point(F.col(geometry), strict=True)
     out = addresses.select(
         street_key(F.col(street), profile).alias("st_name"),
         house_key(F.col(house), "digits").alias("h_num_addr"),

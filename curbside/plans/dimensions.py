@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.borough import county_to_borough
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.layouts import address_dimension
 from curbside.plans.linkage import addresses_table, overwrite, tickets_table
@@ -95,6 +96,31 @@ def unknown_violation_codes(spark: SparkSession, root: str) -> DataFrame:
     return totals.join(codes, totals["code_number"] == codes["number"], "left_anti").select("violation_code", "tickets")
 
 
+def check_ticket_fines(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each ticket's recorded fine is one that the code table sets for its borough.
+
+    Manhattan has two fines per code, and tickets do not say which part they are from, so both are allowed there
+    and where the borough is unknown. ``status`` is 'unknown_code', 'no_fine', 'agrees' or 'differs'.
+    """
+    tickets = tickets_table(spark, root)
+    codes = read_named(spark, root, "violation_codes").select(
+        F.col("violation_code").alias("number"), F.col("fine_manhattan_below_96").alias("below"), F.col("fine_other_areas").alias("other"))
+    codes = broadcast_if_small(codes)
+    boro = county_to_borough("violation_county", "v7")
+    joined = tickets.withColumn("boro_norm", boro).join(codes, code_number(F.col("violation_code")) == codes["number"], "left")
+    both = F.col("boro_norm").isin("MANHATTAN", "UNKNOWN")
+    below = F.when(both, F.col("below"))
+    # A plain decimal number; as text it has no exponent and no sign but a leading one.
+    text = F.trim("fine_amount")
+    fine = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), text.try_cast("decimal(38,10)"))
+    agrees = (fine == F.col("other")) | F.coalesce(fine == below, F.lit(False))
+    status = (
+        F.when(F.col("number").isNull(), "unknown_code").when(fine.isNull(), "no_fine").when(agrees, "agrees").otherwise("differs"))
+    return joined.select(
+        "summons_number", "violation_code", "boro_norm", "fine_amount",
+        F.least(F.col("other"), below).alias("min_fine"), F.greatest(F.col("other"), below).alias("max_fine"), status.alias("status"))
+
+
 def ingest_addresses(spark: SparkSession, source: str, path: str, layout: str = "portal") -> DataFrame:
     """Land address points as the address dimension at ``path``; returns the landed table.
 

@@ -27,3 +27,15 @@ UNKNOWN_VIOLATION_CODES_SQL = f"""
 WITH t AS ({_TOTALS})
 SELECT violation_code, tickets FROM t
 WHERE NOT EXISTS (SELECT 1 FROM violation_codes c WHERE c.violation_code = t.code_number)"""
+
+_FINE = "CASE WHEN regexp_full_match(trim(fine_amount, ' '), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN TRY_CAST(fine_amount AS DECIMAL(38, 10)) END"
+
+CHECK_TICKET_FINES_SQL = f"""
+WITH t AS (
+    SELECT summons_number, t.violation_code, {k.county_v7('violation_county')} AS boro_norm, fine_amount, {_FINE} AS fine, c.violation_code AS code,
+           fine_other_areas AS other, CASE WHEN boro_norm IN ('MANHATTAN', 'UNKNOWN') THEN fine_manhattan_below_96 ELSE other END AS below
+    FROM parking_tickets t LEFT JOIN violation_codes c ON c.violation_code = TRY_CAST(trim(t.violation_code, ' ') AS BIGINT)
+)
+SELECT summons_number, violation_code, boro_norm, fine_amount, least(other, below) AS min_fine, greatest(other, below) AS max_fine,
+       CASE WHEN code IS NULL THEN 'unknown_code' WHEN fine IS NULL THEN 'no_fine' WHEN fine IN (other, below) THEN 'agrees' ELSE 'differs' END AS status
+FROM t"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.borough import county_to_borough
 from curbside.functions.geocode import geocode_query, lookup_wanted
+from curbside.functions.geometry import metres_between
 from curbside.operators import enrich as geo
 from curbside.operators.joins import broadcast_if_small
 from curbside.plans.linkage import address_rows, addresses_table, gold_frame, tickets_table
@@ -23,8 +24,6 @@ from curbside.sources.current import current_path
 from curbside.sources.messages import decode_json, decoded_ok
 from curbside.sources.tables import publish_documents, read_named, read_or_empty, table_path
 
-EARTH_RADIUS_M = 6_371_000
-
 
 def cache_table(spark: SparkSession, root: str) -> DataFrame:
     """The persistent geocode cache of the warehouse; empty before the first run."""
@@ -111,10 +110,7 @@ def placement_accuracy(spark: SparkSession, root: str) -> DataFrame:
     gold = gold_frame(spark, root).where(F.col("match_type") != "NONE")
     same = [gold[c].eqNullSafe(known[c]) for c in keys]
     pairs = gold.join(known, same).select("match_type", "boro_norm", "latitude", "longitude", "cached")
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    to_lat, to_lon = F.radians("cached.lat"), F.radians("cached.lon")
-    half = F.pow(F.sin((to_lat - lat) / 2), 2) + F.cos(lat) * F.cos(to_lat) * F.pow(F.sin((to_lon - lon) / 2), 2)
-    metres = 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    metres = metres_between(F.col("latitude"), F.col("longitude"), F.col("cached.lat"), F.col("cached.lon"))
     return pairs.withColumn("metres", metres).groupBy("match_type", "boro_norm").agg(
         F.count(F.lit(1)).alias("compared"), F.avg("metres").alias("mean_m"),
         F.median("metres").alias("median_m"), F.max("metres").alias("max_m"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from curbside.plans.addresses_sql import metres_sql
 from curbside.plans.linkage_sql import ELIGIBLE, MATCH_CASCADE_SQL
-from curbside.plans.sqlkeys import silver_addresses_cte, silver_tickets_cte
+from curbside.plans.sqlkeys import county_v7, house_digits, silver_addresses_cte, silver_tickets_cte, street_v7
 from curbside.schemas import TICKET_FIELDS
 
 # The distance function counts bytes, so a letter outside ASCII is made one sign.
@@ -66,3 +67,40 @@ spots AS (
     UNION ALL SELECT * EXCLUDE (place) FROM cached WHERE place = 1 AND rid NOT IN (SELECT rid FROM corrected)
 )
 SELECT {_FIELDS}, struct_pack(lat := s.lat, lon := s.lon) AS location, placed_by FROM gold JOIN spots s USING (rid)"""
+
+_MARK = "' (@|&|/| AT | CORNER OF | CONER OF )'"
+_AFTER = f"substr(u, strpos(u, regexp_extract(u, {_MARK})) + length(regexp_extract(u, {_MARK})))"
+
+PLACE_CORNER_TICKETS_SQL = f"""
+WITH addr AS ({silver_addresses_cte()}), elig AS ({ELIGIBLE}),
+n AS (
+    SELECT row_number() OVER () AS rid, *, {street_v7(_AFTER)} AS cross_street
+    FROM (SELECT *, upper(trim(street_name, ' ')) AS u FROM ({MATCH_CASCADE_SQL}) WHERE match_type = 'NONE')
+    WHERE regexp_matches(u, {_MARK})
+),
+corners AS (SELECT DISTINCT boro_norm, st_name_norm, cross_street FROM n WHERE st_name_norm <> cross_street),
+pairs AS (
+    SELECT c.*, a.longitude, a.latitude, {metres_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS corner_m
+    FROM corners c JOIN elig a ON a.boro_name = boro_norm AND a.st_name = st_name_norm
+                   JOIN elig b ON b.boro_name = boro_norm AND b.st_name = cross_street
+),
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY boro_norm, st_name_norm, cross_street ORDER BY round(corner_m, 6), longitude, latitude) AS place
+    FROM pairs
+)
+SELECT n.summons_number, n.street_name, n.boro_norm, n.issuer_type, n.st_name_norm AS main_street, n.cross_street,
+       b.longitude, b.latitude, b.corner_m
+FROM n JOIN best b ON place = 1 AND b.boro_norm = n.boro_norm AND b.st_name_norm = n.st_name_norm AND b.cross_street = n.cross_street"""
+
+_KEYS = f"""{street_v7('street_name')} AS st, {house_digits('house_number')} AS h, {county_v7('violation_county')} AS b"""
+
+SHARE_GEOCODES_SQL = f"""
+WITH located AS (SELECT *, {_KEYS} FROM geo_cache WHERE coords.lat IS NOT NULL AND coords.lon IS NOT NULL),
+triples AS (SELECT *, {_KEYS} FROM (SELECT DISTINCT house_number, street_name, violation_county FROM parking_tickets))
+SELECT house_number, street_name, violation_county,
+       (SELECT struct_pack(lat := l.coords.lat, lon := l.coords.lon) FROM located l WHERE l.st = t.st AND l.h = t.h AND l.b = t.b
+        ORDER BY l.coords.lat, l.coords.lon LIMIT 1) AS coords
+FROM triples t
+WHERE st <> '' AND h <> '' AND b <> 'UNKNOWN' AND EXISTS (SELECT 1 FROM located l WHERE l.st = t.st AND l.h = t.h AND l.b = t.b)
+  AND NOT EXISTS (SELECT 1 FROM located l WHERE l.house_number IS NOT DISTINCT FROM t.house_number
+      AND l.street_name IS NOT DISTINCT FROM t.street_name AND l.violation_county IS NOT DISTINCT FROM t.violation_county)"""

@@ -36,10 +36,25 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """CSV with a header row; the given schema, else inferred types."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+# Quotes inside a field are doubled and backslashes are plain text. An empty field is NULL, a quoted empty one is ''.
+# Line breaks and surrounding spaces belong to a field. Times are instants with their offset, to the microsecond.
+CSV_FORMAT = {
+    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """CSV files with a header row, in ``CSV_FORMAT``; without a schema every column is text.
+
+    With a schema, a header with other names or another order, and a row that does not fit, are errors. A
+    file is read by one task, as a quoted field may hold line breaks.
+    """
+    # The reader turns an empty field into this mark and the mark into NULL; by default '' is the mark, and lost.
+    reader = spark.read.options(**CSV_FORMAT, nullValue="\0")
+    if schema is not None:
+        reader = reader.schema(schema).options(enforceSchema="false", mode="FAILFAST")
     return reader.csv(path)
 
 

@@ -3,6 +3,8 @@
 import pytest
 
 from curbside.plans import (
+    addresses,
+    addresses_sql,
     dimensions,
     dimensions_sql,
     geocoding,
@@ -11,6 +13,8 @@ from curbside.plans import (
     ingest_sql,
     linkage,
     linkage_sql,
+    placement,
+    placement_sql,
     profiling,
     profiling_sql,
     recipes,
@@ -64,6 +68,13 @@ PAIRS = {
     "gold_from_messages": (ingest.gold_from_messages, ingest_sql.GOLD_FROM_MESSAGES_SQL),
     "load_address_dimension": (dimensions.load_address_dimension, dimensions_sql.LOAD_ADDRESS_DIMENSION_SQL),
     "load_violation_codes": (dimensions.load_violation_codes, dimensions_sql.LOAD_VIOLATION_CODES_SQL),
+    "current_address_table": (addresses.current_address_table, addresses_sql.CURRENT_ADDRESS_TABLE_SQL),
+    "update_map_addresses": (addresses.update_map_addresses, addresses_sql.UPDATE_MAP_ADDRESSES_SQL),
+    "suggest_street_aliases": (placement.suggest_street_aliases, placement_sql.SUGGEST_STREET_ALIASES_SQL),
+    "best_ticket_locations": (placement.best_ticket_locations, placement_sql.BEST_TICKET_LOCATIONS_SQL),
+    "place_corner_tickets": (placement.place_corner_tickets, placement_sql.PLACE_CORNER_TICKETS_SQL),
+    "share_geocodes": (placement.share_geocodes, placement_sql.SHARE_GEOCODES_SQL),
+    "check_ticket_fines": (dimensions.check_ticket_fines, dimensions_sql.CHECK_TICKET_FINES_SQL),
     "violation_code_summary": (dimensions.violation_code_summary, dimensions_sql.VIOLATION_CODE_SUMMARY_SQL),
     "unknown_violation_codes": (dimensions.unknown_violation_codes, dimensions_sql.UNKNOWN_VIOLATION_CODES_SQL),
     "geocode_cache_misses": (geocoding.geocode_cache_misses, geocoding_sql.GEOCODE_CACHE_MISSES_SQL),
