@@ -62,10 +62,8 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document into pieces, decode them and tell whether text and ids are as they should be."""
     model = tokenizer_path("piece_bpe_32k.model")
-    docs = read_named(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = sentencepieces.encode_pieces(docs, model, keep_text=True)
-    return sentencepieces.decode_pieces(encoded, model).select(
-        "doc_id", "n_tokens", F.crc32("tokens").alias("ids_crc32"), "parity", (F.col("decoded") == F.col("text")).alias("round_trip"))
+    encoded = sentencepieces.encode_pieces(read_named(spark, root, "documents"), model, verify=True)
+    return encoded.select("doc_id", "n_tokens", F.crc32("tokens").alias("ids_crc32"), "parity", "round_trip")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

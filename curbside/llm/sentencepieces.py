@@ -7,6 +7,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -122,15 +123,39 @@ def build_tokenizer(model: Model, with_prefix: bool = True):
 _CUT = re.compile("(?<=[^ ])(?= )")
 
 
-class PieceCodec:
-    """One worker's encoder and decoder; remembers segments whose ids differ from SentencePiece's own."""
+class PieceTable:
+    """What each id stands for: all that decoding needs."""
+
+    def __init__(self, model: Model):
+        byte = [bytes([int(p[3:5], 16)]) if kind == BYTE else None for p, _, kind in model.pieces]
+        shown = [b or (b"" if kind == CONTROL else p.replace(MARK, " ").encode()) for b, (p, _, kind) in zip(byte, model.pieces)]
+        self.lengths = np.array([len(s) for s in shown])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer(b"".join(shown), dtype=np.uint8)
+        self.prefix = model.dummy_prefix
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        take = np.repeat(self.starts[ids] - np.cumsum(lengths) + lengths, lengths)
+        take += np.arange(len(take))
+        data = self.letters[take].tobytes()
+        return data[1:] if self.prefix and data[:1] == b" " else data
+
+
+def _read_model(path: str) -> Model:
+    with open(path, "rb") as file:
+        return parse_model(file.read())
+
+
+class PieceEncoder:
+    """One worker's encoder; remembers segments whose ids differ from SentencePiece's own."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         import sentencepiece
 
-        with open(path, "rb") as file:
-            model = parse_model(file.read())
+        model = _read_model(path)
+        self.table = PieceTable(model)
         self.check = sentencepiece.SentencePieceProcessor(model_file=path)
         # Texts may be cut before a space only if no piece reaches over one and no rule looks across.
         inner = any(MARK in p.lstrip(MARK) for p, _, _ in model.pieces)
@@ -138,12 +163,6 @@ class PieceCodec:
         self.tokenizer = build_tokenizer(model, with_prefix=self.whole)
         self.differs: set[str] = set()
         self.encoder = SegmentEncoder(self._split, self._encode)
-        byte = [bytes([int(p[3:5], 16)]) if kind == BYTE else None for p, _, kind in model.pieces]
-        shown = [b or (b"" if kind == CONTROL else p.replace(MARK, " ").encode()) for b, (p, _, kind) in zip(byte, model.pieces)]
-        self.lengths = np.array([len(s) for s in shown])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.letters = np.frombuffer(b"".join(shown), dtype=np.uint8)
-        self.prefix = model.dummy_prefix
 
     def _split(self, text: str) -> list[str]:
         if self.whole or not text:
@@ -167,37 +186,32 @@ class PieceCodec:
     def agrees(self, text: str) -> bool:
         return not self.differs or self.differs.isdisjoint(self._split(text))
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        lengths = self.lengths[ids]
-        take = np.repeat(self.starts[ids] - np.cumsum(lengths) + lengths, lengths)
-        take += np.arange(len(take))
-        data = self.letters[take].tobytes()
-        return data[1:] if self.prefix and data[:1] == b" " else data
-
 
-_CODECS: dict[str, PieceCodec] = {}
+@cache
+def _encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(path)
 
 
-def _codec(path: str) -> PieceCodec:
-    if path not in _CODECS:
-        _CODECS[path] = PieceCodec(path)
-    return _CODECS[path]
+@cache
+def _table(path: str) -> PieceTable:
+    return PieceTable(_read_model(path))
 
 
-def encode_pieces(docs: DataFrame, model: str, keep_text: bool = False) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, verify: bool = False) -> DataFrame:
     """Ids of every text of ``docs`` (doc_id, text) by the SentencePiece file ``model``.
 
     Columns: doc_id, n_tokens, tokens (little-endian unsigned 32-bit integers) and
     parity: whether SentencePiece itself gives the same ids. Each distinct
     segment is encoded by both libraries once per worker. No start or end id is
-    added. A null or empty text has no tokens. ``keep_text`` adds the text; other columns are left out.
+    added. A null or empty text has no tokens. ``verify`` adds round_trip: whether the ids decode
+    to the text, with null as an empty one. Other columns are left out.
     """
     ship_library(docs.sparkSession)
     fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("tokens", pa.binary()), ("parity", pa.bool_())]
-    schema = pa.schema(fields + [("text", pa.string())] * keep_text)
+    schema = pa.schema(fields + [("round_trip", pa.bool_())] * verify)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model)
+        codec = _encoder(model)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for lo, hi in in_slices(texts):
@@ -206,10 +220,13 @@ def encode_pieces(docs: DataFrame, model: str, keep_text: bool = False) -> DataF
                 tokens = [data[b - 4 * n : b] for b, n in zip(stops.tolist(), counts.tolist())]
                 parity = [codec.agrees(t) for t in texts[lo:hi]]
                 columns = [batch.column(0)[lo:hi], pa.array(counts), pa.array(tokens, pa.binary()), pa.array(parity)]
-                yield pa.RecordBatch.from_arrays(columns + [batch.column(1)[lo:hi]] * keep_text, schema=schema)
+                if verify:
+                    back = (codec.table.decode(np.frombuffer(t, "<u4")) for t in tokens)
+                    columns.append(pa.array([b == t.encode() for b, t in zip(back, texts[lo:hi])]))
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, n_tokens long, tokens binary, parity boolean" + ", text string" * keep_text)
+    return rows.mapInArrow(run, "doc_id long, n_tokens long, tokens binary, parity boolean" + ", round_trip boolean" * verify)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -218,7 +235,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(tokens):
-        codec = _codec(model)
-        return tokens.map(lambda t: None if t is None else codec.decode(np.frombuffer(t, "<u4")).decode("utf-8", "replace"))
+        table = _table(model)
+        return tokens.map(lambda t: None if t is None else table.decode(np.frombuffer(t, "<u4")).decode("utf-8", "replace"))
 
     return encoded.withColumn("decoded", decode("tokens"))

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from curbside.llm import exact_dedup, line_dedup, neighbours, packing, sentencepieces, token_files, toxicity
+from curbside.llm import exact_dedup, jobs, line_dedup, neighbours, packing, sentencepieces, token_files, toxicity
 from helpers import data_dir
 
 SCHEMA = "doc_id long, text string, source string"
@@ -221,3 +221,16 @@ def test_empty_tables(empty):
 
 def test_checksum_is_unsigned():
     assert token_files.crc32(np.array([1, 2], np.uint16)) == zlib.crc32(np.array([1, 2], "<u4").tobytes())
+
+
+def test_every_document_comes_back_from_its_pieces(spark):
+    import sentencepiece
+
+    own = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    texts = dict(spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("doc_id", "text").collect())
+    rows = jobs.sentencepiece_round_trip(spark, data_dir("odd")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = own.encode(texts[row.doc_id] or "")
+        assert (row.n_tokens, row.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        assert row.parity and row.round_trip
