@@ -9,7 +9,7 @@ from curbside.functions.borough import borough_of_code, county_to_borough, issue
 from curbside.functions.geometry import point
 from curbside.functions.house import house_key
 from curbside.functions.street import street_key
-from curbside.operators.joins import BROADCAST_MAX_ROWS
+from curbside.operators.joins import fits_broadcast
 
 
 def prepare_addresses(
@@ -67,16 +67,15 @@ def with_street_key(
     source: str,
     out: str,
     profile: str = "v7",
-    max_names: int = BROADCAST_MAX_ROWS,
     rows: int | None = None,
 ) -> DataFrame:
     """``df`` with the street key of column ``source`` added as ``out``.
 
     Street names repeat heavily, so the rewrite chain runs once per distinct
     name and the keys are attached with a broadcast join, as long as the
-    distinct names are proven to number at most ``max_names`` (``rows``, the
+    distinct names are proven to fit a broadcast (``rows``, the
     row count of ``df`` when the caller knows it, is such a proof when small
-    enough; otherwise the distinct names are counted). With more names the
+    enough; otherwise the distinct names are measured). With more names the
     chain runs on every row instead; both ways give the same key.
     """
     names = (
@@ -85,8 +84,7 @@ def with_street_key(
         .groupBy("_name")
         .agg(F.min("_name").alias("_text"))
     )
-    proven = rows is not None and rows <= max_names
-    if not proven and names.limit(max_names + 1).count() > max_names:
+    if not fits_broadcast(names, bound=rows):
         return df.withColumn(out, street_key(F.col(source), profile))
     # The key reads the aggregate's output, not the grouping column, so
     # filters the optimizer infers on the key stay above the aggregation and

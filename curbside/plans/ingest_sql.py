@@ -27,13 +27,20 @@ def decoded_sql(fields: list[str], integers: list[str]) -> str:
 _FULL = decoded_sql(TICKET_FIELDS, INTEGER_FIELDS)
 _COLUMNS = ", ".join(TICKET_FIELDS)
 
-BRONZE_SQL = f"""
+
+
+def one_per_ticket(direction: str) -> str:
+    """The fields of each summons number's first message; with DESC, of its last."""
+    order = ", ".join(f"{c} {direction}" for c in ("msg_time", "topic_partition", "msg_offset"))
+    return f"""
     SELECT {_COLUMNS} FROM (
-        SELECT *, row_number() OVER (PARTITION BY summons_number
-                                     ORDER BY msg_time, topic_partition, msg_offset) AS rn
+        SELECT *, row_number() OVER (PARTITION BY summons_number ORDER BY {order}) AS rn
         FROM ({_FULL}) WHERE ok AND summons_number IS NOT NULL)
     WHERE rn = 1"""
 
+
+BRONZE_SQL = one_per_ticket("ASC")
+
 INGEST_TICKETS_BRONZE_SQL = BRONZE_SQL
 
 INGEST_TICKETS_SHORT_SQL = f"""

@@ -32,25 +32,14 @@ def archive_ticket_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_ticket_stream(
-    spark: SparkSession, root: str, link_addresses: bool = True, quarantine: str | None = None
-) -> TicketStream:
+def run_ticket_stream(spark: SparkSession, root: str, link_addresses: bool = True, latest: bool = False) -> TicketStream:
     """Run the streaming ingest (and linkage) until the message log is drained."""
     lookup = None
     if link_addresses:
         lookup = new_output(spark, "served_houses")
         write_table(link.served_houses(prepare_addresses(addresses_table(spark, root))), lookup)
-    stream = TicketStream(
-        spark,
-        bronze_log=new_output(spark, "bronze_log"),
-        gold_log=new_output(spark, "gold_log"),
-        tier_changes=new_output(spark, "tier_changes"),
-        lookup=lookup,
-    )
-    quarantine = quarantine or new_output(spark, "quarantine")
-    queries = stream.start(message_stream(spark, root), new_output(spark, "checkpoint"), quarantine)
-    for query in queries:
-        query.awaitTermination()
+    stream = TicketStream(spark, new_output(spark, "ticket_stream"), lookup, latest)
+    stream.start(message_stream(spark, root), new_output(spark, "checkpoint")).awaitTermination()
     return stream
 
 
@@ -61,10 +50,7 @@ def stream_ingest_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The messages the streaming ingest has set aside, with the reason, once the log is drained."""
-    folder = new_output(spark, "quarantine")
-    run_ticket_stream(spark, root, link_addresses=False, quarantine=folder)
-    columns = "topic_partition int, msg_offset bigint, msg_time timestamp, value string, reason string"
-    return spark.read.schema(columns).parquet(folder)
+    return run_ticket_stream(spark, root, link_addresses=False).quarantine()
 
 
 def stream_match_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -75,3 +61,8 @@ def stream_match_cascade(spark: SparkSession, root: str) -> DataFrame:
 def stream_tier_counts(spark: SparkSession, root: str) -> DataFrame:
     """The running per-tier counts once the log is drained."""
     return run_ticket_stream(spark, root).tier_counts()
+
+
+def stream_current_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The gold table with each ticket's latest version: corrections replace its fields, position and tier."""
+    return run_ticket_stream(spark, root, latest=True).gold()

@@ -14,8 +14,9 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,16 +33,17 @@ def current_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 class CurrentTable:
-    """The table at ``path``; with a ``key``, rows can also be changed one by one.
+    """The table at ``path``; with ``key`` columns, rows can also be changed one by one.
 
-    Of several rows with one key, the one with the greatest ``order`` columns is current, then
-    the one written last. Without ``order``, the last write alone decides. A NULL key is a key like any other.
-    ``layout`` is the file format, such as parquet or json. After ``compact_after`` changes, they are merged into one version.
+    Of several rows with one key, the one with the greatest ``order`` columns is current (with ``earliest``, the
+    smallest), then the one written last. Without ``order``, the last write alone decides. A NULL key is a key like any
+    other. ``layout`` is the file format, such as parquet or json. After ``compact_after`` changes, they are merged into one
+    version; with None, that is left to calls of ``compact``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, order: tuple[str, ...] = (),
-                 layout: str = "parquet", compact_after: int = 20):
-        self.spark, self.path, self.key, self.order = spark, path.rstrip("/"), key, list(order)
+    def __init__(self, spark: SparkSession, path: str, key: tuple[str, ...] = (), order: tuple[str, ...] = (),
+                 earliest: bool = False, layout: str = "parquet", compact_after: int | None = 20):
+        self.spark, self.path, self.key, self.order, self.earliest = spark, path.rstrip("/"), list(key), list(order), earliest
         self.layout, self.compact_after = layout, compact_after
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -118,9 +120,9 @@ class CurrentTable:
         """Put ``rows`` in the place of those with the same key, and take out the keys in ``removed``."""
         written = rows.withColumn(REMOVED, F.lit(False))
         if removed is not None:
-            written = written.unionByName(removed.select(self.key).withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+            written = written.unionByName(removed.select(*self.key).withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
         self._file(self._write(written), full=False)
-        if len(self._parts()[1]) > self.compact_after:
+        if self.compact_after is not None and len(self._parts()[1]) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
@@ -129,8 +131,19 @@ class CurrentTable:
         full, changes, last, unsettled = self._parts()
         self._file(self._write(self._merged(full, changes)), full=True, covers=last, unsettled=unsettled)
 
-    def _same_key(self, left: DataFrame, right: DataFrame) -> Column:
-        return left[self.key].eqNullSafe(right["_key"])
+    def _changes(self, changes: list[dict]) -> DataFrame:
+        """All changed rows with the place of their write in time; folders of one schema are read together."""
+        place = F.create_map(*[F.lit(x) for age, rows in enumerate(changes, start=1) for x in (rows["folder"], age)])
+        by_schema: dict[str, list[dict]] = {}
+        for rows in changes:
+            by_schema.setdefault(json.dumps(rows["schema"]), []).append(rows)
+        parts = []
+        for same in by_schema.values():
+            reader = self.spark.read.format(self.layout).schema(StructType.fromJson(same[0]["schema"]))
+            part = reader.load([f"{self.path}/{rows['folder']}" for rows in same])
+            folder = F.regexp_extract("_metadata.file_path", "rows-[0-9a-f]{32}", 0)
+            parts.append(part.withColumn(AGE, F.element_at(place, folder)))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -143,20 +156,18 @@ class CurrentTable:
         base = self._read(full) if full else None
         if not changes:
             return base
-        changed = None
-        for age, rows in enumerate(changes, start=1):
-            part = self._read(rows).withColumn(AGE, F.lit(age))
-            changed = part if changed is None else changed.unionByName(part, allowMissingColumns=True)
-        kept = None
+        changed, kept = self._changes(changes), None
+        own = F.struct(*self.key)
         if base is not None:
-            keys = broadcast_if_small(changed.select(F.col(self.key).alias("_key")).distinct())
-            kept = base.join(keys, self._same_key(base, keys), "left_anti")
+            keys = broadcast_if_small(changed.select(own.alias("_key")).distinct())
+            kept = base.join(keys, own.eqNullSafe(F.col("_key")), "left_anti")
             if self.order:
-                rivals = base.join(keys, self._same_key(base, keys), "left_semi")
+                rivals = base.join(keys, own.eqNullSafe(F.col("_key")), "left_semi")
                 rivals = rivals.withColumns({AGE: F.lit(0), REMOVED: F.lit(False)})
                 changed = changed.unionByName(rivals, allowMissingColumns=True)
         columns = [c for c in changed.columns if c not in (AGE, REMOVED)]
-        newest = changed.groupBy(F.col(self.key).alias("_key")).agg(
-            F.max_by(F.struct(*columns, REMOVED), F.struct(*self.order, AGE)).alias("_row"))
+        row = F.struct(*columns, REMOVED)
+        best = F.min_by(row, F.struct(*self.order, -F.col(AGE))) if self.earliest else F.max_by(row, F.struct(*self.order, AGE))
+        newest = changed.groupBy(own.alias("_key")).agg(best.alias("_row"))
         newest = newest.where(~F.col(f"_row.{REMOVED}")).select(*[F.col("_row")[c].alias(c) for c in columns])
         return newest if kept is None else kept.unionByName(newest, allowMissingColumns=True)

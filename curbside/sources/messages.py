@@ -69,19 +69,30 @@ def quote_numbers(text: Column) -> Column:
     return F.when(text.rlike(r'"\s*:\s*-?\d+[.eE]'), F.regexp_replace(text, f"{between}({number})", '$1"$2"')).otherwise(text)
 
 
-def one_object(text: Column, schema: StructType) -> Column:
-    """``text`` as ``schema`` if it is exactly one JSON object, else NULL.
+def fixed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with ``columns`` computed once per row, here.
+
+    The optimizer otherwise repeats a costly expression wherever its column is used, in filters above all. It does
+    not look into the rows that a generator makes, so each row is made from a list of one.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def one_object(df: DataFrame, text: str, schema: StructType, out: str) -> DataFrame:
+    """``df`` with column ``text`` read into ``out`` as ``schema`` if it is exactly one JSON object, else NULL.
 
     The JSON reader stops after the first value and ignores what follows. So the
     text is read as the only item of a list and as the only field of an
     object: whatever follows the first value breaks at least one of the two.
     """
+    text = F.col(text)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), strict)
     whole = StructType([StructField("item", StringType()), StructField(CORRUPT, StringType())])
     field = F.from_json(F.concat(F.lit('{"item":'), text, F.lit("}")), whole, {**strict, "columnNameOfCorruptRecord": CORRUPT})
-    starts = text.rlike(r"^\s*\{")
-    return F.when(starts & (F.size(items) == 1) & field[CORRUPT].isNull(), F.get(items, F.lit(0)))
+    read = fixed(df, _items=items, _field=field)
+    good = text.rlike(r"^\s*\{") & (F.size("_items") == 1) & F.col("_field")[CORRUPT].isNull()
+    return read.withColumn(out, F.when(good, F.get("_items", F.lit(0)))).drop("_items", "_field")
 
 
 def decode_json(
@@ -98,9 +109,9 @@ def decode_json(
     quoted whole numbers, else NULL. Message columns in ``keep`` are kept.
     """
     text = payload_text(F.col("value"))
-    parsed = one_object(quote_numbers(text), StructType([StructField(f, StringType()) for f in fields]))
     kept = [c for c in keep if c in messages.columns]
-    staged = messages.select(*kept, text.alias("_text"), parsed.alias("_msg"))
+    quoted = fixed(messages.select(*kept, text.alias("_text")), _quoted=quote_numbers(F.col("_text")))
+    staged = one_object(quoted, "_quoted", StructType([StructField(f, StringType()) for f in fields]), "_msg")
     values = [
         (F.col("_msg")[f].try_cast("int") if f in integer_fields else F.col("_msg")[f]).alias(f)
         for f in fields

@@ -91,7 +91,7 @@ def write_table(df: DataFrame, path: str, files: int | None = None, mode: str =
 
 def document_folder(spark: SparkSession, target: str) -> CurrentTable:
     """The documents published to a folder, as JSON lines keyed by ``_id``."""
-    return CurrentTable(spark, target, key="_id", layout="json")
+    return CurrentTable(spark, target, key=("_id",), layout="json")
 
 
 def publish_documents(

@@ -1,23 +1,10 @@
-"""Streaming ticket pipeline: decode, quarantine, deduplicate, link, count.
-
-One stateful query keeps, per summons number, the earliest message seen so
-far (by message time, partition, offset) in the state store, as a streaming
-``min`` aggregation, so the choice survives restarts and matches the batch
-ingest exactly. It also keeps the micro-batch time at which each summons
-number was first and last seen. Each micro-batch hands the survivors it touched to
-:meth:`TicketStream.process_batch`, which appends them to the bronze log,
-links them to the static address lookup into the gold log and records
-per-tier count changes. Only summons numbers first seen in an earlier batch
-can retract an earlier survivor; their previous rows are read from the gold
-log, which is partitioned by batch and by a hash bucket of the summons
-number so that this lookup reads only the buckets it needs. Every output of
-a batch goes to a folder named for its batch id and is overwritten on
-replay, so a batch re-run after a failure leaves the same files. Batch ids start
-anew with each checkpoint, so the outputs belong to the checkpoint that began them.
-
-The logs keep a row each time a summons number's survivor is emitted;
-:func:`current_rows` reduces a log to one row per summons number, which is
-what the bronze and gold tables hold.
+"""Streaming ticket pipeline: decode, quarantine, keep one message per ticket, link it to an address.
+
+Each micro-batch is decoded once, reduced to one message per summons number and put into tables
+keyed by summons number (see ``CurrentTable``), with the message's time and place in the log. Those
+decide which row is current, so neither the order of arrival, nor the size of batches, nor a batch that is
+repeated after a failure changes the result. A batch reads no earlier rows and keeps no state: its work
+depends on its own size alone.
 """
 
 from __future__ import annotations
@@ -28,143 +15,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.operators import link
-from curbside.operators.dedupe import MESSAGE_ORDER, earliest_per_key
+from curbside.operators import link, reports
+from curbside.operators.dedupe import MESSAGE_ORDER
 from curbside.operators.joins import broadcast_if_small
 from curbside.operators.silver import ticket_keys
 from curbside.schemas import TICKET_FIELDS, gold_columns
+from curbside.sources.current import CurrentTable
 from curbside.sources.messages import decode_json, decoded_ok, quarantined
-from curbside.sources.tables import path_exists
-
-# Hash buckets of the summons number in the gold log.
-GOLD_BUCKETS = 16
-
-
-def bucket_of(summons: str = "summons_number"):
-    return F.pmod(F.xxhash64(F.col(summons)), F.lit(GOLD_BUCKETS)).cast("int")
-
-
-def current_rows(log: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per summons number from a log: the earliest message's row."""
-    return earliest_per_key(log, "summons_number", MESSAGE_ORDER, columns)
-
-
-def tier_counts_from_changes(changes: DataFrame) -> DataFrame:
-    """Current per-tier counts: the sum of all recorded changes, tiers with rows only."""
-    totals = changes.groupBy("match_type").agg(
-        F.sum("tickets").cast("bigint").alias("tickets"),
-        F.sum("officer_tickets").cast("bigint").alias("officer_tickets"),
-        F.sum("map_ready").cast("bigint").alias("map_ready"),
-    )
-    return totals.where(F.col("tickets") != 0)
 
 
 @dataclass
 class TicketStream:
-    """Paths of one streaming pipeline; ``lookup`` is the served-house table of the address points."""
+    """One streaming pipeline and the tables in ``folder`` that it keeps.
+
+    ``lookup`` is the path of the served-house table of the address points; without it there is no gold table.
+    A ticket's ``latest`` message is current, or else its earliest, as in the batch ingest. Readers merge what was
+    written since the tables were last compacted, so call :meth:`compact` from time to time.
+    """
 
     spark: SparkSession
-    bronze_log: str
-    gold_log: str
-    tier_changes: str
+    folder: str
     lookup: str | None = None
+    latest: bool = False
 
-    def survivors(self, messages: DataFrame) -> DataFrame:
-        """The running earliest message per summons number, as a streaming aggregation."""
-        ok = decoded_ok(decode_json(messages))
-        payload = [F.col(c).alias(f"_o{i}") for i, c in enumerate(MESSAGE_ORDER)] + [F.col(c) for c in TICKET_FIELDS]
-        # Within a micro-batch the current timestamp is that batch's time.
-        best = ok.withColumn("_seen", F.current_timestamp()).groupBy("summons_number").agg(
-            F.min(F.struct(*payload)).alias("_best"),
-            F.min("_seen").alias("_first_seen"),
-            F.max("_seen").alias("_last_seen"),
-        )
-        return best.select(
-            *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(MESSAGE_ORDER)],
-            *[F.col(f"_best.{c}").alias(c) for c in TICKET_FIELDS],
-            "_first_seen",
-            "_last_seen",
-        )
+    def table(self, name: str) -> CurrentTable:
+        if name == "quarantine":
+            return CurrentTable(self.spark, f"{self.folder}/{name}", key=("topic_partition", "msg_offset"), compact_after=None)
+        return CurrentTable(
+            self.spark, f"{self.folder}/{name}", key=("summons_number",), order=MESSAGE_ORDER, earliest=not self.latest, compact_after=None)
 
-    def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+    def process_batch(self, batch: DataFrame, epoch: int | None = None) -> None:
+        decoded = decode_json(batch).persist()
         try:
-            batch.drop("_first_seen", "_last_seen").write.mode("overwrite").parquet(f"{self.bronze_log}/epoch={epoch}")
-            if self.lookup is not None:
-                self._link_batch(batch, epoch)
+            self.table("quarantine").change(quarantined(decoded))
+            order, row = F.struct(*MESSAGE_ORDER), F.struct(*MESSAGE_ORDER, *TICKET_FIELDS)
+            best = F.max_by(row, order) if self.latest else F.min_by(row, order)
+            tickets = decoded_ok(decoded).groupBy(F.col("summons_number").alias("_id")).agg(best.alias("_row")).select("_row.*")
+            if self.lookup is None:
+                self.table("bronze").change(tickets)
+            else:
+                lookup = broadcast_if_small(self.spark.read.parquet(self.lookup))
+                self.table("gold").change(link.join_served(tickets.withColumns(ticket_keys()), lookup))
         finally:
-            batch.unpersist()
-
-    def _link_batch(self, batch: DataFrame, epoch: int) -> None:
-        lookup = broadcast_if_small(self.spark.read.parquet(self.lookup))
-        gold = link.join_served(batch.withColumns(ticket_keys()), lookup).withColumn("bucket", bucket_of())
-        gold.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.gold_log}/epoch={epoch}"
-        )
-        written = self.spark.read.parquet(f"{self.gold_log}/epoch={epoch}")
-        changes = self._counts(written, 1)
-        # Every id in the batch was last seen in this batch; one first seen earlier may retract.
-        seen_before = written.where(F.col("_first_seen") < F.col("_last_seen")).select("summons_number", "bucket")
-        earlier = self._log_before(self.gold_log, epoch)
-        if earlier is not None and seen_before.limit(1).count() > 0:
-            buckets = [r.bucket for r in seen_before.select("bucket").distinct().collect()]
-            candidates = earlier.where(F.col("bucket").isin(buckets))
-            touched = candidates.join(broadcast_if_small(seen_before.select("summons_number")), "summons_number", "left_semi")
-            changes = changes.unionByName(self._counts(current_rows(touched, gold_columns()), -1))
-        changes.groupBy("match_type").agg(
-            F.sum("tickets").alias("tickets"),
-            F.sum("officer_tickets").alias("officer_tickets"),
-            F.sum("map_ready").alias("map_ready"),
-        ).write.mode("overwrite").parquet(f"{self.tier_changes}/epoch={epoch}")
-
-    def _log_before(self, log: str, epoch: int) -> DataFrame | None:
-        if not path_exists(self.spark, log):
-            return None
-        return self.spark.read.parquet(log).where(F.col("epoch") < epoch).drop("epoch")
-
-    @staticmethod
-    def _counts(gold: DataFrame, sign: int) -> DataFrame:
-        officer = F.col("issuer_type") == "OFFICER"
-        placed = F.col("match_type").isin("EXACT", "FUZZY")
-        return gold.groupBy("match_type").agg(
-            (F.count(F.lit(1)) * sign).alias("tickets"),
-            (F.count_if(officer) * sign).alias("officer_tickets"),
-            (F.count_if(officer & placed) * sign).alias("map_ready"),
-        )
-
-    def start(self, messages: DataFrame, checkpoint: str, quarantine: str, trigger: dict | None = None) -> list[StreamingQuery]:
-        """Start the survivor query and the quarantine query over the same message stream.
-
-        A new checkpoint over existing outputs is an error: it would number its
-        batches from zero and write over theirs.
-        """
-        if path_exists(self.spark, self.bronze_log) and not path_exists(self.spark, f"{checkpoint}/survivors/offsets"):
-            raise ValueError(f"{self.bronze_log} was written from another checkpoint than {checkpoint}; use new output folders")
-        trigger = trigger or {"availableNow": True}
-        main = (
-            self.survivors(messages)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.process_batch)
-            .option("checkpointLocation", f"{checkpoint}/survivors")
-            .trigger(**trigger)
+            decoded.unpersist()
+
+    def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Process ``messages`` from where ``checkpoint`` stopped; by default until none are left."""
+        if not self.table("quarantine").exists():
+            self.process_batch(self.spark.createDataFrame([], messages.schema))  # the tables exist before the first message
+        return (
+            messages.writeStream.foreachBatch(self.process_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
-        side = (
-            quarantined(decode_json(messages))
-            .writeStream.format("parquet")
-            .option("path", quarantine)
-            .option("checkpointLocation", f"{checkpoint}/quarantine")
-            .outputMode("append")
-            .trigger(**trigger)
-            .start()
-        )
-        return [main, side]
+
+    def compact(self) -> None:
+        """Merge what was written into one version of each table."""
+        for name in ("quarantine", "bronze" if self.lookup is None else "gold"):
+            self.table(name).compact()
+
+    def quarantine(self) -> DataFrame:
+        return self.table("quarantine").read()
 
     def bronze(self) -> DataFrame:
-        return current_rows(self.spark.read.parquet(self.bronze_log).drop("epoch"), TICKET_FIELDS)
+        """One row per summons number, with the 37 ticket fields of its current message."""
+        return self.table("bronze" if self.lookup is None else "gold").read().select(*TICKET_FIELDS)
 
     def gold(self) -> DataFrame:
-        return current_rows(self.spark.read.parquet(self.gold_log).drop("epoch", "bucket"), gold_columns())
+        """The current tickets with their keys and the address that the cascade gives them."""
+        return self.table("gold").read().select(*gold_columns())
 
     def tier_counts(self) -> DataFrame:
-        return tier_counts_from_changes(self.spark.read.parquet(self.tier_changes).drop("epoch"))
+        return reports.tier_counts(self.gold())

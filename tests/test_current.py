@@ -38,14 +38,14 @@ def test_an_entry_cut_off_while_written_is_skipped(spark, scratch):
     table = CurrentTable(spark, f"{scratch}/t")
     table.replace(rows(spark, ("a", 1, 0)))
     with open(f"{scratch}/t/{LOG}/000000000002", "w") as file:
-        file.write('{"rows": {"folder": "x"  # deliberately cut off, made up for the test
+        file.write('{"rows": {')  # deliberately cut off, made up for the test
     assert found(table.read()) == [("a", 1, 0)]
     table.replace(rows(spark, ("a", 2, 0)))
     assert found(table.read()) == [("a", 2, 0)]
 
 
 def test_changes_by_key(spark, scratch):
-    table = CurrentTable(spark, f"{scratch}/t", key="id", compact_after=3)
+    table = CurrentTable(spark, f"{scratch}/t", key=("id",), compact_after=3)
     table.change(rows(spark, ("a", 1, 0), ("b", 1, 0), (None, 1, 0)))
     table.change(rows(spark, ("a", 2, 0)), removed=rows(spark, ("b", 0, 0)))
     assert found(table.read()) == sorted([("a", 2, 0), (None, 1, 0)], key=repr)
@@ -59,7 +59,7 @@ def test_changes_by_key(spark, scratch):
 
 
 def test_older_rows_change_nothing_where_an_order_is_given(spark, scratch):
-    table = CurrentTable(spark, f"{scratch}/t", key="id", order=("at",))
+    table = CurrentTable(spark, f"{scratch}/t", key=("id",), order=("at",))
     table.change(rows(spark, ("a", 1, 5)))
     table.change(rows(spark, ("a", 2, 3), ("b", 2, 3)))
     assert found(table.read()) == [("a", 1, 5), ("b", 2, 3)]
@@ -68,8 +68,15 @@ def test_older_rows_change_nothing_where_an_order_is_given(spark, scratch):
     assert found(table.read()) == [("a", 1, 5), ("b", 3, 4)]
 
 
+def test_the_smallest_order_can_win(spark, scratch):
+    table = CurrentTable(spark, f"{scratch}/t", key=("id", "value"), order=("at",), earliest=True, compact_after=None)
+    for at in (5, 3, 4):
+        table.change(rows(spark, ("a", 1, at), (None, 1, at)))
+    assert found(table.read()) == sorted([("a", 1, 3), (None, 1, 3)], key=repr)
+
+
 def test_writers_at_the_same_time_lose_no_change(spark, scratch):
-    table = CurrentTable(spark, f"{scratch}/t", key="id", compact_after=4)
+    table = CurrentTable(spark, f"{scratch}/t", key=("id",), compact_after=4)
     table.replace(rows(spark, ("start", 0, 0)))
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(lambda i: table.change(rows(spark, (f"w{i}", i, 0))), range(12)))

@@ -137,3 +137,10 @@ def test_points_inside_other_text_are_no_points(spark):
     texts = ["POINT (1 2)", "MULTIPOINT (1 2)", "POINT (1 2) x", "POINT (1 2)\n"]
     df = spark.createDataFrame([(t,) for t in texts], "g string")
     assert [r[0] for r in df.select(point("g")[0]).collect()] == [1.0, None, None, None]
+
+
+def test_each_message_is_parsed_once(spark):
+    decoded = decode_json(edge_messages(spark))
+    for df in (quarantined(decoded), decoded_ok(decoded).groupBy("summons_number").count(), decoded_ok(decoded).select("issue_date")):
+        # One parse reads the fields, the other makes sure that nothing follows the object.
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2

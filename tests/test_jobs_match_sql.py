@@ -92,6 +92,7 @@ PAIRS = {
     "stream_quarantine": (streams.stream_quarantine, streams_sql.STREAM_QUARANTINE_SQL),
     "stream_match_cascade": (streams.stream_match_cascade, streams_sql.STREAM_MATCH_CASCADE_SQL),
     "stream_tier_counts": (streams.stream_tier_counts, streams_sql.STREAM_TIER_COUNTS_SQL),
+    "stream_current_gold": (streams.stream_current_gold, streams_sql.STREAM_CURRENT_GOLD_SQL),
 }
 
 

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from curbside.operators import link
+from curbside.operators.joins import fits_broadcast
 from curbside.operators.silver import prepare_addresses, prepare_tickets
 from curbside.schemas import TICKET_FIELDS
 
@@ -182,3 +183,22 @@ def test_cascade_equals_row_by_row_statement(spark):
     a_local = [(r.st_name, r.h_num_addr, r.boro_name, r.longitude, r.latitude) for r in silver_a.collect()]
     assert got == brute_force_cascade(t_local, a_local)
     assert {v[0] for v in got.values()} == {"EXACT", "FUZZY", "NONE"}
+
+
+def test_broadcasts_are_bounded_by_bytes(spark):
+    short, long = spark.range(1000).selectExpr("'x' AS name"), spark.range(1000).selectExpr("repeat('x', 5000) AS name")
+    assert fits_broadcast(short, max_bytes=1_000_000) and not fits_broadcast(long, max_bytes=1_000_000)
+    assert fits_broadcast(long, max_bytes=1_000_000, bound=10)  # a caller's bound is taken as it is
+
+
+def test_the_addresses_of_a_large_city_are_broadcast(spark):
+    size = 1_000_000
+    addresses = spark.range(size).selectExpr(
+        "concat('LONG NAMED ', id % 5000, ' ST') AS st_name", "CAST(2 * (id div 5000) + id % 2 AS string) AS h_num_addr",
+        "'BROOKLYN' AS boro_name", "-73.0D - id / 1e7 AS longitude", "40.0D AS latitude")
+    tickets = spark.range(1000).selectExpr(
+        "concat('LONG NAMED ', id % 5000, ' ST') AS st_name_norm", "'21' AS h_num_norm", "'BROOKLYN' AS boro_norm")
+    gold = link.match_cascade(tickets, addresses, address_rows=size)
+    plan = gold._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert gold.where("match_type <> 'NONE'").count() == 500  # every other street has even numbers only

@@ -55,8 +55,8 @@ def test_republished_documents_replace_those_with_their_key(spark, scratch):
     publish_documents(docs(("A", 4.0), ("A", 4.0)), target, removed=docs(("C", None)))
     current = document_folder(spark, target).read()
     assert sorted((r["_id"], r.lat) for r in current.collect()) == [("A", 4.0), ("B", 2.0)]
-    first = glob.glob(f"{target}/rows-*/*.json")[0]
-    assert "_id" in json.loads(open(first).readline())
+    lines = [line for path in glob.glob(f"{target}/rows-*/*.json") for line in open(path)]
+    assert len(lines) == 6 and all("_id" in json.loads(line) for line in lines)
 
 
 def test_spread_only_rebalances_narrow_scans(spark):

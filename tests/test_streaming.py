@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators import link
@@ -36,14 +35,13 @@ def addresses(spark):
     )
 
 
-def pipeline(spark, scratch, lookup):
-    return TicketStream(spark, f"{scratch}/bronze", f"{scratch}/gold", f"{scratch}/tiers", lookup)
+def pipeline(spark, scratch, lookup, latest=False):
+    return TicketStream(spark, f"{scratch}/tables", lookup, latest)
 
 
-def run(spark, stream, source, scratch):
+def run(spark, stream, source, scratch, checkpoint="ck"):
     messages = read_messages(spark, source, stream=True, maxFilesPerTrigger=1, recursiveFileLookup=True)
-    for query in stream.start(messages, f"{scratch}/ck", f"{scratch}/quarantine"):
-        query.awaitTermination()
+    stream.start(messages, f"{scratch}/{checkpoint}").awaitTermination()
 
 
 def test_archive_resumes_without_loss_or_repeats(spark, scratch):
@@ -86,7 +84,9 @@ def test_stream_matches_batch_and_handles_late_earlier_messages(spark, scratch):
     assert tiers == {"FUZZY": (1, 1, 1), "NONE": (2, 2, 0)}
     batch = bronze_rows(decode_json(spark.read.option("recursiveFileLookup", True).parquet(src)))
     assert sorted(map(tuple, stream.bronze().collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
-    assert os.path.isdir(f"{scratch}/quarantine")
+    assert stream.quarantine().count() == 0
+    stream.compact()
+    assert {r.match_type: r.tickets for r in stream.tier_counts().collect()} == {"FUZZY": 1, "NONE": 2}
 
 
 def test_quarantine_stream_sets_bad_messages_aside(spark, scratch):
@@ -95,7 +95,7 @@ def test_quarantine_stream_sets_bad_messages_aside(spark, scratch):
     write_files(spark, src, [[message(0, 1, "A", "10"), bad]])
     stream = pipeline(spark, scratch, None)
     run(spark, stream, src, scratch)
-    assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["malformed"]
+    assert [r.reason for r in stream.quarantine().collect()] == ["malformed"]
     assert stream.bronze().where(F.col("summons_number") == "A").count() == 1
 
 
@@ -105,7 +105,7 @@ def test_batch_without_its_last_commit_is_repeated(spark, scratch):
     write_files(spark, src, [[message(0, 30, "A", "10")], [message(1, 40, "B", "N"), message(2, 5, "A", "99")]])
     stream = pipeline(spark, scratch, lookup)
     run(spark, stream, src, scratch)
-    commits = f"{scratch}/ck/survivors/commits"
+    commits = f"{scratch}/ck/commits"
     last = max(n for n in os.listdir(commits) if n.isdigit())
     os.remove(f"{commits}/{last}")
     os.remove(f"{commits}/.{last}.crc")
@@ -114,11 +114,30 @@ def test_batch_without_its_last_commit_is_repeated(spark, scratch):
     assert {r.match_type: r.tickets for r in stream.tier_counts().collect()} == {"NONE": 2}
 
 
-def test_outputs_belong_to_one_checkpoint(spark, scratch):
+def test_another_checkpoint_over_the_same_tables_changes_nothing(spark, scratch):
     src = f"{scratch}/src"
-    write_files(spark, src, [[message(0, 1, "A", "10")]])
+    write_files(spark, src, [[message(0, 9, "A", "10")], [message(1, 1, "A", "12"), message(2, 1, "B", "12")]])
     stream = pipeline(spark, scratch, None)
     run(spark, stream, src, scratch)
-    messages = read_messages(spark, src, stream=True, recursiveFileLookup=True)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        stream.start(messages, f"{scratch}/other", f"{scratch}/quarantine2")
+    before = sorted(map(tuple, stream.bronze().collect()), key=repr)
+    run(spark, stream, src, scratch, checkpoint="other")
+    assert sorted(map(tuple, stream.bronze().collect()), key=repr) == before and len(before) == 2
+
+
+def test_a_correction_replaces_fields_position_and_tier(spark, scratch):
+    lookup, src = f"{scratch}/lookup", f"{scratch}/src"
+    link.served_houses(prepare_addresses(addresses(spark))).write.parquet(lookup)
+    stream = pipeline(spark, scratch, lookup, latest=True)
+    rows = lambda: {r.summons_number: (r.house_number, r.match_type) for r in stream.gold().collect()}
+    write_files(spark, src, [[message(0, 30, "A", "10"), message(1, 31, "B", "99")]])
+    run(spark, stream, src, scratch)
+    assert rows() == {"A": ("10", "EXACT"), "B": ("99", "NONE")}
+    stream.compact()
+    # B is corrected; an older message about A comes late; a later one about A lacks the house.
+    write_files(spark, f"{src}/more", [[message(2, 40, "B", "12"), message(3, 5, "A", "12")]])
+    run(spark, stream, src, scratch)
+    assert rows() == {"A": ("10", "EXACT"), "B": ("12", "FUZZY")}
+    write_files(spark, f"{src}/last", [[message(4, 50, "A", None)]])
+    run(spark, stream, src, scratch)
+    assert rows() == {"A": (None, "NONE"), "B": ("12", "FUZZY")}
+    assert {r.match_type: r.tickets for r in stream.tier_counts().collect()} == {"FUZZY": 1, "NONE": 1}
