@@ -2,7 +2,7 @@
 
 Files are scanned with Spark's ``binaryFile`` source and decoded on
 executors with ``mapInPandas``, so many workbooks decode in parallel, one
-file per row batch. Each workbook must fit in a task's memory. Values are
+file at a time and its rows as a stream; the packed file and its shared texts must fit in a task's memory. Values are
 converted to the caller's schema by header name; a workbook that cannot be
 read is reported in the ``error`` column of :func:`decode_workbooks`.
 """
@@ -13,6 +13,8 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -27,6 +29,10 @@ REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+BATCH = 10_000  # rows converted at a time
+
+
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
     index = 0
@@ -35,19 +41,41 @@ def _column_index(ref: str) -> int:
     return index - 1
 
 
+def _text(node: ElementTree.Element) -> str:
+    """The text of a string item: plain or in runs, without reading aids; _xHHHH_ stands for a character XML cannot hold."""
+    parts = [*node.findall(f"{MAIN}t"), *node.findall(f"{MAIN}r/{MAIN}t")]
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in parts))
+
+
 def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    """What a cell holds, as text; None for an empty cell, '' for one with an empty text."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{MAIN}t"))
+        node = cell.find(f"{MAIN}is")
+        return None if node is None else _text(node)
     value = cell.find(f"{MAIN}v")
-    if value is None or value.text is None:
+    if value is None:
         return None
     if kind == "s":
         return shared[int(value.text)]
-    return value.text
+    return value.text or ("" if kind == "str" else None)
+
+
+def _finished(source, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements named ``tag`` as they end, each freed when the next one is asked for."""
+    parents: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(source, events=("start", "end")):
+        if event == "start":
+            parents.append(element)
+            continue
+        parents.pop()
+        if element.tag == f"{MAIN}{tag}":
+            yield element
+            if parents:
+                parents[-1].remove(element)
 
 
-def first_sheet_rows(data: bytes) -> list[list[str | None]]:
+def first_sheet_rows(data: bytes) -> Iterator[list[str | None]]:
     """Rows of the first worksheet as text, in sheet order, gaps filled with None."""
     with zipfile.ZipFile(io.BytesIO(data)) as book:
         workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
@@ -58,64 +86,65 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
         sheet_path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
         shared: list[str] = []
         if "xl/sharedStrings.xml" in book.namelist():
-            strings = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = ["".join(t.text or "" for t in si.iter(f"{MAIN}t")) for si in strings.iter(f"{MAIN}si")]
-        sheet = ElementTree.fromstring(book.read(sheet_path))
-    rows = []
-    for row in sheet.iter(f"{MAIN}row"):
-        values: dict[int, str | None] = {}
-        for position, cell in enumerate(row.iter(f"{MAIN}c")):
-            ref = cell.get("r")
-            values[_column_index(ref) if ref else position] = _cell_text(cell, shared)
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+            with book.open("xl/sharedStrings.xml") as file:
+                shared = [_text(item) for item in _finished(file, "si")]
+        with book.open(sheet_path) as file:
+            for row in _finished(file, "row"):
+                values: dict[int, str | None] = {}
+                for position, cell in enumerate(row.iter(f"{MAIN}c")):
+                    ref = cell.get("r")
+                    values[_column_index(ref) if ref else position] = _cell_text(cell, shared)
+                yield [values.get(i) for i in range(max(values) + 1 if values else 0)]
 
 
 def _convert(text: str | None, kind):
-    if text is None or text == "":
+    """A cell's text as a value of ``kind``; whole numbers keep all their digits."""
+    if text is None or isinstance(kind, StringType):
+        return text
+    if not text.strip():
         return None
     if isinstance(kind, (LongType, IntegerType)):
-        number = float(text)
-        return int(number) if number.is_integer() else None
-    if isinstance(kind, DoubleType):
-        return float(text)
-    return text
+        number = Decimal(text.strip())
+        return int(number) if number == number.to_integral_value() else None
+    return float(text) if isinstance(kind, DoubleType) else text
+
+
+def _frames(rows: Iterator[list[str | None]], schema: StructType) -> Iterator[pd.DataFrame]:
+    """The rows below the header as frames of ``schema``; rows without any value are skipped."""
+    header = [(h or "").strip() for h in next(rows, [])]
+    position = {h: i for i, h in enumerate(header)}
+    missing = [n for n in schema.fieldNames() if n not in position]
+    if missing:
+        raise ValueError(f"missing columns {missing}")
+    filled = (row for row in rows if any(v is not None for v in row))
+    while part := list(islice(filled, BATCH)):
+        columns = {}
+        for field in schema:
+            at = position[field.name]
+            values = [_convert(row[at] if at < len(row) else None, field.dataType) for row in part]
+            whole = isinstance(field.dataType, (LongType, IntegerType))
+            columns[field.name] = pd.array(values, dtype="Int64") if whole else pd.Series(values, dtype=object)
+        yield pd.DataFrame(columns)
 
 
 def decode_workbooks(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of the first sheet of every workbook under ``path``, by header name.
 
-    Adds ``source_file`` and ``error``: a workbook that cannot be read gives
-    one row carrying only its name and the error.
+    Adds ``source_file`` and ``error``: a workbook that cannot be read to its end gives
+    one row more with only its name and the error.
     """
     ship_library(spark)
     out_schema = StructType([*schema.fields, StructField("source_file", StringType()), StructField("error", StringType())])
-    names = schema.fieldNames()
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for file_path, content in zip(pdf["path"], pdf["content"]):
                 try:
-                    rows = first_sheet_rows(bytes(content))
-                    header = [(h or "").strip() for h in rows[0]] if rows else []
-                    position = {h: i for i, h in enumerate(header)}
-                    missing = [n for n in names if n not in position]
-                    if missing:
-                        raise ValueError(f"missing columns {missing}")
-                    records = []
-                    for row in rows[1:]:
-                        if not any(v not in (None, "") for v in row):
-                            continue
-                        cells = [row[position[n]] if position[n] < len(row) else None for n in names]
-                        records.append([_convert(c, f.dataType) for c, f in zip(cells, schema.fields)])
-                    frame = pd.DataFrame(records, columns=names)
-                    frame["source_file"] = file_path
-                    frame["error"] = None
+                    for frame in _frames(first_sheet_rows(bytes(content)), schema):
+                        yield frame.assign(source_file=file_path, error=None)
                 except Exception as err:
-                    frame = pd.DataFrame([[None] * len(names) + [file_path, f"{type(err).__name__}: {err}"]],
-                                         columns=[*names, "source_file", "error"])
-                yield frame
+                    row = dict.fromkeys(schema.fieldNames()) | {"source_file": file_path, "error": f"{type(err).__name__}: {err}"}
+                    yield pd.DataFrame([row])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
     return files.mapInPandas(decode, out_schema)

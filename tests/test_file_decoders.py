@@ -7,7 +7,7 @@ import zipfile
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from curbside.plans.dimensions import ingest_addresses, ingest_codes
-from curbside.sources.point_files import read_point_files
+from curbside.sources.point_files import decode_pair, read_point_files, record_ranges
 from curbside.sources.workbooks import read_workbooks
 
 
@@ -80,3 +80,26 @@ def test_workbooks_first_sheet_by_header(spark, scratch):
     assert [r.source_file.rsplit("/", 1)[-1] for r in problems.collect()] == ["bad.xlsx"]
     assert ingest_codes(spark, scratch, f"{scratch}/codes", schema).count() == 3
     assert spark.read.parquet(f"{scratch}/codes-unreadable").count() == 1
+
+
+def test_large_point_files_are_decoded_in_ranges(spark, scratch):
+    records = [(9007199254 + i, str(i), f" {i} ST", "2024-01-02 03:04:05", -73.5 - i, 40.5) for i in range(7)]
+    write_point_pair(scratch, "a", records)
+    whole = {ext: open(f"{scratch}/a.{ext}", "rb").read() for ext in ("shp", "dbf")}
+    pairs = spark.createDataFrame(
+        [("a", whole["shp"], whole["dbf"]), ("cut", whole["shp"], whole["dbf"][:200]), ("bad", b"x", b"y"), ("half", None, whole["dbf"])],
+        "stem string, shp binary, dbf binary")
+    parts = record_ranges(pairs, 3).collect()
+    assert sorted(r.stem for r in parts) == ["a", "a", "a", "bad", "cut", "half"]
+    found = [decode_pair("a", bytes(r.shp), bytes(r.dbf)) for r in parts if r.stem == "a"]
+    rows = sorted((a, h, s, x) for f in found for a, h, s, x in zip(f["address_id"], f["h_no"], f["st_name"], f["lon"]))
+    assert rows == [(i, h, s, x) for i, h, s, _, x, _ in records]
+
+
+def test_workbook_values_return_exactly(spark, scratch):
+    texts = ["007", "NA", "", " two  spaces ", "É\nx", "1e5", "a_x000D_b_x005F_x0041_"]
+    write_workbook(f"{scratch}/one.xlsx", ["code", "text"], [[9007199254740993 + i, t] for i, t in enumerate(texts)] + [[None, "x"]])
+    schema = StructType([StructField("code", LongType()), StructField("text", StringType())])
+    rows, problems = read_workbooks(spark, scratch, schema)
+    wanted = [(9007199254740993 + i, t) for i, t in enumerate(texts[:-1] + ["a\rb_x0041_"])] + [(None, "x")]
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(wanted, key=repr) and problems.count() == 0
