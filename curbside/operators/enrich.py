@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from curbside.functions.borough import borough_of_code, county_to_borough
 from curbside.functions.geocode import lookup_wanted
@@ -28,7 +28,8 @@ from curbside.functions.house import house_key
 from curbside.functions.street import street_key
 from curbside.operators.joins import broadcast_if_small
 from curbside.schemas import ADDRESS_TRIPLE, CACHE_SCHEMA
-from curbside.session import ship_library
+from curbside.session import new_output, ship_library
+from curbside.sources.current import CurrentTable
 from curbside.sources.tables import read_or_empty
 
 KEYS = ["_st", "_h", "_b"]
@@ -115,6 +116,33 @@ def resolve_with_function(triples: DataFrame, resolve: Callable[..., tuple | Non
     return triples.mapInPandas(run, schema)
 
 
+def ask_in_portions(
+    triples: DataFrame, resolve: Callable[..., tuple | None], given: list[str], answers: CurrentTable,
+    portion_rows: int = 10_000, parallel: int = 8,
+) -> DataFrame:
+    """Each triple with ``coords`` and ``error`` from a slow service, asked in portions that are kept one by one.
+
+    ``answers``, a table keyed by the triple, keeps what the service said. Triples it answered before are not asked
+    again, failed ones are. After a stop, at most the open portion is repeated. ``parallel`` tasks ask at a time.
+    """
+    spark = triples.sparkSession
+    ship_library(spark)
+    open_ = triples
+    if answers.exists():
+        known = answers.read().where("error IS NULL").select(*ADDRESS_TRIPLE)
+        open_ = triples.join(broadcast_if_small(known), null_safe_on(triples, known), "left_anti")
+    path = new_output(spark, "open_lookups")
+    portions = 1 + open_.count() // portion_rows
+    open_.withColumn("portion", F.pmod(F.xxhash64(*ADDRESS_TRIPLE), F.lit(portions))).write.partitionBy("portion").parquet(path)
+    waiting = spark.read.schema(StructType([*open_.schema.fields, StructField("portion", LongType())])).parquet(path)
+    for portion in range(portions):
+        part = waiting.where(F.col("portion") == portion).drop("portion").repartition(parallel)
+        answers.change(resolve_with_function(part, resolve, given))
+    found = answers.read().select(*ADDRESS_TRIPLE, "coords", "error")
+    wanted = broadcast_if_small(triples.select(*ADDRESS_TRIPLE))
+    return found.join(wanted, null_safe_on(found, wanted), "left_semi")
+
+
 def resolve(triples: DataFrame, resolver: DataFrame | Callable, bound: int | None = None) -> DataFrame:
     if isinstance(resolver, DataFrame):
         return resolve_with_table(triples, resolver, bound)

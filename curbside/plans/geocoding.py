@@ -17,10 +17,10 @@ from curbside.functions.geocode import geocode_query, lookup_wanted
 from curbside.functions.geometry import metres_between
 from curbside.operators import enrich as geo
 from curbside.operators.joins import broadcast_if_small
-from curbside.plans.linkage import address_rows, addresses_table, gold_frame, tickets_table
+from curbside.plans.linkage import address_rows, addresses_table, gold_frame, overwrite, tickets_table
 from curbside.schemas import ADDRESS_TRIPLE, CACHE_SCHEMA, TICKET_FIELDS
-from curbside.session import new_output, ship_library
-from curbside.sources.current import current_path
+from curbside.session import new_output
+from curbside.sources.current import CurrentTable, current_path
 from curbside.sources.messages import decode_json, decoded_ok
 from curbside.sources.tables import publish_documents, read_named, read_or_empty, table_path
 
@@ -131,22 +131,23 @@ def refresh_geocode_cache(spark: SparkSession, root: str) -> DataFrame:
 def geocode_by_service(spark: SparkSession, root: str, lookup: Callable[[str], tuple | None]) -> DataFrame:
     """Ask a service for every ticket address that the cache lacks, and tell how each lookup ended.
 
-    ``lookup`` gets the query text and returns (lat, lon) or None, or raises. Every address is
-    asked once and the answers are stored before use. ``status`` is 'no_address' (not
-    asked), 'found', 'not_found' or 'error'. :func:`answered` gives the rows for the cache.
+    ``lookup`` gets the query text and returns (lat, lon) or None, or raises. Addresses are asked in portions and
+    the answers are kept, so only failed lookups and those cut off by a stop are asked again by the next run.
+    ``status`` is 'no_address' (not asked), 'found', 'not_found' or 'error'. The cache with all answers
+    but errors becomes the current version of ``geo_cache_answered``.
     """
-    ship_library(spark)
     query = geocode_query("house_number", "street_name", "violation_county", "cached")
-    asked = geo.resolve_with_function(geocode_cache_misses(spark, root).withColumn("query", query), lookup, ["query"])
-    path = new_output(spark, "service_answers")
-    asked.write.parquet(path)
+    answers = CurrentTable(spark, current_path(spark, root, "geocode_answers"), key=tuple(ADDRESS_TRIPLE))
+    asked = geo.ask_in_portions(geocode_cache_misses(spark, root).withColumn("query", query), lookup, ["query"], answers)
     status = (
         F.when(~lookup_wanted(F.col("house_number"), F.col("street_name")), "no_address")
         .when(F.col("error").isNotNull(), "error")
         .when(F.col("coords").isNull(), "not_found")
         .otherwise("found")
     )
-    return spark.read.parquet(path).select(*ADDRESS_TRIPLE, status.alias("status"), "coords")
+    results = asked.select(*ADDRESS_TRIPLE, status.alias("status"), "coords")
+    overwrite(spark, root, cache_table(spark, root).unionByName(answered(results)), "geo_cache_answered")
+    return results
 
 
 def answered(results: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import enrich as geo
 from curbside.schemas import CACHE_SCHEMA, TICKET_FIELDS
+from curbside.sources.current import CurrentTable
 
 TRIPLE = "house_number string, street_name string, violation_county string"
 
@@ -88,6 +89,36 @@ def test_enrich_prefers_located_smallest_coords_and_keeps_every_row(spark):
     assert tuple(cover) == (6, 3, 1, 2)
 
 
+def test_a_stopped_lookup_goes_on_where_it_was(spark, scratch):
+    class Stop(BaseException):
+        pass
+
+    def service(stops):
+        def ask(text):
+            with open(f"{scratch}/asked", "a") as file:
+                file.write(text + "\n")
+            if stops and len(open(f"{scratch}/asked").readlines()) > 60:
+                raise Stop
+            if text == "7 A ST" and stops:
+                raise TimeoutError("no answer")
+            return (40.0, -73.0)
+
+        return ask
+
+    triples = spark.range(100).selectExpr("CAST(id AS string) AS house_number", "'A ST' AS street_name", "CAST(NULL AS string) AS violation_county")
+    triples = triples.withColumn("text", F.concat_ws(" ", "house_number", "street_name"))
+    answers = CurrentTable(spark, f"{scratch}/answers", key=tuple(triples.columns[:3]))
+    ask = lambda stops: geo.ask_in_portions(triples, service(stops), ["text"], answers, portion_rows=10, parallel=2)
+    with pytest.raises(Exception):
+        ask(True)
+    kept = answers.read().where("error IS NULL").count()
+    before = len(open(f"{scratch}/asked").readlines())
+    assert 0 < kept < before
+    assert ask(False).where("coords.lat = 40").count() == 100
+    assert len(open(f"{scratch}/asked").readlines()) == before + 100 - kept  # failed and cut off lookups only
+    assert ask(True).count() == 100 and len(open(f"{scratch}/asked").readlines()) == before + 100 - kept
+
+
 def test_service_results_and_a_warehouse_without_a_cache(spark, scratch):
     from curbside.plans import geocoding
 
