@@ -166,6 +166,32 @@ def _nearest(threshold: float):
     return run
 
 
+def _rivals(threshold: float):
+    """Per group: the documents that may be similar enough to one they are not connected with; one of the two is an outsider.
+
+    Two documents that meet in several buckets (``own``, at most one per band) count in the first of them alone.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            labels, outside = (group[c].to_numpy(zero_copy_only=False) for c in ("label", "outside"))
+            marks = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+            bucket, hit = group["bucket"][0].as_py(), np.zeros(len(labels), dtype=bool)
+            earlier = np.full((len(labels), BANDS), bucket)
+            for row, own in zip(earlier, group["own"].to_pylist()):
+                row[: len(own)] = own
+            for i in np.flatnonzero(outside):
+                others = np.flatnonzero(labels != labels[i])
+                others = others[surviving(marks[i], marks[others], threshold)[0]]
+                met = np.isin(earlier[others], earlier[i][earlier[i] < bucket]).any(axis=1)
+                hit[others[~met]] = True
+                hit[i] |= not met.all()
+            for batch in group.select(["bucket", "id"]).filter(pa.array(hit)).to_batches():
+                yield batch
+
+    return run
+
+
 def _across(threshold: float):
     """Per group: links between documents that were not connected yet; one of them is an outsider.
 
@@ -244,6 +270,24 @@ def connect(tables: _Tables, nodes: DataFrame, links: DataFrame) -> DataFrame:
             return labels
 
 
+PLACES = 1 << 20  # rows of a sieve at most
+
+
+def _sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` may be among the ids of ``wanted``; it may keep others, but drops none of them.
+
+    Ids are marked as bits of at most ``PLACES`` numbers, whatever their count, so the table can be sent everywhere.
+    Most rows without a partner are then gone before a join moves them.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(PLACES))
+    bit = lambda c: F.pmod(F.shiftright(F.xxhash64(c), 32), F.lit(64)).cast("int")
+    marked = wanted.select(place("id").alias("place"), F.expr("1L").alias("one"), bit("id").alias("bit"))
+    bits = marked.groupBy("place").agg(F.bit_or(F.call_function("shiftleft", F.col("one"), F.col("bit"))).alias("bits"))
+    bits = bits.withColumnsRenamed({"place": "_place", "bits": "_bits"})
+    found = rows.join(F.broadcast(bits), (place(key) == F.col("_place")) & (F.getbit("_bits", bit(key)) == 1))
+    return found.select(*rows.columns)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
     percent = round(threshold * 100)
@@ -276,9 +320,9 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
        blocks. Each is compared with those before it, a batch of hashes at a time, and
        dropped once it is unlikely to be similar enough; the nearest survivor becomes a pair.
     3. Pairs are confirmed on full sets and connect documents.
-    4. In buckets that still hold several components, every document outside the
-       most frequent one meets all others, and the survivors are confirmed on full sets at once. So no
-       components stay apart that a link joins, while pairs inside a component are never listed.
+    4. In buckets that still hold several components, the MinHash values of every document outside the
+       most frequent one meet those of all others. What survives meets again with full sets, which confirm links at
+       once. So no components stay apart that a link joins, while pairs inside a component are never listed.
 
     Texts without words, null ones too, are linked with nothing. Rows without an id stay
     alone, with a null component. Rows that share an id count as one document if
@@ -309,7 +353,8 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
             sets = [shingle_set(t, words).tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], schema=schema)
 
-    texts = rows.join(wanted, rows.doc_id == wanted.id).select("id", "text")
+    texts = _sieve(rows, "doc_id", wanted)
+    texts = texts.join(wanted, texts.doc_id == wanted.id).select("id", "text")
     sets = tables.store_by_id(texts.mapInArrow(full, "id long, shingles binary").dropDuplicates(["id"]), "shingles", buckets)
 
     blocks = F.ceil(F.col("n") / BLOCK)
@@ -331,8 +376,12 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     mixed = tables.store(mixed.where("low_label <> high_label").select("bucket", "main"), "mixed-buckets")
     left = labelled.join(mixed, "bucket").withColumn("outside", F.col("label") != F.col("main"))
     everywhere = F.when(F.col("outside"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own))
-    dealt = left.join(kinds.select("id", "signature"), "id").join(sets, "id").select(
-        "bucket", F.explode(everywhere).alias("block"), "id", "label", "outside", "signature", "shingles")
+    left = left.join(kinds.select("id", "signature"), "id").withColumn("blocks", everywhere).select(
+        "bucket", "blocks", "id", "label", "outside", "signature")
+    own = left.groupBy("id").agg(F.collect_set("bucket").alias("own"))
+    dealt = left.join(own, "id").withColumn("block", F.explode("blocks")).drop("blocks")
+    rivals = tables.store(sort(dealt).mapInArrow(_rivals(threshold), "bucket long, id long").distinct(), "rivals")
+    dealt = left.join(rivals, ["bucket", "id"]).join(sets, "id").withColumn("block", F.explode("blocks")).drop("blocks")
     more = tables.store(sort(dealt).mapInArrow(_across(threshold), _PAIRS).select("a", "b").distinct(), "links")
     labels = connect(tables, wanted, links.unionByName(more))
 
