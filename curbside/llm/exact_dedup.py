@@ -80,12 +80,13 @@ def _mixed_classes(rows: DataFrame, prints: DataFrame) -> DataFrame:
     repeated = prints.groupBy(*key).count().where("count > 1").drop("count")
     suspects = prints.join(repeated, key).select("doc_id", *key).distinct()
     compared = F.translate("text", WHITE_SPACE, "")
-    cuts = F.sequence(F.lit(0), F.floor(F.length("text") / COMPARED_CHARS).cast("int"))
+    # One pass over each text; the possessive pattern needs no stack where characters differ in width.
+    # Outer, because Spark would otherwise look for chunks in all texts before the join.
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{COMPARED_CHARS}}}+"), F.lit(0))
     chunks = (
         rows.join(suspects, rows.doc_id.eqNullSafe(suspects.doc_id))
         .select(*key, compared.alias("text"))
-        .select(*key, "text", F.explode(cuts).alias("chunk"))
-        .select(*key, "chunk", F.expr(f"substring(text, chunk * {COMPARED_CHARS} + 1, {COMPARED_CHARS})").alias("text"))
+        .select(*key, F.posexplode_outer(cut).alias("chunk", "text"))
     )
     # Spark's hash aggregation can't hold strings, so a digest-free minimum sorts each task's own rows.
     spread = chunks.groupBy(*key, "chunk").agg(F.min("text").alias("low"), F.max("text").alias("high"))

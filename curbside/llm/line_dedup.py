@@ -72,22 +72,23 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 30
     repeated = spark.read.parquet(path)
     later = starts.join(repeated, "name").where(~F.struct("doc_id", "line").eqNullSafe(F.col("first")))
 
-    def extend(runs: Column, run: Column) -> Column:
-        last = F.get(runs, F.size(runs) - 1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
-        joined = F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), F.array(longer))
-        return F.when((F.size(runs) > 0) & (last["end"] >= run["start"]), joined).otherwise(F.concat(runs, F.array(run)))
-
+    # Every step takes time in proportion to the number of lines, however many of them repeat.
+    found = later.groupBy("doc_id").agg(F.collect_set(F.struct("line", "end")).alias("found"))
+    numbers = F.flatten(F.transform("found", lambda w: F.sequence(w["line"], w["end"] - 1)))
+    found = found.select(F.col("doc_id").alias("_id"), F.sort_array(F.array_distinct(numbers)).alias("_gone"))
+    after = F.transform("_gone", lambda i: i + 1)
+    runs = F.arrays_zip(F.array_except("_gone", after).alias("start"), F.array_except(after, "_gone").alias("end"))
+
+    def left(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
+        return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+
+    # As the argument of a function, the text is split once and not for every line.
+    kept = F.get(F.transform(F.array(F.split("text", "\n", -1)), left), 0)
     none = F.expr("CAST(array() AS array<struct<start: int, end: int>>)")
-    found = later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.col("line").alias("start"), "end"))).alias("found"))
-    found = found.select(F.col("doc_id").alias("_id"), F.aggregate("found", none, extend).alias("_runs"))
-
-    lines = F.split("text", "\n", -1)
-    inside = lambda i: F.exists("_runs", lambda r: (r["start"] <= i) & (i < r["end"]))
-    kept = F.array_join(F.filter(lines, lambda line, i: ~inside(i)), "\n")
     joined = docs.drop("removed_lines").join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
     return (
-        joined.withColumn("text", F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept))
-        .withColumn("removed_lines", F.coalesce("_runs", none))
-        .drop("_runs")
+        joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
+        .withColumn("removed_lines", F.coalesce(runs, none))
+        .drop("_gone")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,61 +22,120 @@ _ARROW = pa.schema([
 ])
 
 
+HELD_SEQUENCES = 256  # sequences' worth of tokens that a worker holds back at most, to find what fills them
+
+
 def cut_lengths(total: int, capacity: int) -> list[int]:
-    """Cut ``total`` tokens into pieces that fit the classes ``capacity / 2**k`` exactly."""
+    """Cut ``total`` tokens into full sequences and powers of two."""
     full, rest = divmod(total, capacity)
     return [capacity] * full + [1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1]
 
 
+def split_piece(piece: tuple, length: int) -> tuple[tuple, tuple]:
+    """The first ``length`` tokens of a piece (doc_id, start, length, tokens, doc_tokens), and those after them."""
+    doc, start, size, tokens, total = piece
+    return (doc, start, length, tokens[: 4 * length], total), (doc, start + length, size - length, tokens[4 * length :], total)
+
+
 class HarmonicBins:
-    """One worker's open sequences: a class of length ``capacity / n`` takes exactly ``n`` pieces.
+    """One worker's sequences. A document of at most ``capacity / n`` tokens, but more than
+    ``capacity / (n + 1)``, is of class ``n``, and ``n`` documents of that class share a sequence.
 
-    ``place`` returns the pieces of a sequence once it is full. ``rest`` packs what
-    the open sequences still hold: pieces in falling length always meet
-    the next power of two, so each remaining sequence is a power of two long.
+    The gap they leave is filled later: by whole documents whose class has too few, then by
+    the ends of documents longer than a sequence, which are cut anyway. Only where neither is left is another
+    document cut. ``place`` and ``rest`` return rows of full sequences; ``rest`` also
+    gives the last tokens, in sequences that are powers of two long.
     """
 
     def __init__(self, capacity: int, first_id: int):
         self.capacity, self.next_id = capacity, first_id
-        self.open: dict[int, list] = {}
+        self.open: dict[int, list[tuple]] = {}
+        self.lacking: list[list[tuple]] = []
+        self.ends: list[tuple] = []
+        self.held = 0
+        self.done: list[tuple] = []
 
-    def _close(self, pieces: list) -> list[tuple]:
-        placed, at = [], 0
+    def _close(self, pieces: list[tuple]) -> None:
+        at = 0
         for piece in pieces:
-            placed.append((*piece, self.next_id, at))
+            self.done.append((*piece, self.next_id, at))
             at += piece[2]
+        self.held -= at
         self.next_id += 1
-        return placed
+
+    def _taken(self) -> list[tuple]:
+        done, self.done = self.done, []
+        return done
+
+    def _wait(self, piece: tuple) -> None:
+        count = self.capacity // piece[2]
+        group = self.open.setdefault(count, [])
+        group.append(piece)
+        if len(group) == count:
+            self.lacking.append(self.open.pop(count))
 
     def place(self, piece: tuple) -> list[tuple]:
-        waiting = self.open.setdefault(piece[2], [])
-        waiting.append(piece)
-        if len(waiting) * piece[2] < self.capacity:
-            return []
-        return self._close(self.open.pop(piece[2]))
-
-    def rest(self) -> Iterator[list[tuple]]:
-        left = [p for size in sorted(self.open, reverse=True) for p in self.open[size]]
+        self.held += piece[2]
+        while piece[2] >= self.capacity:
+            full, piece = split_piece(piece, self.capacity)
+            self._close([full])
+        if piece[1] and piece[2]:
+            self.ends.append(piece)
+        elif piece[2]:
+            self._wait(piece)
+        if self.held > HELD_SEQUENCES * self.capacity:
+            self._fill()
+        return self._taken()
+
+    def _fill(self) -> list[tuple]:
+        """Fill and close what is held, as long as anything fills it; the pieces of the sequence that stays open."""
+        loose = sorted((p for group in self.open.values() for p in group), key=itemgetter(2))
         self.open = {}
-        total = sum(p[2] for p in left)
-        at = 0
-        for goal in cut_lengths(total, self.capacity):
-            group, size = [], 0
-            while size < goal:
-                group.append(left[at])
-                size += left[at][2]
-                at += 1
-            yield self._close(group)
+        while self.lacking or loose or self.ends:
+            pieces = self.lacking.pop() if self.lacking else []
+            gap = self.capacity - sum(p[2] for p in pieces)
+            while gap:
+                fits = bisect_right(loose, gap, key=itemgetter(2))
+                if fits:
+                    piece = loose.pop(fits - 1)
+                elif self.ends or loose:
+                    piece = self.ends.pop() if self.ends else loose.pop(0)
+                    if piece[2] > gap:
+                        piece, end = split_piece(piece, gap)
+                        self.ends.append(end)
+                elif self.lacking:
+                    loose = sorted(self.lacking.pop(), key=itemgetter(2))
+                    continue
+                else:
+                    self.lacking = [pieces]
+                    return pieces
+                pieces.append(piece)
+                gap -= piece[2]
+            self._close(pieces)
+        return []
+
+    def rest(self) -> list[tuple]:
+        left = self._fill()[::-1]
+        self.lacking = []
+        for goal in cut_lengths(sum(p[2] for p in left), self.capacity):
+            group = []
+            while goal:
+                piece = left.pop()
+                if piece[2] > goal:
+                    piece, end = split_piece(piece, goal)
+                    left.append(end)
+                group.append(piece)
+                goal -= piece[2]
+            self._close(group)
+        return self._taken()
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """Pieces of every document of ``docs`` (doc_id, text) and the sequence each one lies in.
 
-    A text is encoded whole with the byte-level BPE file ``tokenizer``, gets
-    ``end_id`` and is cut into full sequences and a rest in powers of two.
-    Every worker fills its own sequences: a piece of length
-    ``capacity / n`` shares one with ``n - 1`` others of that length. Sequences
-    are full, but for at most ``log2(capacity)`` shorter ones per task, each
+    A text is encoded whole with the byte-level BPE file ``tokenizer`` and gets ``end_id``.
+    Every worker fills its own sequences by ``HarmonicBins``, so most documents that fit a sequence
+    stay whole. Sequences are full, but for at most ``log2(capacity)`` shorter ones per task, each
     a power of two long, so nothing is padded. ``capacity`` must be a power of
     two. ``tokens`` holds a piece's ids as little-endian unsigned 32-bit integers.
 
@@ -101,14 +162,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
                 for doc, count in zip(ids[lo:hi], counts.tolist()):
                     tokens = np.append(flat[at : at + count], np.uint32(end_id)).astype("<u4").tobytes()
                     at += count
-                    start = 0
-                    for length in cut_lengths(count + 1, capacity):
-                        piece = (doc, start, length, tokens[4 * start : 4 * (start + length)], count + 1)
-                        done += bins.place(piece)
-                        start += length
+                    done += bins.place((doc, 0, count + 1, tokens, count + 1))
                 if done:
                     yield batch(done)
-        done = [row for group in bins.rest() for row in group]
+        done = bins.rest()
         if done:
             yield batch(done)
 

@@ -69,6 +69,42 @@ def test_packing_covers_each_document_without_gaps_or_padding(docs):
         assert at <= 64 and at & (at - 1) == 0
 
 
+def test_packing_keeps_documents_whole_and_cuts_long_ones():
+    pick = random.Random(5)
+    sizes = [pick.choice([pick.randrange(1, 65), pick.randrange(65, 400)]) for _ in range(6000)]
+    bins, rows = packing.HarmonicBins(64, 0), []
+    for i, size in enumerate(sizes):
+        rows += bins.place((i, 0, size, bytes(4 * size), size))
+        assert bins.held <= 64 * packing.HELD_SEQUENCES
+    rows += bins.rest()
+    used, pieces = {}, {}
+    for doc, start, length, tokens, _, sequence, offset in rows:
+        assert offset == used.get(sequence, 0) and len(tokens) == 4 * length > 0
+        used[sequence] = offset + length
+        pieces.setdefault(doc, []).append((start, length))
+    assert all(sum(n for _, n in pieces[i]) == size for i, size in enumerate(sizes))
+    short = [n for n in used.values() if n < 64]
+    assert max(used.values()) == 64 and len(short) == len(set(short)) and all(n & (n - 1) == 0 for n in short)
+    fitting = [i for i, size in enumerate(sizes) if size <= 64]
+    assert sum(len(pieces[i]) == 1 for i in fitting) > 0.9 * len(fitting)
+
+
+def test_long_copies_with_characters_of_several_widths_are_found(spark):
+    text = "a 😀é" * 400_000
+    rows = spark.createDataFrame([(1, text), (2, text.replace(" ", "")), (3, text[:-1] + "e")], "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.group_copies(rows).collect()}
+    assert found == {1: (1, 2), 2: (1, 2), 3: (3, 1)}
+
+
+def test_lines_of_a_long_text_that_repeat_go(spark):
+    lines = [f"this line has the number {i}" for i in range(50_000)]
+    own = [line if i % 5 else f"own {line}" for i, line in enumerate(lines)]
+    rows = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(own))], "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(rows, min_chars=20).collect()}
+    assert found[1].text == "\n".join(lines) and found[2].text == "\n".join(own[::5])
+    assert [tuple(r) for r in found[2].removed_lines] == [(i + 1, i + 5) for i in range(0, 50_000, 5)]
+
+
 def test_exact_copies_match_direct_comparison(docs):
     norm = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in TEXTS]
     found = {r.doc_id: r for r in exact_dedup.group_copies(docs).collect()}
