@@ -7,13 +7,14 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
+from operator import add, or_
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.session import new_output, ship_library
@@ -112,11 +113,8 @@ def with_features(docs: DataFrame, lexicon: list[str] | None = None, learned: fr
     return docs.withColumn(_VECTOR, array_to_vector(features(F.coalesce("text", F.lit("")))))
 
 
-def _texts_with_beginnings(docs: DataFrame, only: frozenset[bytes] | None = None) -> pd.DataFrame:
-    """How many texts of each fold hold a word with a beginning: one row per beginning, one column per fold.
-
-    Without ``only``, beginnings found in a single text are left out.
-    """
+def _texts_with_beginnings(docs: DataFrame, name: str, only: frozenset[bytes] | None = None) -> DataFrame:
+    """How many texts of each fold hold a word with a beginning: one row per beginning, with the counts as array ``name``."""
 
     def count(batches):
         found = Counter()
@@ -136,10 +134,16 @@ def _texts_with_beginnings(docs: DataFrame, only: frozenset[bytes] | None = None
             yield rows()
 
     counts = docs.select("fold", "text").mapInPandas(count, "fold int, beginning binary, n long")
-    per_fold = [F.sum(F.when(F.col("fold") == k, F.col("n")).otherwise(0)).alias(str(k)) for k in range(FOLDS)]
-    summed = counts.groupBy("beginning").agg(*per_fold, F.sum("n").alias("n"))
-    table = (summed.where("n > 1") if only is None else summed).drop("n").toPandas()
-    return table.assign(beginning=table["beginning"].map(bytes)).set_index("beginning")
+    per_fold = [F.sum(F.when(F.col("fold") == k, F.col("n")).otherwise(0)) for k in range(FOLDS)]
+    return counts.groupBy("beginning").agg(F.array(*per_fold).alias(name))
+
+
+def _marks_toxic(toxic: Column, clean: Column, n1: int, n0: int) -> Column:
+    """Whether ``toxic`` of ``n1`` toxic texts and ``clean`` of ``n0`` clean ones tell that a beginning marks toxic texts."""
+    share, both = n1 / (n1 + n0), toxic + clean
+    # Likelihood ratio against equal frequency. More texts hold more beginnings that are uneven by chance.
+    ratio = toxic * F.log(toxic / (both * share)) + F.when(clean > 0, clean * F.log(clean / (both * (1 - share)))).otherwise(0.0)
+    return (toxic > 0) & (ratio >= math.log(n1 + n0) + 2) & (toxic / n1 >= DENSER * (clean + 1) / n0)
 
 
 def learn_beginnings(docs: DataFrame, sizes: dict[tuple[int, float], int]) -> list[frozenset[bytes]]:
@@ -150,21 +154,29 @@ def learn_beginnings(docs: DataFrame, sizes: dict[tuple[int, float], int]) -> li
     beginnings are worth on unseen texts; the last item is learned from all.
     """
     ship_library(docs.sparkSession)
-    toxic = _texts_with_beginnings(docs.where("label = 1"))
-    clean = _texts_with_beginnings(docs.where("label = 0"), frozenset(toxic.index)).reindex(toxic.index, fill_value=0)
+    folds = [[k for k in range(FOLDS) if k != left_out] for left_out in range(FOLDS + 1)]
+    seen = [[sum(sizes.get((k, label), 0) for k in own) for label in (1.0, 0.0)] for own in folds]
+
+    def marks(clean: Column | None) -> list[Column]:
+        total = lambda counts, own: reduce(add, [counts[k] for k in own])
+        return [
+            _marks_toxic(total(F.col("toxic"), own), F.lit(0) if clean is None else total(clean, own), n1, n0) if n1 and n0 else F.lit(False)
+            for own, (n1, n0) in zip(folds, seen)
+        ]
+
+    # Clean texts only count against a beginning. So what fails without them is dropped before they are read, and
+    # the driver gets no more than the beginnings that many toxic texts share.
+    path = new_output(docs.sparkSession, "toxic-beginnings")
+    _texts_with_beginnings(docs.where("label = 1"), "toxic").where(reduce(or_, marks(None))).write.parquet(path)
+    toxic = docs.sparkSession.read.parquet(path)
+    shared = frozenset(bytes(r["beginning"]) for r in toxic.select("beginning").collect())
+    clean = _texts_with_beginnings(docs.where("label = 0"), "clean", shared)
+    none = F.array(*[F.lit(0).cast("long")] * FOLDS)
+    told = toxic.join(clean, "beginning", "left").select("beginning", F.array(*marks(F.coalesce("clean", none))).alias("marks"))
+    rows = told.where(F.array_contains("marks", True)).collect()
     learned = []
-    for left_out in range(FOLDS + 1):
-        folds = [k for k in range(FOLDS) if k != left_out]
-        n1, n0 = (sum(sizes.get((k, label), 0) for k in folds) for label in (1.0, 0.0))
-        if not n1 or not n0:
-            learned.append(frozenset())
-            continue
-        a, b = (table[[str(k) for k in folds]].sum(axis=1).to_numpy(float) for table in (toxic, clean))
-        share = n1 / (n1 + n0)
-        both = np.maximum(a + b, 1)
-        # Likelihood ratio against equal frequency. More texts hold more beginnings that are uneven by chance.
-        ratio = 2 * (a * np.log(np.maximum(a, 1) / (both * share)) + b * np.log(np.maximum(b, 1) / (both * (1 - share))))
-        found = set(toxic.index[(ratio >= 2 * math.log(n1 + n0) + 4) & (a / n1 >= DENSER * (b + 1) / n0)])
+    for i in range(FOLDS + 1):
+        found = {bytes(r["beginning"]) for r in rows if r["marks"][i]}
         learned.append(frozenset(x for x in found if not any(x[:n] in found for n in range(1, len(x)))))
     return learned
 
