@@ -14,6 +14,7 @@ Triples compare null-safely throughout: NULL equals NULL.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -118,29 +119,38 @@ def resolve_with_function(triples: DataFrame, resolve: Callable[..., tuple | Non
 
 def ask_in_portions(
     triples: DataFrame, resolve: Callable[..., tuple | None], given: list[str], answers: CurrentTable,
-    portion_rows: int = 10_000, parallel: int = 8,
+    portion_rows: int = 10_000, parallel: int = 8, portion_seconds: float = 60,
 ) -> DataFrame:
     """Each triple with ``coords`` and ``error`` from a slow service, asked in portions that are kept one by one.
 
     ``answers``, a table keyed by the triple, keeps what the service said. Triples it answered before are not asked
     again, failed ones are. After a stop, at most the open portion is repeated. ``parallel`` tasks ask at a time.
+    A portion has about ``portion_rows`` triples, or as many more as the service lately answered in ``portion_seconds``:
+    keeping a portion takes a few seconds, which a fast service would otherwise spend on every few rows.
     """
     spark = triples.sparkSession
     ship_library(spark)
-    open_ = triples
+    stored = new_output(spark, "wanted_lookups")
+    triples.write.parquet(stored)
+    open_ = triples = spark.read.schema(triples.schema).parquet(stored)
     if answers.exists():
         known = answers.read().where("error IS NULL").select(*ADDRESS_TRIPLE)
         open_ = triples.join(broadcast_if_small(known), null_safe_on(triples, known), "left_anti")
     path = new_output(spark, "open_lookups")
-    portions = 1 + open_.count() // portion_rows
-    open_.withColumn("portion", F.pmod(F.xxhash64(*ADDRESS_TRIPLE), F.lit(portions))).write.partitionBy("portion").parquet(path)
-    waiting = spark.read.schema(StructType([*open_.schema.fields, StructField("portion", LongType())])).parquet(path)
-    for portion in range(portions):
-        part = waiting.where(F.col("portion") == portion).drop("portion").repartition(parallel)
-        answers.change(resolve_with_function(part, resolve, given))
+    shares = 1 + open_.count() // portion_rows
+    # Each share is written by one task, so that there is one file for each and not one for each task.
+    shared = open_.withColumn("share", F.pmod(F.xxhash64(*ADDRESS_TRIPLE), F.lit(shares))).repartition("share")
+    shared.write.partitionBy("share").parquet(path)
+    waiting = spark.read.schema(StructType([*open_.schema.fields, StructField("share", LongType())])).parquet(path)
+    start, size = 0, 1
+    while start < shares:
+        began = time.monotonic()
+        portion = waiting.where(F.col("share").between(start, start + size - 1)).drop("share").repartition(parallel)
+        answers.change(resolve_with_function(portion, resolve, given))
+        start += size
+        size = max(1, int(size * min(4, portion_seconds / (time.monotonic() - began))))
     found = answers.read().select(*ADDRESS_TRIPLE, "coords", "error")
-    wanted = broadcast_if_small(triples.select(*ADDRESS_TRIPLE))
-    return found.join(wanted, null_safe_on(found, wanted), "left_semi")
+    return found.join(triples, null_safe_on(found, triples), "left_semi")
 
 
 def resolve(triples: DataFrame, resolver: DataFrame | Callable, bound: int | None = None) -> DataFrame:

@@ -146,6 +146,9 @@ def geocode_by_service(spark: SparkSession, root: str, lookup: Callable[[str], t
         .otherwise("found")
     )
     results = asked.select(*ADDRESS_TRIPLE, status.alias("status"), "coords")
+    stored = new_output(spark, "lookups")
+    results.write.parquet(stored)
+    results = spark.read.schema(results.schema).parquet(stored)
     overwrite(spark, root, cache_table(spark, root).unionByName(answered(results)), "geo_cache_answered")
     return results
 

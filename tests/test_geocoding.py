@@ -119,6 +119,16 @@ def test_a_stopped_lookup_goes_on_where_it_was(spark, scratch):
     assert ask(True).count() == 100 and len(open(f"{scratch}/asked").readlines()) == before + 100 - kept
 
 
+def test_portions_grow_only_while_the_service_is_fast(spark, scratch):
+    triples = spark.range(100).selectExpr("CAST(id AS string) AS house_number", "'A ST' AS street_name", "CAST(NULL AS string) AS violation_county")
+    for seconds, fewest, most in ((600, 2, 6), (0, 11, 11)):
+        answers = CurrentTable(spark, f"{scratch}/answers-{seconds}", key=tuple(triples.columns), compact_after=None)
+        asked = geo.ask_in_portions(
+            triples, lambda house: (40.0, -73.0), ["house_number"], answers, portion_rows=10, parallel=2, portion_seconds=seconds)
+        assert asked.where("coords.lat = 40").count() == 100
+        assert fewest <= len(answers._parts()[1]) <= most
+
+
 def test_service_results_and_a_warehouse_without_a_cache(spark, scratch):
     from curbside.plans import geocoding
 
